@@ -12,7 +12,10 @@ def broken_unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where(" OR ".join(["row_count > 1", *(f"{part} IS NULL" for part in key)]))
 
 
-def broken_foreign_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each non-null key of `children` that no parent has, with its `row_count`."""
-    counts = children.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+def broken_foreign_keys(
+    children: DataFrame, parents: DataFrame, key: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Each non-null key of `children` that no parent has, with its `row_count` for each `per`."""
+    keyed = children.dropna(subset=list(key))
+    counts = keyed.groupBy(*per, *key).agg(F.count("*").alias("row_count"))
     return counts.join(parents.select(*key), list(key), "left_anti")

@@ -27,9 +27,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and read them back: cuts the lineage and gives Spark their true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
