@@ -22,22 +22,20 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column], limit: int) -> DataFra
         position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
         numbered = rows.orderBy(*order_by).limit(limit).withColumn("row_no", position)
     else:
-        numbered = with_position(rows, order_by).where(F.col("row_no") <= limit)
+        numbered = with_running_totals(rows, order_by, {"row_no": F.lit(1)})
+        numbered = numbered.where(F.col("row_no") <= limit)
     return numbered.select("row_no", *rows.columns)
 
 
-def with_position(rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
-    """Add `row_no`, the position from 1 in a total order over the whole table."""
-    return with_running_totals(rows, order_by, {"row_no": F.lit(1)})
-
-
 def with_running_totals(
     rows: DataFrame,
     order_by: Sequence[Column],
     totals: Mapping[str, Column],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the running sum of each of `totals`, which must not be null, up to and including the row.
+    """Add the running sum of each of `totals` up to and including the row, for each group.
+
+    The values must not be null. `<name>_end` is added too: the sum over the whole group.
 
     A window would sort a whole group in one task. Here the rows are cut into ranges of the sort
     order, each range is summed on its own, and only the ranges' totals are chained. The ranges are
@@ -49,15 +47,17 @@ def with_running_totals(
         ),
         "ranges",
     )
-    earlier_ranges = (
-        Window.partitionBy(*(f"_range.{column}" for column in within))
-        .orderBy("_range._number")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    ranges = Window.partitionBy(*(f"_range.{column}" for column in within)).orderBy("_range._number")
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         ranged.groupBy("_range")
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select("_range", *(F.sum(n).over(earlier_ranges).alias(f"_before_{n}") for n in totals))
+        .select(
+            "_range",
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_start") for name in totals),
+            *(F.sum(name).over(every).alias(f"{name}_end") for name in totals),
+        )
     )
     so_far = (
         Window.partitionBy("_range")
@@ -65,7 +65,8 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = [
-        (F.sum(value).over(so_far) + F.zeroifnull(f"_before_{name}")).alias(name)
+        (F.col(f"{name}_start") + F.sum(value).over(so_far)).alias(name)
         for name, value in totals.items()
     ]
-    return ranged.join(offsets, "_range").select(*rows.columns, *running)
+    ends = [f"{name}_end" for name in totals]
+    return ranged.join(offsets, "_range").select(*rows.columns, *running, *ends)
