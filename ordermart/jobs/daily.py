@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from ordermart.jobs.export import export_documents, push_documents
+from ordermart.jobs.export import export_documents, index_documents
 from ordermart.jobs.reports import refresh_reports
 from ordermart.jobs.staging import rebuild_staging
 from ordermart.jobs.task_log import RetryPolicy, TaskLog
@@ -11,7 +11,7 @@ from ordermart.jobs.warehouse import load_warehouse
 from ordermart.plans.documents import order_documents
 from ordermart.plans.mart import StoredMart
 from ordermart.schemas import DOCUMENTS
-from ordermart.sources.bulk_endpoint import Endpoint, receipt_totals
+from ordermart.sources.bulk_endpoint import Endpoint
 from ordermart.sources.lake import Lake, Tables
 
 log = logging.getLogger(__name__)
@@ -39,12 +39,6 @@ def run_daily(
         "export": lambda: export_documents(order_documents(StoredMart(lake)), lake),
     }
     if endpoint:
-        tasks["index"] = lambda: _index(lake, endpoint)
+        tasks["index"] = lambda: index_documents(lake.documents.read(DOCUMENTS), endpoint)
     TaskLog(lake, run_id).run(tasks, retry)
     lake.register_views()
-
-
-def _index(lake: Lake, endpoint: Endpoint) -> None:
-    totals = receipt_totals(push_documents(lake.documents.read(DOCUMENTS), endpoint)).first()
-    level = logging.WARNING if totals.errors else logging.INFO
-    log.log(level, "sent %d documents, %d were refused", totals.items_sent, totals.items_failed)

@@ -1,15 +1,16 @@
 """Exporting order documents: to the lake's document store, to bulk files and to a search index."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ordermart.operators.merge import unseen_rows
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
-from ordermart.sources.bulk_endpoint import Endpoint, RequestLimits, send_pairs
+from ordermart.sources.bulk_endpoint import Endpoint, RequestLimits, receipt_totals, send_pairs
 from ordermart.sources.bulk_files import bulk_pairs, read_bulk_files, write_bulk_files
 from ordermart.sources.lake import Lake
-from ordermart.sources.layer import Change
+
+log = logging.getLogger(__name__)
 
 INDEX = "orders"
 DOCUMENT_ID = "order_id"
@@ -19,13 +20,13 @@ BULK_FILES = "bulk_files"
 def upsert_documents(documents: DataFrame, lake: Lake) -> None:
     """Let each document replace the whole stored one of its id, or add it; nothing is deleted."""
     with lake.documents.change() as change:
-        _upsert(documents, change)
+        change.upsert(DOCUMENTS, documents, [DOCUMENT_ID])
 
 
 def export_documents(documents: DataFrame, lake: Lake, index: str = INDEX) -> None:
     """Upsert the documents and write them as bulk files, publishing both together."""
     with lake.documents.change() as change:
-        sent = _upsert(documents, change)
+        sent = change.upsert(DOCUMENTS, documents, [DOCUMENT_ID])
         change.clear(BULK_FILES)
         write_bulk_files(sent, change.add_folder(BULK_FILES), index, DOCUMENT_ID)
 
@@ -35,20 +36,15 @@ def exported_documents(lake: Lake, types: Mapping[str, str] = DOCUMENT_TYPES) ->
     return read_bulk_files(lake.spark, lake.documents.snapshot().paths(BULK_FILES), types)
 
 
-def push_documents(
+def index_documents(
     documents: DataFrame,
     endpoint: Endpoint,
     index: str = INDEX,
     limits: RequestLimits = RequestLimits(),
 ) -> DataFrame:
     """Index the documents at a bulk endpoint and return one receipt per request."""
-    return send_pairs(bulk_pairs(documents, index, DOCUMENT_ID), endpoint, limits)
-
-
-def _upsert(documents: DataFrame, change: Change) -> DataFrame:
-    """Write the sent documents once, then carry over the stored ones that were not among them."""
-    stored = change.read(DOCUMENTS) if change.paths(DOCUMENTS) else None
-    sent = change.replace(DOCUMENTS, documents)
-    if stored is not None:
-        change.append(DOCUMENTS, unseen_rows(stored, sent, [DOCUMENT_ID]))
-    return sent
+    receipts = send_pairs(bulk_pairs(documents, index, DOCUMENT_ID), endpoint, limits)
+    totals = receipt_totals(receipts).first()
+    level = logging.WARNING if totals.errors else logging.INFO
+    log.log(level, "sent %d documents, %d were refused", totals.items_sent, totals.items_failed)
+    return receipts

@@ -1,4 +1,4 @@
-"""Merging incoming rows into stored ones, and numbering the new rows."""
+"""Finding the incoming rows that are new to a stored table, and numbering them."""
 
 from collections.abc import Sequence
 
@@ -11,11 +11,6 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after each incoming row has replaced the whole stored row of its key, if any."""
-    return unseen_rows(stored, incoming, key).unionByName(incoming)
-
-
 def with_surrogate_key(rows: DataFrame, name: str, above: int = 0) -> DataFrame:
     """Give every row a different integer greater than `above`, without a shuffle or a sort.
 

@@ -1,24 +1,28 @@
 """A set of Parquet tables that change together or not at all.
 
 Parquet has no transactions, so data is never changed in place. A change writes new folders and
-then publishes one small manifest that lists the folders of every table. Readers follow the latest
+then publishes one small manifest that lists the parts of every table. Readers follow the latest
 manifest and so never see the files of a failed attempt. A layer has one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermart.operators.merge import unseen_rows
 from ordermart.sources import files
 
 MANIFESTS = "_manifests"
 
+# Once frequent appends have left a table in more folders than this, the smaller half is merged.
+MAX_FOLDERS = 64
+
 
 class Layer:
     """The tables below `root`, given as table name to schema."""
@@ -54,7 +58,9 @@ class Layer:
         """Collect writes, and publish them together if the block ends without an error."""
         change = Change(self, **self._manifest())
         yield change
-        manifest = {"version": change.version + 1, "folders": change.folders, "notes": change.notes}
+        for table in self.schemas:
+            change.merge_small_folders(table)
+        manifest = {"version": change.version + 1, "parts": change.parts, "notes": change.notes}
         files.create_text(self.spark, self._manifest_path(change.version + 1), json.dumps(manifest))
 
     def create(self) -> None:
@@ -70,10 +76,22 @@ class Layer:
         for table in self.schemas:
             snapshot.read(table).createOrReplaceTempView(table)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and failed attempts, for a retention job to delete.
+
+        Nothing is deleted here: a slow reader or a running change may still be using them.
+        """
+        if not files.exists(self.spark, self.root):
+            return []
+        used = {_folder_of(part) for parts in self.snapshot().parts.values() for part in parts}
+        written = map(_folder_of, files.walk(self.spark, self.root))
+        ours = {folder for folder in written if re.fullmatch(r"\w+/\d{10}-[0-9a-f]{12}", folder)}
+        return [f"{self.root}/{folder}" for folder in sorted(ours - used)]
+
     def _manifest(self) -> dict[str, Any]:
         version = self.version()
         if version == 0:
-            return {"version": 0, "folders": {}, "notes": {}}
+            return {"version": 0, "parts": {}, "notes": {}}
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:
@@ -81,20 +99,24 @@ class Layer:
 
 
 class Snapshot:
-    """One version of a layer. `notes` holds small facts published with it, such as a batch id."""
+    """One version of a layer.
+
+    `parts` lists each table's folders, or single files of a folder, relative to the layer's root.
+    `notes` holds small facts that were published with the tables, such as a batch id.
+    """
 
     def __init__(
-        self, layer: Layer, version: int, folders: dict[str, list[str]], notes: dict[str, Any]
+        self, layer: Layer, version: int, parts: dict[str, list[str]], notes: dict[str, Any]
     ):
         self.layer = layer
         self.spark = layer.spark
         self.version = version
-        self.folders = folders
+        self.parts = parts
         self.notes = notes
 
     def paths(self, table: str) -> list[str]:
-        """The folders that hold a table's files."""
-        return [f"{self.layer.root}/{folder}" for folder in self.folders.get(table, [])]
+        """The folders and files that hold a table's rows."""
+        return [f"{self.layer.root}/{part}" for part in self.parts.get(table, [])]
 
     def read(self, table: str) -> DataFrame:
         """A table; empty, with its declared schema, if nothing has been written to it."""
@@ -115,12 +137,12 @@ class Change(Snapshot):
 
     def clear(self, table: str) -> None:
         """Empty a table."""
-        self.folders[table] = []
+        self.parts[table] = []
 
     def add_folder(self, table: str) -> str:
         """Add a new folder to a table and return its path, for the caller to write."""
         folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self.folders.setdefault(table, []).append(folder)
+        self.parts.setdefault(table, []).append(folder)
         return f"{self.layer.root}/{folder}"
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -135,3 +157,49 @@ class Change(Snapshot):
         """Make `rows`, which may be derived from the table itself, its whole content."""
         self.clear(table)
         return self.append(table, rows)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like `append`, but a row replaces the whole stored row of its key. Keys must be unique."""
+        earlier = self.paths(table)
+        added = self.append(table, rows)
+        self._drop_keys(table, earlier, added.select(*key))
+        return added
+
+    def remove(self, table: str, keys: DataFrame) -> None:
+        """Take out the rows that match a row of `keys` in all its columns."""
+        self._drop_keys(table, self.paths(table), keys)
+
+    def merge_small_folders(self, table: str) -> None:
+        """Keep a table's number of folders bounded without rewriting its large ones."""
+        folders = {_folder_of(part) for part in self.parts.get(table, [])}
+        if len(folders) <= MAX_FOLDERS:
+            return
+        by_size = sorted(folders, key=lambda f: files.size(self.spark, f"{self.layer.root}/{f}"))
+        small = by_size[: len(folders) // 2 + 1]
+        parts = {part for part in self.parts[table] if _folder_of(part) in small}
+        self.append(table, self._detach(table, parts).hint("rebalance"))
+
+    def _drop_keys(self, table: str, paths: list[str], keys: DataFrame) -> None:
+        """Rewrite only the files that hold one of the keys. Just their names are collected."""
+        if not paths:
+            return
+        located = self._scan(table, paths).selectExpr(
+            *keys.columns, "substring_index(_metadata.file_path, '/', -3) AS _file"
+        )
+        matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        outdated = {row._file for row in matches.collect()}
+        for folder in set(map(_folder_of, outdated)).intersection(self.parts[table]):
+            names = files.walk(self.spark, f"{self.layer.root}/{folder}")
+            self.parts[table].remove(folder)
+            self.parts[table] += [f"{folder}/{name}" for name in names if name.startswith("part-")]
+        if outdated:
+            self.append(table, unseen_rows(self._detach(table, outdated), keys, keys.columns))
+
+    def _detach(self, table: str, parts: set[str]) -> DataFrame:
+        """Take parts out of a table and return their rows."""
+        self.parts[table] = [part for part in self.parts[table] if part not in parts]
+        return self._scan(table, [f"{self.layer.root}/{part}" for part in sorted(parts)])
+
+
+def _folder_of(part: str) -> str:
+    return "/".join(part.split("/")[:2])

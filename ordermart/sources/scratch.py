@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.session import concurrently
 from ordermart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,3 +35,9 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames at once, each under its keyword as label."""
+    spark = next(iter(frames.values())).sparkSession
+    return concurrently(spark, [partial(materialize, rows, name) for name, rows in frames.items()])
