@@ -1,0 +1,51 @@
+"""The queries by name, for the command line."""
+
+import inspect
+from collections.abc import Callable
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from ordermart.analytics import queries as analytics
+from ordermart.jobs import queries as jobs
+from ordermart.models import queries as models
+from ordermart.plans import queries as plans
+from ordermart.quality import queries as quality
+
+Query = Callable[..., DataFrame]
+
+QUERIES: dict[str, Query] = {
+    name: function
+    for module in (jobs, plans, quality, analytics, models)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+}
+
+PARSERS: dict[Any, Callable[[str], Any]] = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    date: date.fromisoformat,
+}
+
+
+def options(query: Query) -> dict[str, inspect.Parameter]:
+    """The parameters of a query, after the session and the location, that can be given as text."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return {option.name: option for option in parameters if option.annotation in PARSERS}
+
+
+def parse_options(query: Query, assignments: list[str]) -> dict[str, Any]:
+    """Turn `name=value` texts into keyword arguments of a query."""
+    known, parsed = options(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            parsed[name] = PARSERS[known[name].annotation](text)
+        except (KeyError, ValueError):
+            expected = ", ".join(map(str, known.values())) or "no options"
+            raise ValueError(f"cannot use {assignment!r}; the query takes {expected}") from None
+    return parsed

@@ -19,7 +19,7 @@ from ordermart.plans.mart import open_mart
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
 from ordermart.sources.database import Database
-from ordermart.sources.lake import Lake, RawTables
+from ordermart.sources.lake import Lake, RawTables, scratch_lake
 from ordermart.sources.scratch import is_local, materialize, scratch_folder
 
 
@@ -109,12 +109,12 @@ def load_raw_to_database(
     return copy_raw_tables(spark, RawTables(spark, location), database or _embedded_database(spark))
 
 
-def _lake(spark: SparkSession, output: str | None = None) -> Lake:
-    return Lake(spark, output or scratch_folder(spark, "lake"))
+def _lake(spark: SparkSession, output: str | None) -> Lake:
+    return Lake(spark, output) if output else scratch_lake(spark)
 
 
 def _stage(spark: SparkSession, location: str, feed: feeds.Feed) -> DataFrame:
-    lake = _lake(spark)
+    lake = scratch_lake(spark)
     rebuild_staging({feed: RawTables(spark, location)[feed]}, lake)
     return lake.staging.read(feed.staged_table).select(*feed.columns)
 

@@ -67,12 +67,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; never replaces a file."""
-    file_system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, hadoop_path = _resolve(spark, draft)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)

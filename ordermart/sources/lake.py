@@ -9,6 +9,7 @@ from ordermart import schemas
 from ordermart.feeds import FEEDS, Feed
 from ordermart.sources import files
 from ordermart.sources.layer import Layer
+from ordermart.sources.scratch import scratch_folder
 
 Tables = Mapping[Feed, DataFrame]
 
@@ -54,6 +55,11 @@ class Lake:
         return {feed: snapshot.read(feed.staged_table) for feed in FEEDS}
 
 
+def scratch_lake(spark: SparkSession) -> Lake:
+    """A new, empty lake below the session's checkpoint folder, for dry runs."""
+    return Lake(spark, scratch_folder(spark, "lake"))
+
+
 class RawTables(Mapping[Feed, DataFrame]):
     """The raw tables of a lake, or of a folder that holds `raw_<feed>.parquet` for each feed.
 

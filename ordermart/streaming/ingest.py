@@ -12,6 +12,7 @@ from ordermart.sources.landing import DEFAULT_ALIASES, SKIPPED, route
 from ordermart.streaming.base import POLL_SECONDS, trigger
 
 FILES_PER_POLL = 10
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_folder(
@@ -42,7 +43,12 @@ def watch_folder(
         ingest_files(root, lake, paths, aliases)
 
     # By default the source ignores a file whose modification time is a week behind the newest.
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_poll, "maxFileAge": "36500d"}
-    names = spark.readStream.schema("path string").load(files.literal(root), "binaryFile", **options)
+    names = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_poll, maxFileAge="36500d")
+        .load(files.literal(root))
+        .select("path")
+    )
     writer = names.writeStream.foreachBatch(load).trigger(**trigger(poll_seconds))
     return writer.start(checkpointLocation=f"{lake.raw.root}/_checkpoints/files")
