@@ -2,17 +2,19 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ordermart.feeds import FEEDS, Feed
+from ordermart.jobs.task_log import RetryPolicy
 from ordermart.session import build_session
+from ordermart.sources.literals import literal_rows
+
+NO_RETRY = RetryPolicy(retries=0)
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
@@ -40,13 +42,6 @@ def local_session(folder: os.PathLike) -> SparkSession:
     return spark
 
 
-def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of literal rows."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def raw(spark: SparkSession, feed: Feed, *loads: Iterable[tuple]) -> DataFrame:
     """A raw table from one list of rows per load. Rows are padded with nulls."""
     width = len(feed.columns)
@@ -55,7 +50,7 @@ def raw(spark: SparkSession, feed: Feed, *loads: Iterable[tuple]) -> DataFrame:
         for day, load in enumerate(loads, 1)
         for row in load
     ]
-    return frame(spark, feed.raw_schema, stamped)
+    return literal_rows(spark, feed.raw_schema, stamped)
 
 
 def in_order(values: Iterable[tuple]) -> list[tuple]:
@@ -72,14 +67,47 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.selectExpr(*columns) if columns else result).collect())
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Check names, types and rows against a DuckDB statement over the raw tables in `folder`."""
+def without_surrogate_keys(result: DataFrame) -> DataFrame:
+    """A result without the columns whose values are arbitrary."""
+    owners = ("customer", "seller", "product", "order", "item", "payment")
+    return result.drop(*(f"{owner}_key" for owner in owners))
+
+
+def run_sql(sql: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the raw tables in `folder`."""
     with duckdb.connect() as database:
         for feed in FEEDS:
             path = f"{folder}/{feed.raw_table}.parquet"
             database.execute(f"CREATE VIEW {feed.raw_table} AS FROM '{path}'")
-        described = database.execute(f"DESCRIBE {sql}").fetchall()
-        expected = in_order(database.execute(sql).fetchall())
+        return database.execute(sql).fetchall()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings while the block runs."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+    """Check names, types and rows against a DuckDB statement over the raw tables in `folder`."""
+    described = run_sql(f"DESCRIBE {sql}", folder)
+    expected = in_order(run_sql(sql, folder))
     types = [(name, DUCKDB_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == types
     actual = rows(result)
