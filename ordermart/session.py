@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A daily run generates several hundred classes. Those that stay cached also stay JIT-compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
