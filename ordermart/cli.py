@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart import catalog
+from ordermart import registry
 from ordermart.jobs.control_totals import output_totals
 from ordermart.jobs.daily import run_daily
 from ordermart.jobs.database_copy import copy_raw_tables
@@ -16,6 +16,7 @@ from ordermart.jobs.task_log import RetryPolicy
 from ordermart.plans.mart import open_mart
 from ordermart.session import build_session
 from ordermart.sources.bulk_endpoint import HttpEndpoint
+from ordermart.sources.catalog import publish_views
 from ordermart.sources.database import Database
 from ordermart.sources.lake import Lake, RawTables
 from ordermart.sources.landing import DEFAULT_ALIASES
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"the {args.job} stream needs --warehouse")
     if args.run is query:
         try:
-            args.options = catalog.parse_options(catalog.QUERIES[args.name], args.options)
+            args.options = registry.parse_options(registry.QUERIES[args.name], args.options)
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -69,6 +70,8 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
         retry=RetryPolicy(args.retries, args.retry_wait),
         endpoint=HttpEndpoint(args.index_url) if args.index_url else None,
     )
+    if args.catalog is not None:
+        publish_views(lake, args.catalog)
     output_totals(lake).orderBy("output_name").show(truncate=False)
 
 
@@ -91,7 +94,7 @@ def copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a lake or a folder of raw tables."""
-    _deliver(catalog.QUERIES[args.name](spark, args.location, **args.options), args)
+    _deliver(registry.QUERIES[args.name](spark, args.location, **args.options), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,8 +112,8 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def list_queries() -> None:
     """Print the named queries and their options."""
-    for name, function in catalog.QUERIES.items():
-        defaults = (f"[{key}={option.default}]" for key, option in catalog.options(function).items())
+    for name, function in registry.QUERIES.items():
+        defaults = (f"[{key}={option.default}]" for key, option in registry.options(function).items())
         print(name, *defaults, f"\n    {function.__doc__.splitlines()[0]}")
 
 
@@ -138,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--retries", type=int, default=RetryPolicy.retries)
     sub.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, metavar="SECONDS")
     sub.add_argument("--index-url", help="also send the documents to this search system")
+    sub.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="publish catalog views")
 
     sub = command("stream", stream)
     sub.add_argument("job", choices=[*PLAIN_STREAMS, *MART_STREAMS])
@@ -151,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--properties", type=open, help="a file of key=value lines, such as user=...")
 
     sub = command("query", query)
-    sub.add_argument("name", choices=catalog.QUERIES, metavar="name", help="see the list command")
+    sub.add_argument("name", choices=registry.QUERIES, metavar="name", help="see the list command")
     sub.add_argument("location", help=raw)
     sub.add_argument("options", nargs="*", metavar="option=value")
     _add_delivery(sub)

@@ -11,6 +11,7 @@ from ordermart.jobs.warehouse import load_warehouse
 from ordermart.plans.documents import order_documents
 from ordermart.plans.mart import StoredMart
 from ordermart.schemas import DOCUMENTS
+from ordermart.session import concurrently
 from ordermart.sources.bulk_endpoint import Endpoint
 from ordermart.sources.lake import Lake, Tables
 
@@ -25,7 +26,7 @@ def run_daily(
     retry: RetryPolicy = RetryPolicy(),
     endpoint: Endpoint | None = None,
 ) -> None:
-    """Bring the lake up to date with the raw tables, and leave its tables readable by name.
+    """Bring the lake up to date with the raw tables, and leave its outputs readable by name.
 
     Each task publishes all or nothing and is safe to repeat. Passing the `run_id` of a failed run
     resumes it at the task that failed. With an `endpoint`, the documents are finally indexed there.
@@ -40,5 +41,8 @@ def run_daily(
     }
     if endpoint:
         tasks["index"] = lambda: index_documents(lake.documents.read(DOCUMENTS), endpoint)
-    TaskLog(lake, run_id).run(tasks, retry)
-    lake.register_views()
+    try:
+        TaskLog(lake, run_id).run(tasks, retry)
+    finally:
+        outputs = (lake.staging, lake.warehouse, lake.reports, lake.documents)
+        concurrently(lake.spark, [layer.register_views for layer in outputs])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.scratch import materialize
 
-# Up to this many rows, every task can send its own best rows to a single task for the final cut.
-SMALL_LIMIT = 1_000
+# Spark applies a limit per group before the shuffle only if it is at most this.
+GROUP_LIMIT = 1_000
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -17,14 +17,26 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column], limit: int) -> DataFrame:
-    """The first `limit` rows of a total order, with their position as a leading `row_no`."""
-    if limit <= SMALL_LIMIT:
-        position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
-        numbered = rows.orderBy(*order_by).limit(limit).withColumn("row_no", position)
-    else:
-        numbered = with_running_totals(rows, order_by, {"row_no": F.lit(1)})
-        numbered = numbered.where(F.col("row_no") <= limit)
-    return numbered.select("row_no", *rows.columns)
+    """The first `limit` rows of a total order, with their position as a leading `row_no`.
+
+    Each task sends its own best rows to the final cut, and only the kept rows are numbered.
+    """
+    position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
+    return rows.orderBy(*order_by).limit(limit).select(position.alias("row_no"), *rows.columns)
+
+
+def first_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """`top_rows` by a unique key, for rows that are costly to build or limits that are large.
+
+    A first pass over the key alone keeps the smallest keys of each of several hash buckets. If
+    that makes `limit` keys, nothing above their largest can be in the result. This bound is a plain
+    filter, which Spark pushes through joins and aggregations into the scans.
+    """
+    buckets = 2 * limit // GROUP_LIMIT + 1
+    position = F.row_number().over(Window.partitionBy(F.pmod(F.hash(key), F.lit(buckets))).orderBy(key))
+    smallest = rows.select(key, position.alias("position")).where(f"position <= {min(limit, GROUP_LIMIT)}")
+    count, bound = smallest.agg(F.count("*"), F.max(key)).first()
+    return top_rows(rows.where(F.col(key) <= bound) if count >= limit else rows, [F.col(key)], limit)
 
 
 def with_running_totals(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import words
-from ordermart.operators.ranking import top_rows
+from ordermart.operators.ranking import first_by_key, top_rows
 from ordermart.plans.reports import period_order, revenue_order
 
 
@@ -30,7 +30,7 @@ class RevenueSlice:
 
 def first_documents(documents: DataFrame, limit: int) -> DataFrame:
     """The first `limit` documents by order id, numbered; a smaller limit gives a prefix."""
-    return top_rows(documents, [F.col("order_id")], limit)
+    return first_by_key(documents, "order_id", limit)
 
 
 def orders_by_state(documents: DataFrame, state: str, limit: int) -> DataFrame:

@@ -60,6 +60,13 @@ def first_versions(typed: DataFrame, feed: Feed, within: tuple[str, ...] = ()) -
     return first_per_key(typed, feed.key + within, order_by).drop(*ARRIVAL[1:])
 
 
+def latest_versions(typed: DataFrame, feed: Feed) -> DataFrame:
+    """Each key's version from its latest load. Within a load, versions rank as in staging."""
+    load_time, *ties = version_order(typed, feed)
+    order_by = [f"{load_time} DESC", *(f"{column} NULLS LAST" for column in ties)]
+    return first_per_key(typed, feed.key, order_by).drop(*ARRIVAL[1:])
+
+
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """The staging table of a feed: the first valid version of each key and its `loaded_at`."""
     return first_versions(typed_rows(raw, feed), feed)

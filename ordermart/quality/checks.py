@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.feeds import ITEMS, ORDERS, PAYMENTS, Feed
+from ordermart.functions.kinds import INTEGER
 from ordermart.operators.constraints import broken_foreign_keys
 from ordermart.operators.joins import union_all
+from ordermart.operators.merge import unseen_rows
 from ordermart.plans.facts import DATE_ROLES
 from ordermart.plans.mart import Mart
-from ordermart.plans.staging import quarantined_rows, typed_rows
+from ordermart.plans.staging import has_key, is_valid, quarantined_rows, typed_rows
 from ordermart.sources.lake import Tables
 
+# A key of any feed. The id leads because sorting compares the first column fastest.
+RECORD = ("record_id", "record_number", "feed")
+
 # The nine foreign keys by child feed: link, parent, and the child's value as text.
 DATE_LINKS = ("purchase_date", "approved_date", "delivered_date", "estimated_date")
 LINKS = {
@@ -38,6 +43,23 @@ def invalid_values(raw: Tables) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("occurrences"))
 
 
+def lost_records(raw: Tables) -> DataFrame:
+    """The keys that came only in invalid versions, and that their source has to send again.
+
+    `record_number` is null if the item or payment number is itself unreadable.
+    """
+    invalid, valid = [], []
+    for feed, rows in raw.items():
+        invalid.append(quarantined_rows(rows, feed).selectExpr(*_raw_key(feed), "loaded_at"))
+        valid.append(rows.where(has_key(feed) & is_valid(feed)).selectExpr(*_raw_key(feed)))
+    return (
+        unseen_rows(union_all(invalid), union_all(valid), RECORD)
+        .groupBy(*RECORD)
+        .agg(F.count("*").alias("invalid_rows"), F.max("loaded_at").alias("last_loaded_at"))
+        .select("feed", "record_id", "record_number", "invalid_rows", "last_loaded_at")
+    )
+
+
 def repeated_keys(raw: Tables) -> DataFrame:
     """The keys delivered more than once. More than one version means that the rows conflict."""
     return (
@@ -69,6 +91,12 @@ def missing_parents(mart: Mart) -> DataFrame:
     return broken.selectExpr("link", "value AS missing_value", "row_count AS child_rows")
 
 
+def _raw_key(feed: Feed) -> list[str]:
+    column = feed.number_column
+    number = f"if({INTEGER.accepts(column)}, {INTEGER.typed(column)}, NULL)" if column else "0"
+    return [f"'{feed.name}' AS feed", f"{feed.id_column} AS record_id", f"{number} AS record_number"]
+
+
 def _versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """The valid rows of any feed in one shape. Equal typed values have equal text."""
     values = ", ".join(f"string({column})" for column in feed.attributes)

@@ -1,13 +1,12 @@
-"""What the order of arrival hides: later versions of an order, and rows ahead of their parent."""
+"""What the order of arrival hides: later versions of a row, and rows ahead of their parent."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Feed
-from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import lookup, union_all
 from ordermart.plans.mart import Mart
-from ordermart.plans.staging import first_versions, typed_rows
+from ordermart.plans.staging import first_versions, latest_versions, stage, typed_rows
 
 # The parent feeds of each child feed, by link name. A child holds its parent's id column.
 PARENTS = {
@@ -22,8 +21,7 @@ def stale_orders(raw_orders: DataFrame, mart: Mart) -> DataFrame:
 
     The warehouse keeps the first version of an order, so these are the orders it is behind on.
     """
-    newest_first = ["loaded_at DESC", *(f"{column} NULLS LAST" for column in ORDERS.attributes)]
-    latest = first_per_key(typed_rows(raw_orders, ORDERS), ORDERS.key, newest_first).selectExpr(
+    latest = latest_versions(typed_rows(raw_orders, ORDERS), ORDERS).selectExpr(
         "order_id",
         "order_status AS latest_status",
         "order_delivered_customer_date AS latest_delivered_at",
@@ -46,6 +44,24 @@ def stale_orders(raw_orders: DataFrame, mart: Mart) -> DataFrame:
     )
 
 
+def ignored_changes(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The values of a dimension feed that differ between a key's first and its latest version."""
+    stored = stage(raw, feed).selectExpr(feed.id_column, "struct(*) AS stored")
+    latest = latest_versions(typed_rows(raw, feed), feed).selectExpr(feed.id_column, "struct(*) AS latest")
+    cells = [f"'{name}', string(stored.{name}), string(latest.{name})" for name in feed.attributes]
+    return (
+        stored.join(latest, feed.id_column)
+        .where("latest.loaded_at > stored.loaded_at")
+        .selectExpr(
+            f"'{feed.name}' AS feed",
+            f"{feed.id_column} AS record_id",
+            f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, stored_value, latest_value)",
+            "latest.loaded_at AS latest_loaded_at",
+        )
+        .where("NOT stored_value <=> latest_value")
+    )
+
+
 def status_periods(raw_orders: DataFrame) -> DataFrame:
     """The periods, in load time, during which each order had each status.
 

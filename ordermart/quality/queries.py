@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.feeds import ITEMS, ORDERS
+from ordermart.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, TRANSLATIONS
+from ordermart.operators.joins import union_all
 from ordermart.plans.mart import open_mart
-from ordermart.quality import checks, history, profile, reconciliation
+from ordermart.quality import checks, history, profile, reconciliation, spelling
 from ordermart.sources.lake import RawTables
 
 
@@ -13,6 +14,11 @@ def check_domains(spark: SparkSession, location: str) -> DataFrame:
     return checks.invalid_values(RawTables(spark, location))
 
 
+def lost_records(spark: SparkSession, location: str) -> DataFrame:
+    """The keys that were quarantined and never came in a valid version."""
+    return checks.lost_records(RawTables(spark, location))
+
+
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
     """The natural keys delivered more than once, and in how many different versions."""
     return checks.repeated_keys(RawTables(spark, location))
@@ -28,6 +34,12 @@ def stale_order_facts(spark: SparkSession, location: str) -> DataFrame:
     return history.stale_orders(RawTables(spark, location)[ORDERS], open_mart(spark, location))
 
 
+def stale_dimension_values(spark: SparkSession, location: str) -> DataFrame:
+    """Addresses, product details and translations whose later change the warehouse ignores."""
+    raw, feeds = RawTables(spark, location), (CUSTOMERS, SELLERS, PRODUCTS, TRANSLATIONS)
+    return union_all(history.ignored_changes(raw[feed], feed) for feed in feeds)
+
+
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
     """The periods during which each order had each status."""
     return history.status_periods(RawTables(spark, location)[ORDERS])
@@ -43,6 +55,16 @@ def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFram
     return reconciliation.unbalanced_orders(open_mart(spark, location))
 
 
+def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """How much of the staged money reaches the reports, and why the rest does not."""
+    return reconciliation.revenue_bridge(open_mart(spark, location))
+
+
+def category_spelling_fixes(spark: SparkSession, location: str) -> DataFrame:
+    """Unknown categories that are one typo away from a translated one."""
+    return spelling.category_corrections(open_mart(spark, location))
+
+
 def untranslated_category_revenue(spark: SparkSession, location: str) -> DataFrame:
     """The revenue that the category report leaves out for lack of a translation."""
     return reconciliation.untranslated_revenue(open_mart(spark, location))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.feeds import ITEMS, PAYMENTS
 from ordermart.functions.measures import MONEY_TOTAL, or_zero
-from ordermart.operators.joins import union_all
+from ordermart.operators.joins import lookup, union_all
 from ordermart.plans.mart import Mart
 
 
@@ -26,6 +27,38 @@ def unbalanced_orders(mart: Mart) -> DataFrame:
     )
 
 
+def revenue_bridge(mart: Mart) -> DataFrame:
+    """Staged payments and item prices by the first reason that keeps them out of their report.
+
+    Per feed, the rows add up to the staging table. `reported` payments are those of the monthly
+    revenue report, and `reported` items those of the category report.
+    """
+    items = mart.staged(ITEMS)
+    items = lookup(items, mart.sellers("seller_id").withColumn("seller", F.lit(True)), "seller_id", "left")
+    products = mart.products("product_id", "category_name_en").withColumn("product", F.lit(True))
+    items = lookup(items, products, "product_id", "left").selectExpr(
+        f"'{ITEMS.name}' AS feed",
+        "order_id",
+        "price AS amount",
+        """CASE WHEN product IS NULL THEN 'no_product'
+                WHEN seller IS NULL THEN 'no_seller'
+                WHEN category_name_en IS NULL THEN 'no_translation'
+                ELSE 'reported' END AS item_fate""",
+    )
+    payments = mart.staged(PAYMENTS).selectExpr(
+        f"'{PAYMENTS.name}' AS feed", "order_id", "payment_value AS amount"
+    )
+    orders = mart.orders("order_id", "purchase_date").selectExpr(
+        "order_id", "if(purchase_date IS NULL, 'no_purchase_date', 'reported') AS order_fate"
+    )
+    fate = "if(order_fate IS NULL, 'no_order', coalesce(item_fate, order_fate)) AS fate"
+    return (
+        lookup(union_all([items, payments]), orders, "order_id", "left")
+        .groupBy("feed", F.expr(fate))
+        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    )
+
+
 def untranslated_revenue(mart: Mart) -> DataFrame:
     """Products and sales of each category that the category report omits for lack of a name."""
     category = ("category_name_pt", "category_name_en")

@@ -25,7 +25,7 @@ MAX_FOLDERS = 64
 
 
 class Layer:
-    """The tables below `root`, given as table name to schema."""
+    """The tables below `root`, given as table name to schema. A table exists, empty, by being declared."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
         self.spark = spark
@@ -63,13 +63,6 @@ class Layer:
         manifest = {"version": change.version + 1, "parts": change.parts, "notes": change.notes}
         files.create_text(self.spark, self._manifest_path(change.version + 1), json.dumps(manifest))
 
-    def create(self) -> None:
-        """Publish the tables empty unless the layer exists already."""
-        if self.version() == 0:
-            with self.change() as change:
-                for table in self.schemas:
-                    change.clear(table)
-
     def register_views(self) -> None:
         """Make every table, as last published, readable by its name in Spark SQL."""
         snapshot = self.snapshot()
@@ -125,7 +118,7 @@ class Snapshot:
     def _scan(self, table: str, paths: list[str]) -> DataFrame:
         schema = self.layer.schemas[table]
         if not paths:
-            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return self.spark.sql(no_rows_sql(schema))
         return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
 
 
@@ -153,6 +146,10 @@ class Change(Snapshot):
         rows.selectExpr(*columns).write.parquet(path)
         return self._scan(table, [path])
 
+    def undo_append(self, table: str) -> None:
+        """Leave the table's latest append out of the change, as when it turned out to be empty."""
+        self.parts[table].pop()
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be derived from the table itself, its whole content."""
         self.clear(table)
@@ -201,5 +198,10 @@ class Change(Snapshot):
         return self._scan(table, [f"{self.layer.root}/{part}" for part in sorted(parts)])
 
 
+def no_rows_sql(schema: str) -> str:
+    """A query with the given columns and no rows."""
+    return f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0"
+
+
 def _folder_of(part: str) -> str:
     return "/".join(part.split("/")[:2])

@@ -19,14 +19,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, inside the session's checkpoint folder."""
+    """A path that nothing uses yet, in this application's part of the checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not is_local(spark):
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ordermart-"))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
+        shared = context.getCheckpointDir()
+    return files.qualified(spark, f"{shared}/{context.applicationId}/{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

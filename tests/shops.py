@@ -103,7 +103,7 @@ def write_raw_tables(folder: Path, shop: Mapping[Feed, list[tuple]]) -> str:
 def messy_shop(seed: int = 7) -> dict[Feed, list[tuple]]:
     """Raw rows in which missing, odd and invalid values, ties and repeats are common."""
     rng = random.Random(seed)
-    categories = ["livros", "jogos", "brinquedos", "Livros", "sem_nome", "outros"]
+    categories = ["livros", "jogos", "brinquedos", "Livros", "sem_nome", "outros", "JOGOS ", "livro"]
     cities = ["Porto Alegre", "RIBEIRÃO-pires", "ribeira\u0303o", "portoalegre", "d'porto\u00a0x"]
     states = ["SP", "SP", "RJ", "DF", "AM", "AC"]
 

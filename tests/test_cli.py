@@ -1,6 +1,6 @@
 import pytest
 
-from ordermart.catalog import QUERIES
+from ordermart.registry import QUERIES
 from ordermart.cli import main
 from ordermart.feeds import PAYMENTS
 from ordermart.jobs.staging import InvalidRowsError

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermart.catalog import QUERIES
+from ordermart.registry import QUERIES
 from ordermart.definitions import definition, statements
 from tests.support import assert_matches_sql, without_surrogate_keys
 
@@ -17,7 +17,14 @@ KEYED = {
 }
 DEFINED = [name for name in QUERIES if KEYED.get(name, name) in statements()]
 
-NEED_RAW_TABLES = {"check_domains", "check_unique_keys", "stale_order_facts", "order_status_history"}
+NEED_RAW_TABLES = {
+    "check_domains",
+    "check_unique_keys",
+    "lost_records",
+    "order_status_history",
+    "stale_dimension_values",
+    "stale_order_facts",
+}
 READ_FROM_LAKE = [
     name
     for name in DEFINED

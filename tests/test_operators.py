@@ -15,7 +15,7 @@ from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import lookup
 from ordermart.operators.merge import with_surrogate_key
 from ordermart.operators.quantiles import cumulative_counts, percentile
-from ordermart.operators.ranking import SMALL_LIMIT, top_rows, with_running_totals
+from ordermart.operators.ranking import first_by_key, top_rows, with_running_totals
 from ordermart.sources.literals import literal_rows
 from tests.support import executed_plan, in_order, rows, settings
 
@@ -56,11 +56,12 @@ def test_percentiles(spark, grouped_values):
     assert rows(counts.groupBy("g").agg(*(percentile("v", p) for p in percents))) == in_order(expected)
 
 
-@pytest.mark.parametrize("limit", [0, 3, SMALL_LIMIT + 1, 5_000])
+@pytest.mark.parametrize("limit", [0, 3, 600, 3_000, 5_000])
 def test_top_rows(spark, limit):
     ids = spark.range(3_000, numPartitions=5).selectExpr("string(id) AS id")
     expected = list(enumerate(sorted(map(str, range(3_000)))[:limit], 1))
     assert rows(top_rows(ids, [F.col("id")], limit)) == expected
+    assert rows(first_by_key(ids, "id", limit)) == expected
 
 
 def test_surrogate_keys_are_unique_and_above_the_stored_ones(spark):
