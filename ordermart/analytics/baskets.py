@@ -22,7 +22,8 @@ def bought_together(contents: DataFrame) -> DataFrame:
     pairs = pairs.toDF("product_a", "product_b", "pair_orders")
     popularity = contents.groupBy("product_id").count()
     for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        product = f"product_{side}"
+        pairs = lookup(pairs, popularity.toDF(product, f"orders_{side}"), product)
     return pairs.withColumn("baskets", overall(contents, F.count_distinct("order_id"))).selectExpr(
         "product_a",
         "product_b",

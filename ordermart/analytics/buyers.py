@@ -72,7 +72,8 @@ def monthly_sketches(mart: Mart) -> DataFrame:
     """One small, mergeable summary of the buyers of each region and month, to be stored."""
     return (
         of_known_buyers(mart.orders(BUYER, "customer_region", "purchase_date"))
-        .groupBy(F.col("customer_region").alias("region"), F.trunc("purchase_date", "month").alias("month"))
+        .withColumn("month", F.trunc("purchase_date", "month"))
+        .groupBy(F.col("customer_region").alias("region"), "month")
         .agg(
             F.count("*").alias("order_count"),
             F.hll_sketch_agg(BUYER, SKETCH_PRECISION).alias("buyers"),

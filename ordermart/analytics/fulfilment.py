@@ -21,12 +21,13 @@ MILESTONES = {
 
 def delay_by_state(mart: Mart) -> DataFrame:
     """Late share, mean and worst delay per customer state and purchase month."""
-    orders = mart.orders("customer_state", "customer_region", "purchase_date", "delivery_delay_days")
+    place = {"customer_state": "state", "customer_region": "region"}
+    orders = mart.orders(*place, "purchase_date", "delivery_delay_days")
     late = F.count_if(F.col("delivery_delay_days") > 0)
     return (
         by_purchase_month(orders)
         .where("delivery_delay_days IS NOT NULL")
-        .withColumnsRenamed({"customer_state": "state", "customer_region": "region"})
+        .withColumnsRenamed(place)
         .groupBy("state", "year", "month", "region")
         .agg(
             F.count("*").alias("delivered_orders"),
@@ -38,7 +39,7 @@ def delay_by_state(mart: Mart) -> DataFrame:
     )
 
 
-def delivery_quantiles(mart: Mart, accuracy: int = 10_000) -> DataFrame:
+def delivery_quantiles(mart: Mart, accuracy: int = 2_000) -> DataFrame:
     """Estimated median, p90 and p99 delivery time per state; rank error is 1 / `accuracy`."""
     purchased, delivered = MILESTONES["purchased"], MILESTONES["delivered"]
     seconds = seconds_between(F.col(purchased), F.col(delivered)).cast("bigint")
@@ -116,9 +117,9 @@ def milestone_funnel(staged_orders: DataFrame) -> DataFrame:
 def shipping_limit_misses(mart: Mart) -> DataFrame:
     """Per seller, the orders handed to the carrier after the earliest limit of its items."""
     handover = MILESTONES["shipped"]
-    items = mart.items("order_id", "seller_id", "shipping_limit_date", handover, "delivery_delay_days")
     shipments = (
-        items.dropna(subset=["shipping_limit_date", handover])
+        mart.items("order_id", "seller_id", "shipping_limit_date", handover, "delivery_delay_days")
+        .dropna(subset=["shipping_limit_date", handover])
         .groupBy("order_id", "seller_id")
         .agg(
             F.expr(f"bool_or({handover} > shipping_limit_date) AS missed"),

@@ -37,7 +37,7 @@ def rollup(mart: Mart) -> DataFrame:
         "total_item_value": "line_revenue",
         "total_price": "price_revenue",
     }
-    level = "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'region' ELSE 'total' END"
+    level = "array('city', 'state', 'region', 'total')[bit_count(grouping_id())]"
     return (
         mart.order_totals(*place, *revenues, "customer_unique_id")
         .withColumnsRenamed(place)
@@ -127,7 +127,8 @@ def seller_concentration(mart: Mart) -> DataFrame:
         .agg(F.sum("price").alias("total_revenue"))
     )
     totals = {"row_no": F.lit(1), "cumulative": F.col("total_revenue")}
-    return with_running_totals(sellers, [F.desc("total_revenue"), F.asc("seller_id")], totals).select(
+    ranking = [F.desc("total_revenue"), F.asc("seller_id")]
+    return with_running_totals(sellers, ranking, totals).select(
         "seller_id",
         "row_no",
         "total_revenue",

@@ -67,7 +67,7 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
         lake,
         strict=args.mode == "strict",
         run_id=args.run_id,
-        retry=RetryPolicy(args.retries, args.retry_wait),
+        retry=RetryPolicy(args.retries, args.retry_seconds),
         endpoint=HttpEndpoint(args.index_url) if args.index_url else None,
     )
     if args.catalog is not None:
@@ -113,7 +113,8 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def list_queries() -> None:
     """Print the named queries and their options."""
     for name, function in registry.QUERIES.items():
-        defaults = (f"[{key}={option.default}]" for key, option in registry.options(function).items())
+        options = registry.options(function).values()
+        defaults = (f"[{option.name}={option.default}]" for option in options)
         print(name, *defaults, f"\n    {function.__doc__.splitlines()[0]}")
 
 
@@ -139,9 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--mode", choices=("quarantine", "strict"), default="quarantine")
     sub.add_argument("--run-id", help="resume the failed run of this id")
     sub.add_argument("--retries", type=int, default=RetryPolicy.retries)
-    sub.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, metavar="SECONDS")
+    sub.add_argument("--retry-seconds", type=float, default=RetryPolicy.wait_seconds)
     sub.add_argument("--index-url", help="also send the documents to this search system")
-    sub.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="publish catalog views")
+    sub.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help="publish SQL views")
 
     sub = command("stream", stream)
     sub.add_argument("job", choices=[*PLAIN_STREAMS, *MART_STREAMS])

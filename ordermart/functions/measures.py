@@ -1,4 +1,4 @@
-"""Exact measures. Decimals round half away from zero, and a value too large for its type is null."""
+"""Exact measures. Decimals round half away from zero; a value too large for its type is null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -17,10 +17,21 @@ DOCUMENT_ID = "order_id"
 BULK_FILES = "bulk_files"
 
 
-def upsert_documents(documents: DataFrame, lake: Lake) -> None:
-    """Let each document replace the whole stored one of its id, or add it; nothing is deleted."""
+def upsert_documents(documents: DataFrame, lake: Lake) -> DataFrame:
+    """Let each document replace the whole stored one of its id, or add it; nothing is deleted.
+
+    Returns the store afterwards, with each document's `outcome`: added, replaced or kept.
+    """
     with lake.documents.change() as change:
-        change.upsert(DOCUMENTS, documents, [DOCUMENT_ID])
+        before = change.read(DOCUMENTS)
+        sent = change.upsert(DOCUMENTS, documents, [DOCUMENT_ID])
+    outcome = "if(was_sent, if(was_stored, 'replaced', 'added'), 'kept') AS outcome"
+    return (
+        change.read(DOCUMENTS)
+        .join(before.selectExpr(DOCUMENT_ID, "true AS was_stored"), DOCUMENT_ID, "left")
+        .join(sent.selectExpr(DOCUMENT_ID, "true AS was_sent"), DOCUMENT_ID, "left")
+        .selectExpr(*DOCUMENT_TYPES, outcome)
+    )
 
 
 def export_documents(documents: DataFrame, lake: Lake, index: str = INDEX) -> None:

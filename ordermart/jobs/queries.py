@@ -4,8 +4,6 @@ Without an `output` folder they write to a new lake below the session's checkpoi
 makes each of them a dry run.
 """
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import feeds
@@ -17,6 +15,7 @@ from ordermart.jobs.warehouse import load_warehouse
 from ordermart.plans import documents
 from ordermart.plans.mart import open_mart
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
+from ordermart.sources import files
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
 from ordermart.sources.database import Database
 from ordermart.sources.lake import Lake, RawTables, scratch_lake
@@ -67,12 +66,14 @@ def raw_to_staging(
     return row_accounts(raw, lake)
 
 
-def staging_to_warehouse(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def staging_to_warehouse(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
     """Stage, load the star schema twice to show that it is safe to repeat, and total its tables."""
     lake = _lake(spark, output)
-    rebuild_staging(RawTables(spark, location), lake)
+    staged = rebuild_staging(RawTables(spark, location), lake)
     for _ in range(2):
-        load_warehouse(lake.staged_tables(), lake)
+        load_warehouse(staged, lake)
     return control_totals.warehouse_totals(lake)
 
 
@@ -114,15 +115,16 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
 
 
 def _stage(spark: SparkSession, location: str, feed: feeds.Feed) -> DataFrame:
-    lake = scratch_lake(spark)
-    rebuild_staging({feed: RawTables(spark, location)[feed]}, lake)
-    return lake.staging.read(feed.staged_table).select(*feed.columns)
+    staged = rebuild_staging({feed: RawTables(spark, location)[feed]}, scratch_lake(spark))
+    return staged[feed].select(*feed.columns)
 
 
 def _embedded_database(spark: SparkSession) -> Database:
     """A new Derby database inside this process, which executors on other machines cannot reach."""
-    folder = urlparse(scratch_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme != "file":
+    folder = scratch_folder(spark, "database")
+    scheme, _, path = folder.partition(":")
+    if not is_local(spark) or scheme != "file":
         raise ValueError("on a cluster, pass a database that all executors can reach")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-    return Database(f"jdbc:derby:{folder.path};create=true")
+    files.make_folder(spark, folder)
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
+    return Database(f"jdbc:derby:{path}/tables;create=true")

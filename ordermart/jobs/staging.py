@@ -1,5 +1,6 @@
 """Rebuilding the staging layer from the raw tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -12,6 +13,8 @@ from ordermart.session import concurrently
 from ordermart.sources.lake import Lake, Tables
 from ordermart.sources.literals import literal_rows
 
+log = logging.getLogger(__name__)
+
 
 class InvalidRowsError(ValueError):
     """A strict rebuild met invalid rows. `invalid_rows` counts them for each feed that has any."""
@@ -27,29 +30,51 @@ class InvalidRowsError(ValueError):
         )
 
 
-def rebuild_staging(raw: Tables, lake: Lake, strict: bool = False) -> None:
+def rebuild_staging(raw: Tables, lake: Lake, strict: bool = False) -> Tables:
     """Replace the staging and quarantine tables of the given feeds, together or not at all.
 
-    With `strict`, one invalid row raises `InvalidRowsError` before anything is written.
+    Returns the stored staging tables. With `strict`, one invalid row raises `InvalidRowsError`
+    before anything is written.
     """
     if strict:
         require_valid(raw)
+    tables = {}
+    for feed, rows in raw.items():
+        tables[feed.staged_table] = stage(rows, feed)
+        tables[feed.quarantine_table] = quarantined_rows(rows, feed)
     with lake.staging.change() as change:
-        writes = []
-        for feed, rows in raw.items():
-            writes.append(partial(change.replace, feed.staged_table, stage(rows, feed)))
-            writes.append(partial(change.replace, feed.quarantine_table, quarantined_rows(rows, feed)))
-        concurrently(lake.spark, writes)
+        writes = [partial(change.replace, name, rows) for name, rows in tables.items()]
+        stored = dict(zip(tables, concurrently(lake.spark, writes)))
+    return {feed: stored[feed.staged_table] for feed in raw}
+
+
+def try_strict_rebuild(raw: Tables, lake: Lake) -> DataFrame:
+    """Attempt a strict rebuild and, instead of raising, report per feed what readers now find."""
+    invalid_rows: Mapping[str, int] = {}
+    try:
+        rebuild_staging(raw, lake, strict=True)
+    except InvalidRowsError as error:
+        log.warning("staging was not rebuilt: %s", error)
+        invalid_rows = error.invalid_rows
+    return union_all(
+        rows.selectExpr(
+            f"'{feed.name}' AS feed",
+            f"bigint({invalid_rows.get(feed.name, 0)}) AS invalid_rows",
+            f"{not invalid_rows} AS published",
+            "count(*) AS staged_rows",
+        )
+        for feed, rows in lake.staged_tables().items()
+    )
 
 
 def require_valid(raw: Tables) -> None:
     """Check all feeds in one pass and raise `InvalidRowsError` if any has an invalid row."""
     invalid = union_all(
-        quarantined_rows(rows, feed).selectExpr(f"'{feed.name}' AS feed", "violations[0] AS example")
+        quarantined_rows(rows, feed).selectExpr(f"'{feed.name}' AS feed", "violations")
         for feed, rows in raw.items()
     )
     per_feed = invalid.groupBy("feed").agg(
-        F.count("*").alias("invalid_rows"), F.min("example").alias("example")
+        F.count("*").alias("invalid_rows"), F.min("violations")[0].alias("example")
     )
     if findings := sorted(per_feed.collect()):
         raise InvalidRowsError(findings)

@@ -42,7 +42,7 @@ class TaskLog:
         return [json.loads(files.read_text(self._spark, f"{self._folder}/{n}")) for n in names]
 
     def run(self, tasks: Mapping[str, Callable[[], None]], retry: RetryPolicy) -> None:
-        """Run the tasks that have not succeeded yet, in order; a task that gives up ends the run."""
+        """Run the tasks that have not succeeded yet, in order; one that gives up ends the run."""
         done = {entry["task"] for entry in self.attempts() if entry["outcome"] == SUCCEEDED}
         for name, task in tasks.items():
             if name not in done:

@@ -19,9 +19,12 @@ SHARE_HALF_LIFE = 12
 # Imaginary years without a seasonal effect, which keep one odd month from setting a factor.
 SEASON_PRIOR_YEARS = 0.5
 
+# A month further above the trend than this says more about a trend near 0 than about its season.
+STRONGEST_SEASON = 2
+
 
 def forecast_revenue(revenue_by_state: DataFrame, first_month: date, months: int = 3) -> DataFrame:
-    """Forecast `months` months from `first_month` on, from earlier ones, beside the actual revenue."""
+    """Forecast the months from `first_month` on from earlier ones, beside their actual revenue."""
     origin = first_month.year * 12 + first_month.month - 1
     report = materialize(
         revenue_by_state.where("state IS NOT NULL").select(
@@ -60,15 +63,13 @@ def _market_forecast(history: DataFrame, months: int) -> DataFrame:
         f"explode(sequence(start, {months - 1})) AS step"
     )
     same_month = "OVER (PARTITION BY pmod(step, 12))"
+    line = "regr_intercept(revenue, step) OVER () + regr_slope(revenue, step) OVER () * step"
+    factor = f"least(revenue / trend, {STRONGEST_SEASON})"
     return (
         steps.join(history.groupBy("step").agg(F.sum("revenue").alias("revenue")), "step", "left")
         .selectExpr("step", "if(step < 0, coalesce(revenue, 0), NULL) AS revenue")
-        .selectExpr(
-            "*",
-            """coalesce(regr_intercept(revenue, step) OVER () + regr_slope(revenue, step) OVER () * step,
-                        avg(revenue) OVER ()) AS trend""",
-        )
-        .selectExpr("*", "if(trend > 0 AND step < 0, least(revenue / trend, 2) - 1, NULL) AS excess")
+        .selectExpr("*", f"coalesce({line}, avg(revenue) OVER ()) AS trend")
+        .selectExpr("*", f"if(trend > 0 AND step < 0, {factor} - 1, NULL) AS excess")
         .selectExpr(
             "step",
             f"""greatest(trend, 0) * (1 + coalesce(sum(excess) {same_month}, 0)

@@ -43,15 +43,15 @@ def freight_estimate(mart: Mart, cutoff: date) -> DataFrame:
     places = ("seller_state", "seller_region", "customer_state", "customer_region")
     result = ("order_id", "order_item_id", "freight_value")
     items = mart.items(*result, *places, "purchase_date", "price", "weight_g", "volume_cm3")
+    features = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items()]
     described = (
         materialize(items.where("purchase_date IS NOT NULL"), "freight-items")
-        .selectExpr(
-            "*", "double(weight_g) / 1000 AS kg", f"double(volume_cm3) / {CM3_PER_KG} AS volumetric_kg"
-        )
-        .selectExpr("*", *(f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items()))
+        .withColumn("kg", F.col("weight_g").cast("double") / 1000)
+        .withColumn("volumetric_kg", F.col("volume_cm3").cast("double") / CM3_PER_KG)
+        .selectExpr("*", *features, "ln(freight_value) AS label")
     )
     is_past = F.expr(f"purchase_date < DATE '{cutoff}'")
     training = described.where(is_past).where("freight_value > 0")
-    log_freight = fit(training.withColumn("label", F.ln("freight_value")), list(FEATURES), "label", "gaussian")
+    log_freight = fit(training, list(FEATURES), "label", "gaussian")
     estimate = F.coalesce(F.exp(log_freight), F.lit(0.0))
     return described.where(~is_past).select(*result, estimate.alias("predicted_freight"))

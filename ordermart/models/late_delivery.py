@@ -1,7 +1,7 @@
 """The risk that an order arrives after its promised date, from what is known when it is placed.
 
 Lateness is rare, so sellers and routes are not rated by it directly but by their pace: how much of
-the promised time their past deliveries used up. A logistic regression turns the ratings into a risk.
+the promised time their past deliveries used up. A logistic regression turns that into a risk.
 """
 
 from datetime import date
@@ -42,7 +42,7 @@ def late_delivery_risk(mart: Mart, cutoff: date) -> DataFrame:
 
 
 def _shipments(mart: Mart, cutoff: date) -> DataFrame:
-    """One row per order and seller, or per order without items. Only training rows have a `pace`."""
+    """One row per order and seller, or per order without items; training rows have a `pace`."""
     delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
     orders = mart.orders(
         "order_id", "customer_state", "purchase_date", "delivery_delay_days", delivered, estimated
@@ -52,7 +52,8 @@ def _shipments(mart: Mart, cutoff: date) -> DataFrame:
         "month(purchase_date) AS purchase_month",
         "delivery_delay_days > 0 AS is_late",
         f"purchase_date >= DATE '{cutoff}' AS is_new",
-        f"NOT is_new AND is_late IS NOT NULL AND date({delivered}) < DATE '{cutoff}' AS is_training",
+        f"date({delivered}) < DATE '{cutoff}' AND is_late IS NOT NULL AS outcome_known",
+        "outcome_known AND NOT is_new AS is_training",
         f"{_log_days_until(estimated)} AS log_promised_days",
         f"if(is_training, {_log_days_until(delivered)} - log_promised_days, NULL) AS pace",
     )

@@ -43,6 +43,8 @@ def with_group_effects(
     effect = f"""coalesce(
         (_sum - coalesce(_excess, 0)) / (_count - int(_excess IS NOT NULL) + {prior_weight}), 0)"""
     for name, key in groups.items():
-        totals = teaching.groupBy(*key).agg(F.sum("_excess").alias("_sum"), F.count("*").alias("_count"))
-        rows = lookup(rows, totals, key, "left").withColumn(name, F.expr(effect)).drop("_sum", "_count")
+        totals = teaching.groupBy(*key).agg(
+            F.sum("_excess").alias("_sum"), F.count("*").alias("_count")
+        )
+        rows = lookup(rows, totals, key, "left").selectExpr(*rows.columns, f"{effect} AS {name}")
     return rows.drop("_excess")

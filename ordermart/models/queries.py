@@ -1,6 +1,6 @@
 """The models by location: a lake, or a folder of raw tables.
 
-Each learns only from what precedes its `cutoff`, so its output can be checked against what followed.
+Each learns only from what precedes its `cutoff`, so it can be checked against what followed.
 """
 
 from datetime import date

@@ -56,7 +56,7 @@ def _history(mart: Mart, cutoff: date) -> DataFrame:
 
 
 def _ranked_lists(history: DataFrame) -> DataFrame:
-    """The products related to each `source` product, and the best sellers, each with its `place`."""
+    """The products related to each `source` product, and the best sellers, by `place`."""
     nearby = f"sequence(greatest(age - {CONTEXT}, 1), least(age + {CONTEXT}, age_end))"
     contexts = history.selectExpr(
         BUYER, "product_id AS source", f"explode(array_remove({nearby}, age)) AS age"
@@ -78,12 +78,16 @@ def _requests(history: DataFrame, n: int) -> DataFrame:
     A buyer who owns k products finds the `n` best new ones of a list within its first `n` + k
     places, so looking no further loses nothing. Each owned product asks for one of those places.
     """
-    latest = history.where(F.col("age") <= CONTEXT).groupBy(BUYER)
-    sources = latest.agg(F.array_append(F.collect_list("product_id"), BEST_SELLERS).alias("sources"))
+    sources = (
+        history.where(F.col("age") <= CONTEXT)
+        .groupBy(BUYER)
+        .agg(F.array_append(F.collect_list("product_id"), BEST_SELLERS).alias("sources"))
+    )
+    places = f"sequence(if(age = 1, 1, age + {n}), age + {n})"
     return (
         lookup(history, sources, BUYER)
         .selectExpr(BUYER, "age", "explode(sources) AS source")
-        .selectExpr(BUYER, "source", f"explode(sequence(if(age = 1, 1, age + {n}), age + {n})) AS place")
+        .selectExpr(BUYER, "source", f"explode({places}) AS place")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.analytics.buyers import BUYER
+from ordermart.sources.literals import literal_rows
 
 # Order counts and spend have long tails, which logarithms keep from dominating the distances.
 COORDINATES = {
@@ -16,13 +17,27 @@ COORDINATES = {
 
 
 def segment_buyers(buyer_totals: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Label each buyer with a k-means `segment`, numbered from 0, on standardized coordinates."""
-    result = (BUYER, "recency_days", "order_count", "total_paid", "segment")
-    if buyer_totals.isEmpty():
-        return buyer_totals.withColumn("segment", F.lit(0)).select(*result)
+    """Label each buyer with a k-means `segment`, numbered from 0, on standardized coordinates.
+
+    With no more different points than segments, each point is a segment of its own.
+    """
     located = buyer_totals.withColumns({name: F.expr(sql) for name, sql in COORDINATES.items()})
+    points = located.select(*COORDINATES).distinct().take(segments + 1)
+    if len(points) > segments:
+        labelled = _cluster(located, segments, seed)
+    else:
+        schema = ", ".join(["segment int", *(f"{name} double" for name in COORDINATES)])
+        labels = [(label, *point) for label, point in enumerate(sorted(points))]
+        labelled = located.join(literal_rows(located.sparkSession, schema, labels), [*COORDINATES])
+    return labelled.select(BUYER, "recency_days", "order_count", "total_paid", "segment")
+
+
+def _cluster(located: DataFrame, segments: int, seed: int) -> DataFrame:
     points = VectorAssembler(inputCols=list(COORDINATES), outputCol="point").transform(located)
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     scaled = scaler.fit(points).transform(points)
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    return clustering.fit(scaled).transform(scaled).select(*result)
+    # Spark fails if seeding finds too few centres, and a step may find only one: a far outlier.
+    clustering = KMeans(
+        k=segments, initSteps=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment"
+    )
+    return clustering.fit(scaled).transform(scaled)

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return lookup(links, smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    moved = lookup(links, smallest, "low", "left")
+    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

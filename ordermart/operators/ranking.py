@@ -32,11 +32,17 @@ def first_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
     that makes `limit` keys, nothing above their largest can be in the result. This bound is a plain
     filter, which Spark pushes through joins and aggregations into the scans.
     """
-    buckets = 2 * limit // GROUP_LIMIT + 1
-    position = F.row_number().over(Window.partitionBy(F.pmod(F.hash(key), F.lit(buckets))).orderBy(key))
-    smallest = rows.select(key, position.alias("position")).where(f"position <= {min(limit, GROUP_LIMIT)}")
-    count, bound = smallest.agg(F.count("*"), F.max(key)).first()
-    return top_rows(rows.where(F.col(key) <= bound) if count >= limit else rows, [F.col(key)], limit)
+    bucket = F.pmod(F.hash(key), F.lit(2 * limit // GROUP_LIMIT + 1))
+    position = F.row_number().over(Window.partitionBy(bucket).orderBy(key))
+    count, bound = (
+        rows.select(key, position.alias("position"))
+        .where(F.col("position") <= min(limit, GROUP_LIMIT))
+        .agg(F.count("*"), F.max(key))
+        .first()
+    )
+    if count >= limit:
+        rows = rows.where(F.col(key) <= bound)
+    return top_rows(rows, [F.col(key)], limit)
 
 
 def with_running_totals(
@@ -59,7 +65,7 @@ def with_running_totals(
         ),
         "ranges",
     )
-    ranges = Window.partitionBy(*(f"_range.{column}" for column in within)).orderBy("_range._number")
+    ranges = Window.partitionBy(*(f"_range.{name}" for name in within)).orderBy("_range._number")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

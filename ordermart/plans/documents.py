@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
 from ordermart.functions.measures import MONEY_TOTAL
 from ordermart.operators.joins import union_all
 from ordermart.plans.mart import Mart
 from ordermart.schemas import DOCUMENT_TYPES
+from ordermart.sources.lake import Tables
 
 # The legacy export joined payments to items before summing, which repeats each total once per row
 # of the other kind: total, and the count that multiplies it.
@@ -21,6 +23,12 @@ def order_documents(mart: Mart, fan_out: bool = False) -> DataFrame:
     return rows.withColumns({total: _inflated(total) for total in FAN_OUT}).select(*DOCUMENT_TYPES)
 
 
+def touched_by(documents: DataFrame, raw: Tables) -> DataFrame:
+    """The documents whose order is named by any of these raw orders, items or payments."""
+    order_ids = union_all(raw[feed].select("order_id") for feed in (ORDERS, ITEMS, PAYMENTS))
+    return documents.join(order_ids.distinct(), "order_id")
+
+
 def fan_out_comparison(mart: Mart) -> DataFrame:
     """True totals beside the legacy export's, for reconciling an index that it filled."""
     counts = ["payment_count", "item_count"]

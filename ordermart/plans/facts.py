@@ -46,10 +46,8 @@ def with_calendar_keys(staged: DataFrame, calendar: DataFrame) -> DataFrame:
 def with_span_keys(staged: DataFrame, span: DataFrame) -> DataFrame:
     """The four date keys and `purchase_date` for a gap-free calendar, which needs no join."""
     bounds = span.select(F.struct("first_day", "last_day")).scalar()
-    days = {
-        key: F.expr(f"if(date({t}) >= _span.first_day AND date({t}) <= _span.last_day, date({t}), NULL)")
-        for key, t in DATE_ROLES.items()
-    }
+    if_covered = "if({day} >= _span.first_day AND {day} <= _span.last_day, {day}, NULL)"
+    days = {key: F.expr(if_covered.format(day=f"date({time})")) for key, time in DATE_ROLES.items()}
     keys = {key: date_key(day) for key, day in days.items()}
     return (
         staged.withColumn("_span", bounds)
@@ -60,7 +58,8 @@ def with_span_keys(staged: DataFrame, span: DataFrame) -> DataFrame:
 
 def order_lines(staged: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items of a known product and seller, with their line total, whatever their order."""
-    lines = staged.withColumn("total_value", measures.line_total(F.col("price"), F.col("freight_value")))
+    total = measures.line_total(F.col("price"), F.col("freight_value"))
+    lines = staged.withColumn("total_value", total)
     return lookup(lookup(lines, sellers, "seller_id"), products, "product_id")
 
 

@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, TRANSLATIONS, Feed
+from ordermart.feeds import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SELLERS,
+    TRANSLATIONS,
+    Feed,
+)
 from ordermart.operators.joins import lookup
 from ordermart.operators.merge import with_surrogate_key
 from ordermart.plans import dimensions, facts
@@ -26,6 +35,14 @@ from ordermart.plans.staging import stage
 from ordermart.sources.lake import Lake, RawTables, Tables
 from ordermart.sources.scratch import materialize
 
+PLACE = (*dimensions.ADDRESS, "region")
+CUSTOMER_COLUMNS = [f"customer_{name}" for name in ("key", "id", "unique_id", *PLACE)]
+SELLER_COLUMNS = [f"seller_{name}" for name in ("key", "id", *PLACE)]
+PRODUCT_COLUMNS = schemas.DIM_PRODUCTS.columns
+ORDER_COLUMNS = sorted(
+    {*schemas.FACT_ORDERS.columns, *ORDERS.columns, "purchase_date", *CUSTOMER_COLUMNS}
+)
+
 PAYMENT_TOTALS = {"payment_count": "count(*)", "total_payment": "sum(payment_value)"}
 ITEM_TOTALS = {
     "item_count": "count(*)",
@@ -37,6 +54,7 @@ ITEM_TOTALS = {
 class Mart(ABC):
     """The star schema, read by grain and column."""
 
+    # The column by which payments and items find their order.
     _order_link: str
 
     @abstractmethod
@@ -49,7 +67,7 @@ class Mart(ABC):
 
     @abstractmethod
     def dimension(self, table: schemas.StarTable, keyed: bool = True) -> DataFrame:
-        """The customer, seller or product dimension; its surrogate key is optional unless `keyed`."""
+        """The customer, seller or product dimension. Unless `keyed`, it may lack its key."""
 
     @abstractmethod
     def orders(self, *columns: str) -> DataFrame:
@@ -155,7 +173,11 @@ class DerivedMart(Mart):
 
 
 class StoredMart(Mart):
-    """The warehouse of a lake. A table is joined only if one of its columns is asked for."""
+    """The warehouse of a lake. A table is joined only if one of its columns is asked for.
+
+    Each fact also offers `run_no`, the number of the load that added the row. The star keeps
+    no timestamps, so those come from staging and are null for rows that it no longer holds.
+    """
 
     _order_link = "order_key"
 
@@ -167,10 +189,10 @@ class StoredMart(Mart):
         return self._staging.read(feed.staged_table)
 
     def calendar(self) -> DataFrame:
-        return self._table(schemas.DIM_DATE)
+        return self.dimension(schemas.DIM_DATE)
 
     def dimension(self, table: schemas.StarTable, keyed: bool = True) -> DataFrame:
-        return self._table(table)
+        return self._table(table).select(*table.columns)
 
     def orders(self, *columns: str) -> DataFrame:
         rows = self._table(schemas.FACT_ORDERS)
@@ -179,10 +201,10 @@ class StoredMart(Mart):
                 "date_id AS purchase_date_key", "full_date AS purchase_date"
             )
             rows = rows.join(days, "purchase_date_key", "left")
-        if wanted := _lacking(rows, columns, ORDERS.columns):
-            rows = rows.join(self.staged(ORDERS).select("order_id", *wanted), "order_id", "left")
         if wanted := _lacking(rows, columns, CUSTOMER_COLUMNS):
             rows = lookup(rows, self.customers("customer_key", *wanted), "customer_key")
+        if wanted := _lacking(rows, columns, ORDERS.columns):
+            rows = rows.join(self.staged(ORDERS).select("order_id", *wanted), "order_id", "left")
         return rows.select(*columns)
 
     def items(self, *columns: str) -> DataFrame:
@@ -208,7 +230,7 @@ class StoredMart(Mart):
         return rows.select(*columns)
 
     def _table(self, table: schemas.StarTable) -> DataFrame:
-        return self._warehouse.read(table.name).select(*table.columns)
+        return self._warehouse.read(table.name)
 
 
 def open_mart(spark: SparkSession, location: str) -> Mart:
@@ -217,20 +239,8 @@ def open_mart(spark: SparkSession, location: str) -> Mart:
     return StoredMart(lake) if lake.warehouse.version() else DerivedMart(RawTables(spark, location))
 
 
-def _prefixed(column: str, party: str) -> str:
-    return f"{party}_{column}" if column in (*dimensions.ADDRESS, "region") else column
-
-
-CUSTOMER_COLUMNS = [_prefixed(column, "customer") for column in schemas.DIM_CUSTOMERS.columns]
-SELLER_COLUMNS = [_prefixed(column, "seller") for column in schemas.DIM_SELLERS.columns]
-PRODUCT_COLUMNS = schemas.DIM_PRODUCTS.columns
-ORDER_COLUMNS = sorted(
-    {*schemas.FACT_ORDERS.columns, *ORDERS.columns, "purchase_date", *CUSTOMER_COLUMNS}
-)
-
-
 def _with_prefix(rows: DataFrame, party: str) -> DataFrame:
-    return rows.toDF(*(_prefixed(column, party) for column in rows.columns))
+    return rows.withColumnsRenamed({column: f"{party}_{column}" for column in PLACE})
 
 
 def _among(columns: Collection[str], allowed: Collection[str]) -> list[str]:

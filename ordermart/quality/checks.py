@@ -78,14 +78,15 @@ def repeated_keys(raw: Tables) -> DataFrame:
 def missing_parents(mart: Mart) -> DataFrame:
     """The staged values that no parent has, and so cost a row or a date key in the warehouse."""
     children = union_all(_links(mart.staged(feed), links) for feed, links in LINKS.items())
+    keys = {
+        "day": mart.calendar().selectExpr("string(full_date)"),
+        "customer": mart.customers("customer_id"),
+        "seller": mart.sellers("seller_id"),
+        "product": mart.products("product_id"),
+        "order": mart.orders("order_id"),
+    }
     parents = union_all(
-        [
-            mart.calendar().selectExpr("'day' AS parent", "string(full_date) AS value"),
-            mart.customers("customer_id").selectExpr("'customer' AS parent", "customer_id AS value"),
-            mart.sellers("seller_id").selectExpr("'seller' AS parent", "seller_id AS value"),
-            mart.products("product_id").selectExpr("'product' AS parent", "product_id AS value"),
-            mart.orders("order_id").selectExpr("'order' AS parent", "order_id AS value"),
-        ]
+        values.toDF("value").withColumn("parent", F.lit(parent)) for parent, values in keys.items()
     )
     broken = broken_foreign_keys(children, parents, ["value", "parent"], per=["link"])
     return broken.selectExpr("link", "value AS missing_value", "row_count AS child_rows")
@@ -94,7 +95,8 @@ def missing_parents(mart: Mart) -> DataFrame:
 def _raw_key(feed: Feed) -> list[str]:
     column = feed.number_column
     number = f"if({INTEGER.accepts(column)}, {INTEGER.typed(column)}, NULL)" if column else "0"
-    return [f"'{feed.name}' AS feed", f"{feed.id_column} AS record_id", f"{number} AS record_number"]
+    values = (feed.id_column, number, f"'{feed.name}'")
+    return [f"{value} AS {name}" for value, name in zip(values, RECORD)]
 
 
 def _versions(raw: DataFrame, feed: Feed) -> DataFrame:

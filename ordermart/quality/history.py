@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Feed
-from ordermart.operators.joins import lookup, union_all
+from ordermart.operators.joins import union_all
 from ordermart.plans.mart import Mart
-from ordermart.plans.staging import first_versions, latest_versions, stage, typed_rows
+from ordermart.plans.staging import first_versions, latest_versions, typed_rows
 
 # The parent feeds of each child feed, by link name. A child holds its parent's id column.
 PARENTS = {
@@ -30,9 +30,10 @@ def stale_orders(raw_orders: DataFrame, mart: Mart) -> DataFrame:
     stored = mart.orders("order_id", "order_status", "order_delivered_customer_date").toDF(
         "order_id", "stored_status", "stored_delivered_at"
     )
+    unchanged = "stored_status <=> latest_status AND stored_delivered_at <=> latest_delivered_at"
     return (
         stored.join(latest, "order_id")
-        .where("NOT (stored_status <=> latest_status AND stored_delivered_at <=> latest_delivered_at)")
+        .where(f"NOT ({unchanged})")
         .select(
             "order_id",
             "stored_status",
@@ -46,8 +47,9 @@ def stale_orders(raw_orders: DataFrame, mart: Mart) -> DataFrame:
 
 def ignored_changes(raw: DataFrame, feed: Feed) -> DataFrame:
     """The values of a dimension feed that differ between a key's first and its latest version."""
-    stored = stage(raw, feed).selectExpr(feed.id_column, "struct(*) AS stored")
-    latest = latest_versions(typed_rows(raw, feed), feed).selectExpr(feed.id_column, "struct(*) AS latest")
+    versions = typed_rows(raw, feed)
+    stored = first_versions(versions, feed).selectExpr(feed.id_column, "struct(*) AS stored")
+    latest = latest_versions(versions, feed).selectExpr(feed.id_column, "struct(*) AS latest")
     cells = [f"'{name}', string(stored.{name}), string(latest.{name})" for name in feed.attributes]
     return (
         stored.join(latest, feed.id_column)
@@ -109,17 +111,6 @@ def late_arrivals(mart: Mart) -> DataFrame:
     )
 
 
-def with_missed_translation(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Flag stored products that lack an English name although their category has one by now."""
-    translated = translations.where("product_category_name_english IS NOT NULL").selectExpr(
-        "product_category_name AS category_name_pt", "true AS translated"
-    )
-    return lookup(products, translated, "category_name_pt", "left").selectExpr(
-        *products.columns,
-        "category_name_en IS NULL AND translated IS NOT NULL AS missed_translation",
-    )
-
-
 def _waiting_for(staged: DataFrame, links: dict[str, Feed]) -> DataFrame:
     cells = ", ".join(f"'{link}', '{feed.name}', {feed.id_column}" for link, feed in links.items())
     return staged.selectExpr(

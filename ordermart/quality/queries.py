@@ -72,7 +72,7 @@ def untranslated_category_revenue(spark: SparkSession, location: str) -> DataFra
 
 def approx_raw_profile(spark: SparkSession, location: str) -> DataFrame:
     """Missing values, longest value and estimated distinct values of every raw column."""
-    return profile.approx_profile(spark, RawTables(spark, location))
+    return profile.approx_profile(profile.cells(spark, RawTables(spark, location)))
 
 
 def approx_frequent_keys(spark: SparkSession, location: str, min_share: float = 0.002) -> DataFrame:

@@ -33,9 +33,9 @@ def revenue_bridge(mart: Mart) -> DataFrame:
     Per feed, the rows add up to the staging table. `reported` payments are those of the monthly
     revenue report, and `reported` items those of the category report.
     """
-    items = mart.staged(ITEMS)
-    items = lookup(items, mart.sellers("seller_id").withColumn("seller", F.lit(True)), "seller_id", "left")
+    sellers = mart.sellers("seller_id").withColumn("seller", F.lit(True))
     products = mart.products("product_id", "category_name_en").withColumn("product", F.lit(True))
+    items = lookup(mart.staged(ITEMS), sellers, "seller_id", "left")
     items = lookup(items, products, "product_id", "left").selectExpr(
         f"'{ITEMS.name}' AS feed",
         "order_id",

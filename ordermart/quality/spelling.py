@@ -19,12 +19,13 @@ def category_corrections(mart: Mart) -> DataFrame:
     are not compared pair by pair. Each yields its patterns with one wildcard, and two names share a
     pattern exactly if they are that close. The closest name wins, then the smallest.
     """
-    translations = mart.staged(TRANSLATIONS)
-    unknown = broken_foreign_keys(mart.staged(PRODUCTS).where(f"{NAME} != ''"), translations, [NAME])
+    products, translations = mart.staged(PRODUCTS), mart.staged(TRANSLATIONS)
+    unknown = broken_foreign_keys(products.where(f"{NAME} != ''"), translations, [NAME])
     known = _patterns(translations.where(f"{NAME}_english IS NOT NULL")).selectExpr(
         "pattern", f"{NAME} AS suggested_name", f"{NAME}_english AS category_name_en"
     )
-    matches = lookup(_patterns(unknown), first_per_key(known, ["pattern"], ["suggested_name"]), "pattern")
+    smallest_known = first_per_key(known, ["pattern"], ["suggested_name"])
+    matches = lookup(_patterns(unknown), smallest_known, "pattern")
     matches = matches.withColumn("typos", F.expr("int(pattern.wildcard >= 0)"))
     return first_per_key(matches, [NAME], ["typos", "suggested_name"]).selectExpr(
         f"{NAME} AS category_name_pt",

@@ -88,7 +88,8 @@ def _requests(pairs: Iterable[str], limits: RequestLimits) -> Iterator[list[byte
     size = 0
     for pair in pairs:
         lines = f"{pair}\n".encode()
-        if request and (len(request) >= limits.max_documents or size + len(lines) > limits.max_bytes):
+        full = len(request) >= limits.max_documents or size + len(lines) > limits.max_bytes
+        if request and full:
             yield request
             request, size = [], 0
         request.append(lines)
@@ -120,7 +121,7 @@ def _receipt(answer: Mapping[str, Any], sent: int) -> dict[str, Any]:
     if len(results) != sent:
         raise ValueError(f"the bulk endpoint answered for {len(results)} of {sent} documents")
     refused = [
-        {"doc_id": result["_id"], "status": result["status"], "error": json.dumps(result.get("error"))}
+        (result["_id"], result["status"], json.dumps(result.get("error")))
         for result in results
         if result["status"] >= 300
     ]

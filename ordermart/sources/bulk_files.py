@@ -16,7 +16,8 @@ def bulk_pairs(documents: DataFrame, index: str, id_column: str) -> DataFrame:
     """One `value` per document: its action line and itself. Being one row, a pair never parts."""
     target = F.struct(F.lit(index).alias("_index"), F.col(id_column).alias("_id"))
     action = F.to_json(F.struct(target.alias("index")))
-    return documents.select(F.concat_ws("\n", action, json_document(documents.columns)).alias("value"))
+    pair = F.concat_ws("\n", action, json_document(documents.columns))
+    return documents.select(pair.alias("value"))
 
 
 def write_bulk_files(documents: DataFrame, folder: str, index: str, id_column: str) -> None:

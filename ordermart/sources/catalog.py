@@ -25,7 +25,8 @@ def publish_views(lake: Lake, prefix: str = "") -> None:
         snapshot, namespace = layer.snapshot(), _quoted(prefix + schema)
         lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         for view, table in views.items():
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {_rows_sql(snapshot, table)}")
+            rows = _rows_sql(snapshot, table)
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {rows}")
 
 
 def _rows_sql(snapshot: Snapshot, table: str) -> str:

@@ -1,4 +1,4 @@
-"""Where the tables live: a lake of five layers below one folder, or a plain folder of raw tables."""
+"""Where the tables live: a lake of five layers, or a plain folder of raw tables."""
 
 from collections.abc import Iterator, Mapping
 from datetime import date

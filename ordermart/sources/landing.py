@@ -1,4 +1,4 @@
-"""The drop folder: which feed each file belongs to, and how its fields map to the feed's columns."""
+"""The drop folder: which feed each file belongs to, and how its fields map to columns."""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -94,7 +94,12 @@ class Delivery:
 
     def header_drift(self) -> DataFrame:
         """Per loaded file and column name: whether it is bound, unknown or missing, and its use."""
-        headers = self._records.where("record_no = 0")
+        first_records = self._records.where("record_no = 0 OR broken").drop("feed")
+        headers = (
+            self._route_table.join(first_records, "path", "left")
+            .where("refusal IS NULL AND broken IS NOT TRUE")
+            .selectExpr("path", "feed", "coalesce(fields, array()) AS fields")
+        )
         feed_columns = literal_rows(
             self.spark,
             "feed string, expected array<string>",
@@ -103,23 +108,23 @@ class Delivery:
         names = (
             headers.join(feed_columns, "feed")
             .withColumn("column_name", F.explode(F.array_union("fields", "expected")))
-            .withColumn("header_position", F.expr("int(nullif(array_position(fields, column_name), 0))"))
+            .selectExpr("*", "int(array_position(fields, column_name)) AS position")
         )
         filled = (
             self._records.where("record_no > 0")
             .select("path", F.posexplode("fields").alias("index", "value"))
             .where("value != ''")
-            .groupBy("path", (F.col("index") + 1).alias("header_position"))
+            .groupBy("path", (F.col("index") + 1).alias("position"))
             .agg(F.count("*").alias("filled_values"))
         )
-        return names.join(filled, ["path", "header_position"], "left").selectExpr(
+        return names.join(filled, ["path", "position"], "left").selectExpr(
             "path",
             "column_name",
             "feed",
-            """CASE WHEN header_position IS NULL THEN 'missing'
+            """CASE WHEN position = 0 THEN 'missing'
                     WHEN array_contains(expected, column_name) THEN 'bound'
                     ELSE 'unknown' END AS binding""",
-            "header_position",
+            "nullif(position, 0) AS header_position",
             "coalesce(filled_values, 0) AS filled_values",
         )
 

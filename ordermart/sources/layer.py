@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.merge import unseen_rows
@@ -25,7 +26,7 @@ MAX_FOLDERS = 64
 
 
 class Layer:
-    """The tables below `root`, given as table name to schema. A table exists, empty, by being declared."""
+    """The tables below `root`, as name to schema. A table exists, empty, by being declared."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
         self.spark = spark
@@ -38,8 +39,8 @@ class Layer:
         folder = f"{self.root}/{MANIFESTS}"
         version = self._known_version
         if version == 0 and files.exists(self.spark, folder):
-            matches = (re.fullmatch(r"(\d+)\.json", name) for name in files.walk(self.spark, folder))
-            version = max((int(match[1]) for match in matches if match), default=0)
+            names = (name.removesuffix(".json") for name in files.walk(self.spark, folder))
+            version = max((int(name) for name in names if name.isdigit()), default=0)
         while files.exists(self.spark, self._manifest_path(version + 1)):
             version += 1
         self._known_version = version
@@ -113,13 +114,14 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """A table; empty, with its declared schema, if nothing has been written to it."""
-        return self._scan(table, self.paths(table))
+        return self._scan(table, self.parts.get(table, []))
 
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+    def _scan(self, table: str, parts: list[str]) -> DataFrame:
         schema = self.layer.schemas[table]
-        if not paths:
+        if not parts:
             return self.spark.sql(no_rows_sql(schema))
-        return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
+        paths = (files.literal(f"{self.layer.root}/{part}") for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Change(Snapshot):
@@ -142,9 +144,8 @@ class Change(Snapshot):
         """Add the table's columns of `rows` to it, and return just those rows from storage."""
         fields = StructType.fromDDL(self.layer.schemas[table]).fields
         columns = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-        path = self.add_folder(table)
-        rows.selectExpr(*columns).write.parquet(path)
-        return self._scan(table, [path])
+        rows.selectExpr(*columns).write.parquet(self.add_folder(table))
+        return self._scan(table, self.parts[table][-1:])
 
     def undo_append(self, table: str) -> None:
         """Leave the table's latest append out of the change, as when it turned out to be empty."""
@@ -156,15 +157,14 @@ class Change(Snapshot):
         return self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like `append`, but a row replaces the whole stored row of its key. Keys must be unique."""
-        earlier = self.paths(table)
+        """Like `append`, but each row replaces the whole stored row of its unique key."""
         added = self.append(table, rows)
-        self._drop_keys(table, earlier, added.select(*key))
+        self._drop_keys(table, self.parts[table][:-1], added.select(*key))
         return added
 
-    def remove(self, table: str, keys: DataFrame) -> None:
+    def drop_rows(self, table: str, keys: DataFrame) -> None:
         """Take out the rows that match a row of `keys` in all its columns."""
-        self._drop_keys(table, self.paths(table), keys)
+        self._drop_keys(table, self.parts.get(table, []), keys)
 
     def merge_small_folders(self, table: str) -> None:
         """Keep a table's number of folders bounded without rewriting its large ones."""
@@ -174,28 +174,35 @@ class Change(Snapshot):
         by_size = sorted(folders, key=lambda f: files.size(self.spark, f"{self.layer.root}/{f}"))
         small = by_size[: len(folders) // 2 + 1]
         parts = {part for part in self.parts[table] if _folder_of(part) in small}
-        self.append(table, self._detach(table, parts).hint("rebalance"))
+        self._detach(table, parts)
+        self.append(table, self._scan(table, sorted(parts)).hint("rebalance"))
 
-    def _drop_keys(self, table: str, paths: list[str], keys: DataFrame) -> None:
+    def _drop_keys(self, table: str, parts: list[str], keys: DataFrame) -> None:
         """Rewrite only the files that hold one of the keys. Just their names are collected."""
-        if not paths:
+        if not parts:
             return
-        located = self._scan(table, paths).selectExpr(
+        located = self._scan(table, parts).selectExpr(
             *keys.columns, "substring_index(_metadata.file_path, '/', -3) AS _file"
         )
-        matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        outdated = {row._file for row in matches.collect()}
+        affected = (
+            located.join(keys.selectExpr("*", "1 AS _hit"), keys.columns, "left")
+            .groupBy("_file")
+            .agg(F.count("_hit").alias("dropped"), F.count("*").alias("held"))
+            .where("dropped > 0")
+            .collect()
+        )
+        outdated = {file._file for file in affected}
+        with_survivors = [file._file for file in affected if file.dropped < file.held]
         for folder in set(map(_folder_of, outdated)).intersection(self.parts[table]):
             names = files.walk(self.spark, f"{self.layer.root}/{folder}")
             self.parts[table].remove(folder)
             self.parts[table] += [f"{folder}/{name}" for name in names if name.startswith("part-")]
-        if outdated:
-            self.append(table, unseen_rows(self._detach(table, outdated), keys, keys.columns))
+        self._detach(table, outdated)
+        if with_survivors:
+            self.append(table, unseen_rows(self._scan(table, with_survivors), keys, keys.columns))
 
-    def _detach(self, table: str, parts: set[str]) -> DataFrame:
-        """Take parts out of a table and return their rows."""
+    def _detach(self, table: str, parts: set[str]) -> None:
         self.parts[table] = [part for part in self.parts[table] if part not in parts]
-        return self._scan(table, [f"{self.layer.root}/{part}" for part in sorted(parts)])
 
 
 def no_rows_sql(schema: str) -> str:

@@ -51,8 +51,9 @@ class DocumentStream(TableStream):
             self._days, F.expr("purchase_date = date(order_purchase_timestamp)"), "left"
         )
         items = facts.order_lines(rows_of(batch, ITEMS), self._products, self._sellers)
+        order_ids = batch.selectExpr("id AS order_id").distinct()
         pieces = [
-            change.read(DOCUMENTS).join(batch.selectExpr("id AS order_id"), "order_id", "left_semi"),
+            change.read(DOCUMENTS).join(order_ids, "order_id", "left_semi"),
             orders.withColumn("arrived", F.lit(True)).select("order_id", *FROM_ORDER),
             items.selectExpr("order_id", "total_value AS total_item_value"),
             rows_of(batch, PAYMENTS).selectExpr("order_id", "payment_value AS total_payment"),

@@ -36,9 +36,8 @@ class RevenueStream(TableStream):
         schema = f"{REPORT_SCHEMAS[self.output]}, valued_payments bigint"
         super().__init__(spark, folder, {self.output: schema})
         orders = by_purchase_month(mart.orders("order_id", "customer_state", "purchase_date"))
-        self._orders = materialize(
-            orders.selectExpr("order_id", "customer_state AS state", "year", "month"), "order-months"
-        )
+        groups = orders.selectExpr("order_id", "customer_state AS state", "year", "month")
+        self._orders = materialize(groups, "order-months")
 
     def changes(self, raw: Tables) -> DataFrame:
         payments = typed_rows(raw[PAYMENTS], PAYMENTS)

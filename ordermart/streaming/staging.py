@@ -30,11 +30,11 @@ class StagingStream(TableStream):
     def apply(self, batch: DataFrame, change: Change) -> None:
         displaced = rows_of(batch.where("NOT is_new"), self._feed).select(*self._feed.key)
         if not displaced.isEmpty():
-            change.remove(self.output, displaced)
+            change.drop_rows(self.output, displaced)
         change.append(self.output, rows_of(batch, self._feed))
 
     def start(self, raw: Tables, poll_seconds: float | None = POLL_SECONDS) -> list[StreamingQuery]:
-        """Start or resume staging, and a second query that appends invalid rows to the quarantine."""
+        """Start or resume staging, and a second query that quarantines the invalid rows."""
         checkpoint = f"{self.layer.root}/_checkpoints/{self._feed.quarantine_table}"
         invalid = quarantined_rows(raw[self._feed], self._feed)
         writer = invalid.writeStream.format("parquet").trigger(**trigger(poll_seconds))

@@ -67,6 +67,8 @@ CORNER_SHOP = {
     TRANSLATIONS: ["livros,books", "jogos,games"],
 }
 
+LOADS = [datetime(2022, 6, 1), datetime(2022, 6, 1, 8), datetime(2023, 5, 31), datetime(2023, 7, 1)]
+
 # Values at and beyond the edge of each kind.
 ODD_VALUES = {
     INTEGER: ["01", "+2", " 3\t", "-1", "0", "1.0", "2147483647", "2147483648", " ", "٣"],
@@ -103,7 +105,8 @@ def write_raw_tables(folder: Path, shop: Mapping[Feed, list[tuple]]) -> str:
 def messy_shop(seed: int = 7) -> dict[Feed, list[tuple]]:
     """Raw rows in which missing, odd and invalid values, ties and repeats are common."""
     rng = random.Random(seed)
-    categories = ["livros", "jogos", "brinquedos", "Livros", "sem_nome", "outros", "JOGOS ", "livro"]
+    translated = ["livros", "jogos", "brinquedos", "Livros", "sem_nome"]
+    categories = [*translated, "outros", "JOGOS ", "livro"]
     cities = ["Porto Alegre", "RIBEIRÃO-pires", "ribeira\u0303o", "portoalegre", "d'porto\u00a0x"]
     states = ["SP", "SP", "RJ", "DF", "AM", "AC"]
 
@@ -142,13 +145,12 @@ def messy_shop(seed: int = 7) -> dict[Feed, list[tuple]]:
             + (amount(), amount(), amount(), amount())
             for n in range(30)
         ],
-        TRANSLATIONS: list(zip(categories, ["books", "games", "games", "", None])),
+        TRANSLATIONS: list(zip(translated, ["books", "games", "games", "", None])),
     }
     return {feed: _soiled(rng, feed, rows) for feed, rows in clean.items()}
 
 
 def _soiled(rng: random.Random, feed: Feed, rows: list[tuple]) -> list[tuple]:
-    loads = [datetime(2022, 6, 1), datetime(2022, 6, 1, 8), datetime(2023, 5, 31), datetime(2023, 7, 1)]
     soiled = []
     for row in rows:
         for _ in range(rng.choice([1, 1, 2, 4])):
@@ -158,6 +160,6 @@ def _soiled(rng: random.Random, feed: Feed, rows: list[tuple]) -> list[tuple]:
                 else value
                 for value, kind in zip(row, feed.kinds.values())
             ]
-            soiled += [(*values, rng.choice(loads))] * rng.choice([1, 1, 1, 2])
+            soiled += [(*values, rng.choice(LOADS))] * rng.choice([1, 1, 1, 2])
     rng.shuffle(soiled)
     return soiled

@@ -16,7 +16,7 @@ from ordermart.sources.literals import literal_rows
 
 NO_RETRY = RetryPolicy(retries=0)
 
-DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
+DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def data_folder(scale: str) -> str:

@@ -1,9 +1,9 @@
 import pytest
 
-from ordermart.registry import QUERIES
 from ordermart.cli import main
 from ordermart.feeds import PAYMENTS
 from ordermart.jobs.staging import InvalidRowsError
+from ordermart.registry import QUERIES
 from tests.shops import CORNER_SHOP, messy_shop, write_csv_files, write_raw_file
 from tests.support import rows
 
@@ -35,13 +35,14 @@ def test_strict_mode_fails_the_command(messy, tmp_path):
 def test_a_stream_works_off_its_inbox_and_ends(messy_lake, tmp_path):
     inbox = tmp_path / "raw_order_payments.parquet"
     write_raw_file(inbox / "0.parquet", PAYMENTS, messy_shop()[PAYMENTS])
-    main(["stream", "revenue", str(tmp_path), str(tmp_path / "out"), "--warehouse", messy_lake.root])
+    main(["stream", "revenue", str(tmp_path), f"{tmp_path}/out", "--warehouse", messy_lake.root])
     assert list(tmp_path.glob("out/revenue_by_state/*/part-*"))
 
 
 def test_copy(corner_lake, tmp_path, capsys):
     (tmp_path / "properties").write_text("create=true\n")
-    main(["copy", corner_lake.root, f"jdbc:derby:{tmp_path}/db", f"--properties={tmp_path}/properties"])
+    url = f"jdbc:derby:{tmp_path}/db"
+    main(["copy", corner_lake.root, url, f"--properties={tmp_path}/properties"])
     assert "seller_zip_code_prefix" in capsys.readouterr().out
 
 

@@ -4,7 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
-from ordermart.feeds import FEEDS
+from ordermart.feeds import CUSTOMERS, FEEDS, ITEMS
 from ordermart.jobs.export import BULK_FILES
 from ordermart.plans import queries
 from ordermart.plans.documents import order_documents
@@ -21,7 +21,7 @@ def as_text(result):
 def test_staging_keeps_the_first_record_of_a_file(corner_lake):
     staged = corner_lake.staged_tables()
     assert [staged[feed].count() for feed in FEEDS] == [6, 6, 6, 3, 3, 3, 2]
-    customers, items = (corner_lake.staging.read(f"stage_{n}") for n in ("customers", "order_items"))
+    customers, items = staged[CUSTOMERS], staged[ITEMS]
     assert rows(customers.where("customer_id = 'c1'"), "customer_state") == [("SP",)]
     assert rows(items.where("order_id = 'o2'"), "product_id") == [("p1",)]
 
@@ -29,7 +29,8 @@ def test_staging_keeps_the_first_record_of_a_file(corner_lake):
 def test_calendar(corner_lake):
     days = rows(corner_lake.warehouse.read("dim_date").drop("run_no"))
     assert len(days) == 41
-    assert days[0] == (20170101, date(2017, 1, 1), 2017, 1, 1, "January  ", 52, 1, 0, "Sunday   ", True)
+    assert days[0][:2] == (20170101, date(2017, 1, 1))
+    assert days[0][2:] == (2017, 1, 1, "January  ", 52, 1, 0, "Sunday   ", True)
     assert days[-1][1] == date(2017, 2, 10)
 
 
@@ -93,7 +94,8 @@ def test_documents_with_and_without_fan_out(corner_lake):
         "o6|created|DF|brasilia|-|10.00|-",
     ]
     first = "o1|delivered|SP|são paulo|2017-01-01"
-    assert as_text(corner_lake.documents.read("order_documents")) == [f"{first}|165.00|165.00", *others]
+    stored = corner_lake.documents.read("order_documents")
+    assert as_text(stored) == [f"{first}|165.00|165.00", *others]
     legacy = order_documents(StoredMart(corner_lake), fan_out=True)
     assert as_text(legacy) == [f"{first}|330.00|330.00", *others]
 
@@ -121,7 +123,7 @@ def test_lookups_take_their_parameters(spark, corner_lake):
     root = corner_lake.root
     assert rows(queries.orders_by_state(spark, root, "DF", 1), "row_no", "order_id") == [(1, "o3")]
     assert queries.orders_by_state(spark, root, "df").isEmpty()
-    assert as_text(queries.seller_lookup(spark, root, "s2").select("revenue_share_pct")) == ["35.0000"]
+    assert rows(queries.seller_lookup(spark, root, "s2"), "revenue_share_pct") == [(35,)]
     assert rows(queries.top_n_categories(spark, root, 1), "category") == [("books",)]
     assert rows(queries.order_documents_capped(spark, root, 2), "order_id") == [("o1",), ("o2",)]
     assert rows(queries.search_documents(spark, root, text="BRANCO; sao"), "order_id") == [("o4",)]

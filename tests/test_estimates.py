@@ -43,7 +43,8 @@ def test_distinct_buyers(spark, folder):
 def test_delivery_quantiles(spark, folder):
     sql = """
         SELECT state, list_sort(list(date_sub('second', p, d)))
-        FROM order_details JOIN stage_orders o(order_id, customer, status, p, a, c, d) USING (order_id)
+        FROM order_details
+        JOIN stage_orders o(order_id, customer, status, p, a, c, d) USING (order_id)
         WHERE d >= p GROUP BY ALL"""
     found = rows(approx_delivery_quantiles(spark, folder))
     for (state, count, *estimates), (group, seconds) in zip(found, exact(sql, folder), strict=True):

@@ -9,11 +9,11 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart.feeds import SELLERS
+from ordermart.feeds import ITEMS, ORDERS, PAYMENTS, SELLERS
 from ordermart.jobs import export
 from ordermart.jobs.daily import run_daily
-from ordermart.jobs.database_copy import CopyMismatchError, copy_raw_tables
-from ordermart.plans.documents import coverage
+from ordermart.jobs.database_copy import CopyError, copy_raw_tables
+from ordermart.plans.documents import coverage, touched_by
 from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENTS
 from ordermart.sources.bulk_endpoint import HttpEndpoint, RequestLimits, receipt_totals
 from ordermart.sources.database import Database
@@ -40,7 +40,10 @@ def endpoint(tmp_path):
     def receive(body):
         (tmp_path / f"{uuid.uuid4()}.request").write_bytes(body)
         sent = map(json.loads, body.split(b"\n")[1::2])
-        results = [{"_id": d["order_id"], "status": 201 if d["purchase_date"] else 400} for d in sent]
+        results = [
+            {"_id": document["order_id"], "status": 201 if document["purchase_date"] else 400}
+            for document in sent
+        ]
         return {"items": [{"index": result} for result in results]}
 
     return receive
@@ -61,11 +64,18 @@ def test_documents_survive_the_bulk_files(spark, lake, documents, block_bytes):
 def test_an_upsert_replaces_whole_documents_and_deletes_nothing(spark, lake, documents):
     export.upsert_documents(documents, lake)
     update = literal_rows(spark, DOCUMENT_SCHEMA, [('o"0', "paid"), ("z", "new")])
-    export.upsert_documents(update, lake)
+    outcomes = export.upsert_documents(update, lake).groupBy("outcome").count()
+    assert rows(outcomes) == [("added", 1), ("kept", 6), ("replaced", 1)]
     replaced, added = rows(update)
     assert rows(lake.documents.read(DOCUMENTS)) == [replaced, *rows(documents)[1:], added]
 
 
+def test_any_raw_row_touches_its_document_once(spark, documents):
+    new_rows = {ORDERS: [], ITEMS: [('o"1', "not a number")] * 2, PAYMENTS: [('o"2',), (None,)]}
+    touched = touched_by(documents, {feed: raw(spark, feed, new_rows[feed]) for feed in new_rows})
+    assert rows(touched) == rows(documents)[1:3]
+
+
 def test_coverage_finds_missing_and_stray_documents(spark):
     def ids(text):
         return literal_rows(spark, "order_id string", [(letter,) for letter in text])
@@ -121,11 +131,22 @@ def test_the_http_request(monkeypatch):
     assert (request.data, request.get_header("Content-type")) == (b"body", "application/x-ndjson")
 
 
-def test_the_database_holds_rows_unchanged_and_doubles_are_noticed(spark, tmp_path):
-    database = Database(f"jdbc:derby:{tmp_path}/database;create=true", batch_size=4)
+@pytest.fixture
+def database(tmp_path):
+    return Database(f"jdbc:derby:{tmp_path}/database;create=true", batch_size=4)
+
+
+def test_the_database_holds_rows_unchanged_and_is_not_loaded_twice(spark, database):
     values = [(f"{n:x}", "", CITIES[n % len(CITIES)], "sp ") for n in range(20)]
     table = raw(spark, SELLERS, [*values, (None, "1"), ("", "y" * 40_000), ("Z%",), ("Z%",)])
     copy_raw_tables(spark, {SELLERS: table}, database)
-    assert rows(database.read(spark, "raw_sellers", "seller_id")) == rows(table, *SELLERS.columns)
-    with pytest.raises(CopyMismatchError, match="seller_city"):
+    with pytest.raises(CopyError, match="not empty"):
         copy_raw_tables(spark, {SELLERS: table}, database)
+    assert rows(database.read(spark, "raw_sellers", "seller_id")) == rows(table, *SELLERS.columns)
+
+
+def test_a_task_that_inserted_twice_is_noticed(spark, database, monkeypatch):
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda *arguments: [append(*arguments) for _ in "12"])
+    with pytest.raises(CopyError, match="seller_city"):
+        copy_raw_tables(spark, {SELLERS: raw(spark, SELLERS, [("s1",)])}, database)

@@ -19,8 +19,8 @@ def evaluate(spark, function, sql_type, *arguments):
 
 
 def calendar(spark, purchased, delivered, estimated):
-    orders = raw(spark, ORDERS, [("o", "c", "delivered", purchased, None, None, delivered, estimated)])
-    return dimensions.calendar(stage(orders, ORDERS))
+    order = ("o", "c", "delivered", purchased, None, None, delivered, estimated)
+    return dimensions.calendar(stage(raw(spark, ORDERS, [order]), ORDERS))
 
 
 @pytest.mark.parametrize(
@@ -36,7 +36,8 @@ def calendar(spark, purchased, delivered, estimated):
     ],
 )
 def test_approval_time(spark, approved, purchased, hours):
-    assert evaluate(spark, measures.approval_time_hours, "timestamp_ntz", approved, purchased) == hours
+    times = (approved, purchased)
+    assert evaluate(spark, measures.approval_time_hours, "timestamp_ntz", *times) == hours
 
 
 def test_delay_counts_calendar_days(spark):
@@ -97,6 +98,6 @@ def test_calendar_bounds(spark, purchased, delivered, estimated, days):
 
 
 def test_regions_can_be_replaced(spark):
-    staged = stage(raw(spark, SELLERS, [("a", "1", "x", "AC"), ("b", "1", "x", "SP"), ("c",)]), SELLERS)
-    sellers = dimensions.sellers(staged, {"North": ["AC"]})
+    table = raw(spark, SELLERS, [("a", "1", "x", "AC"), ("b", "1", "x", "SP"), ("c",)])
+    sellers = dimensions.sellers(stage(table, SELLERS), {"North": ["AC"]})
     assert rows(sellers, "seller_id", "region") == [("a", "North"), ("b", "Other"), ("c", "Other")]

@@ -59,10 +59,11 @@ def test_routing(path, expected):
 def test_records_survive_a_round_trip_however_the_file_is_split(spark, drop, line_end, block_bytes):
     rng = random.Random(5)
     pieces = ["a", "é", "🚚", " ", ",", '"', "\n", "\n\n", "\r\n", "\\", "#", "\u00a0", "long " * 50]
-    records = [
-        [str(n), *("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randrange(5)))]
-        for n in range(80)
-    ]
+
+    def field():
+        return "".join(rng.choices(pieces, k=rng.randrange(4)))
+
+    records = [[str(n), *(field() for _ in range(rng.randrange(5)))] for n in range(80)]
     text = io.StringIO()
     for record in records:
         csv.writer(text, lineterminator=line_end).writerow(record)
@@ -71,7 +72,8 @@ def test_records_survive_a_round_trip_however_the_file_is_split(spark, drop, lin
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         with csv_records(spark, folder, ["x.csv"]) as parsed:
             found = rows(parsed, "record_no", "fields")
-    assert found == [(n, [f.strip(WHITE_SPACE) for f in record]) for n, record in enumerate(records)]
+    stripped = [[value.strip(WHITE_SPACE) for value in record] for record in records]
+    assert found == list(enumerate(stripped))
 
 
 def test_a_very_long_quoted_field(spark, drop):
@@ -96,6 +98,11 @@ def test_fields_are_bound_by_name(spark, drop):
     ]
 
 
+def test_a_blank_file_lacks_every_column_and_a_broken_one_has_no_drift(spark, drop):
+    drift = Delivery(spark, drop({"sellers.csv": "\n", "orders.csv": 'order_id\n"'})).header_drift()
+    assert rows(drift, "path", "binding") == [("sellers.csv", "missing")] * 4
+
+
 def test_every_file_is_loaded_or_reported(lake, drop, caplog):
     folder = drop(
         {
@@ -124,10 +131,14 @@ def test_every_file_is_loaded_or_reported(lake, drop, caplog):
     assert seller_ids(lake) == ["s1", "s1", "s2", "s4"]
 
 
-def test_a_colon_in_a_file_name(spark, lake, tmp_path):
+@pytest.mark.parametrize("watch", [False, True])
+def test_a_colon_in_a_file_name(spark, lake, tmp_path, watch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "category_translation:1.csv").write_text("product_category_name\nlivros\n")
-    ingest_files(str(tmp_path / "in"), lake)
+    if watch:
+        watch_folder(str(tmp_path / "in"), lake, poll_seconds=None).awaitTermination()
+    else:
+        ingest_files(str(tmp_path / "in"), lake)
     assert rows(stored_records(RawTables(spark, lake.root))) == [
         ("category_translation:1.csv", 1, TRANSLATIONS.name, ["livros", None])
     ]
@@ -154,7 +165,7 @@ def test_a_failed_load_stores_nothing_and_can_be_repeated(lake, drop, monkeypatc
     assert seller_ids(lake) == ["s1"]
 
 
-def test_the_watcher_loads_each_file_once_across_restarts_and_replays(lake, drop, forget_last_commit):
+def test_the_watcher_loads_each_file_once_also_after_a_crash(lake, drop, forget_last_commit):
     def catch_up(contents):
         watch_folder(drop(contents), lake, poll_seconds=None, files_per_poll=2).awaitTermination()
 

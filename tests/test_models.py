@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -20,12 +21,14 @@ OUTPUTS = {
     "buyer_segments": (
         "segment",
         lambda segment: 0 <= segment < 5,
-        "SELECT customer_unique_id, recency_days, order_count, total_paid FROM buyer_lifetime_value",
+        """SELECT customer_unique_id, recency_days, order_count, total_paid
+           FROM buyer_lifetime_value""",
     ),
     "late_delivery_risk": (
         "late_probability",
         lambda risk: 0 <= risk <= 1,
-        f"SELECT order_id, delivery_delay_days > 0 FROM order_details WHERE purchase_date >= {CUTOFF}",
+        f"""SELECT order_id, delivery_delay_days > 0
+            FROM order_details WHERE purchase_date >= {CUTOFF}""",
     ),
     "freight_estimate": (
         "predicted_freight",
@@ -38,7 +41,8 @@ OUTPUTS = {
         bool,
         f"""SELECT product_id, product_category_name FROM stage_products
             WHERE ifnull(product_category_name, '') = '' OR product_id NOT IN (
-                SELECT product_id FROM valid_products WHERE loaded_at < '{queries.CATALOG_CUTOFF}')""",
+                SELECT product_id FROM valid_products
+                WHERE loaded_at < '{queries.CATALOG_CUTOFF}')""",
     ),
     "state_revenue_forecast": (
         "forecast_revenue",
@@ -99,7 +103,9 @@ def test_recommendations_run_short_only_when_the_catalog_does(spark, request, sh
     checked_recommendations(spark, folder, purchases(folder)[0], n)
 
 
-@pytest.mark.parametrize("name", ["late_delivery_risk", "freight_estimate", "state_revenue_forecast"])
+@pytest.mark.parametrize(
+    "name", ["late_delivery_risk", "freight_estimate", "state_revenue_forecast"]
+)
 def test_later_outcomes_do_not_leak_into_predictions(spark, messy, tmp_path, name):
     later = {row[0] for row in exact(OUTPUTS["late_delivery_risk"][2], messy)}
     outcomes = {ORDERS: (6, "2024-02-15"), ITEMS: (6, "777"), PAYMENTS: (4, "777")}
@@ -120,6 +126,21 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, messy, tmp_path, nam
     assert predictions[0] == pytest.approx(predictions[1])
 
 
+@pytest.mark.parametrize("day", [date(2016, 1, 1), date(2017, 1, 12), date(2017, 2, 1)])
+def test_models_cope_with_no_history_one_order_and_two(spark, corner_lake, day):
+    for name in ("late_delivery_risk", "freight_estimate", "state_revenue_forecast"):
+        column, is_sound, _ = OUTPUTS[name]
+        predictions = rows(getattr(queries, name)(spark, corner_lake.root, day), column)
+        assert all(is_sound(value) for (value,) in predictions)
+        assert day.year == 2017 or set(predictions) <= {(0,)}
+
+
+def test_fewer_buyers_than_segments_and_no_categories_to_learn(spark, corner_lake):
+    assert rows(queries.buyer_segments(spark, corner_lake.root), "segment") == [(0,), (1,)]
+    suggestions = queries.product_category_suggestion(spark, corner_lake.root)
+    assert rows(suggestions, "suggested_category") == [(None,)] * 3
+
+
 def test_segments_are_tight_and_settled(spark, large):
     buyers = queries.buyer_segments(spark, large).toPandas()
     spend = buyers.total_paid.astype(float).clip(lower=0)
@@ -179,10 +200,10 @@ def test_recommendations_beat_the_best_sellers(spark, large):
 def test_the_forecast_beats_the_historical_mean(spark, large):
     past = "FROM revenue_by_state WHERE state IS NOT NULL AND (year, month) < (2023, 10)"
     span = f"(SELECT 2023 * 12 + 10 - min(year * 12 + month) {past})"
-    means = dict(exact(f"SELECT state, ifnull(sum(total_revenue), 0) / {span} {past} GROUP BY state", large))
-    months = rows(
-        queries.state_revenue_forecast(spark, large), "state", "forecast_revenue", "double(actual_revenue)"
-    )
+    mean = f"ifnull(sum(total_revenue), 0) / {span}"
+    means = dict(exact(f"SELECT state, {mean} {past} GROUP BY state", large))
+    result = queries.state_revenue_forecast(spark, large)
+    months = rows(result, "state", "forecast_revenue", "double(actual_revenue)")
     error = sum(abs(forecast - actual) for _, forecast, actual in months)
     baseline_error = sum(abs(means[state] - actual) for state, _, actual in months)
     assert error <= 0.8 * baseline_error

@@ -52,8 +52,9 @@ def test_percentiles(spark, grouped_values):
         (group, *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents))
         for group, values in groups.items()
     ]
-    counts = cumulative_counts(literal_rows(spark, "g string, id int, v int", grouped_values), "v", ["g"])
-    assert rows(counts.groupBy("g").agg(*(percentile("v", p) for p in percents))) == in_order(expected)
+    table = literal_rows(spark, "g string, id int, v int", grouped_values)
+    counts = cumulative_counts(table, "v", ["g"]).groupBy("g")
+    assert rows(counts.agg(*(percentile("v", p) for p in percents))) == in_order(expected)
 
 
 @pytest.mark.parametrize("limit", [0, 3, 600, 3_000, 5_000])
@@ -81,7 +82,8 @@ def test_a_hot_key_is_split_even_against_a_freshly_deduplicated_parent(spark):
     children = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS payload"
     )
-    parents = first_per_key(spark.range(10_000).selectExpr("id % 5000 AS key", "id"), ["key"], ["id"])
+    versions = spark.range(10_000).selectExpr("id % 5000 AS key", "id")
+    parents = first_per_key(versions, ["key"], ["id"])
     as_if_large = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -25,7 +25,7 @@ LAZY_QUERIES = [
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
-    whole_plans = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "100"}
+    whole_plans = {"spark.sql.maxMetadataStringLength": "10000"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **whole_plans}):
         yield
 

@@ -23,7 +23,8 @@ CASES = {
         " \t-7\r\n": -7,
         "000000000002147483647": 2147483647,
         "-2147483648": -2147483648,
-        **dict.fromkeys(["2147483648", "1.0", "1e2", " ", "+", "1 1", "١", "1\u00a0", "1\x00"], INVALID),
+        **dict.fromkeys(["2147483648", "1.0", "1e2", " ", "+", "1 1"], INVALID),
+        **dict.fromkeys(["١", "1\u00a0", "1\x00"], INVALID),
     },
     DECIMAL: {
         "1.005": Decimal("1.01"),
@@ -35,7 +36,8 @@ CASES = {
         "0.00" + "4" + "9" * 60: Decimal("0.00"),
         "0e99": Decimal("0.00"),
         "1e-999999999": Decimal("0.00"),
-        **dict.fromkeys(["99999999.995", "1e8", "1e2147483647", "12,50", "NaN", "1d", ".", "e1"], INVALID),
+        **dict.fromkeys(["99999999.995", "1e8", "1e2147483647"], INVALID),
+        **dict.fromkeys(["12,50", "NaN", "1d", ".", "e1"], INVALID),
     },
     TIMESTAMP: {
         "2024-02-29": datetime(2024, 2, 29),
@@ -43,11 +45,10 @@ CASES = {
         " 9999-12-31 23:59:59.999999\n": datetime.max,
         "2023-03-12 02:30:00.5": datetime(2023, 3, 12, 2, 30, 0, 500_000),
         "1582-10-10": datetime(1582, 10, 10),
-        **dict.fromkeys(["2023-02-29", "0000-01-01", "2018", "2018-1-2", "01/02/2018", "now"], INVALID),
-        **{
-            f"2018-01-02{time}": INVALID
-            for time in ("T", " 10", " 24:00", " 10:00:60", " 10:00:00Z", " 10:00:00.1234567", "\u2028")
-        },
+        **dict.fromkeys(["2023-02-29", "0000-01-01"], INVALID),
+        **dict.fromkeys(["2018", "2018-1-2", "01/02/2018", "now"], INVALID),
+        **{f"2018-01-02{rest}": INVALID for rest in ("T", " 10", " 24:00", "\u2028")},
+        **{f"2018-01-02 10:00:{rest}": INVALID for rest in ("60", "00Z", "00.1234567")},
     },
     Text(2): {"🚚🚚": "🚚🚚", " a": " a", "ab ": INVALID, "a\u0303o": INVALID},
 }
