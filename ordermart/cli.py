@@ -69,6 +69,7 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
         run_id=args.run_id,
         retry=RetryPolicy(args.retries, args.retry_seconds),
         endpoint=HttpEndpoint(args.index_url) if args.index_url else None,
+        new_loads_only=args.new_loads_only,
     )
     if args.catalog is not None:
         publish_views(lake, args.catalog)
@@ -138,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("daily", daily, raw=raw, lake=lake)
     sub.add_argument("--mode", choices=("quarantine", "strict"), default="quarantine")
+    sub.add_argument("--new-loads-only", action="store_true", help="skip what earlier runs did")
     sub.add_argument("--run-id", help="resume the failed run of this id")
     sub.add_argument("--retries", type=int, default=RetryPolicy.retries)
     sub.add_argument("--retry-seconds", type=float, default=RetryPolicy.wait_seconds)

@@ -3,14 +3,11 @@
 import logging
 from datetime import UTC, datetime
 
-from ordermart.jobs.export import export_documents, index_documents
+from ordermart.jobs.export import export_documents
 from ordermart.jobs.reports import refresh_reports
-from ordermart.jobs.staging import rebuild_staging
+from ordermart.jobs.staging import extend_staging, rebuild_staging
 from ordermart.jobs.task_log import RetryPolicy, TaskLog
 from ordermart.jobs.warehouse import load_warehouse
-from ordermart.plans.documents import order_documents
-from ordermart.plans.mart import StoredMart
-from ordermart.schemas import DOCUMENTS
 from ordermart.session import concurrently
 from ordermart.sources.bulk_endpoint import Endpoint
 from ordermart.sources.lake import Lake, Tables
@@ -25,22 +22,25 @@ def run_daily(
     run_id: str | None = None,
     retry: RetryPolicy = RetryPolicy(),
     endpoint: Endpoint | None = None,
+    new_loads_only: bool = False,
 ) -> None:
     """Bring the lake up to date with the raw tables, and leave its outputs readable by name.
 
     Each task publishes all or nothing and is safe to repeat. Passing the `run_id` of a failed run
-    resumes it at the task that failed. With an `endpoint`, the documents are finally indexed there.
+    resumes it at the task that failed. With an `endpoint`, the export also indexes the documents.
+
+    With `new_loads_only`, the history is not validated and exported again: only the loads since the
+    last run are staged, and only the documents they change are exported. The tables are the same.
     """
     run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     log.info("starting run %s", run_id)
+    update_staging = extend_staging if new_loads_only else rebuild_staging
     tasks = {
-        "staging": lambda: rebuild_staging(raw, lake, strict),
+        "staging": lambda: update_staging(raw, lake, strict),
         "warehouse": lambda: load_warehouse(lake.staged_tables(), lake),
         "reports": lambda: refresh_reports(lake),
-        "export": lambda: export_documents(order_documents(StoredMart(lake)), lake),
+        "export": lambda: export_documents(lake, new_loads_only, endpoint),
     }
-    if endpoint:
-        tasks["index"] = lambda: index_documents(lake.documents.read(DOCUMENTS), endpoint)
     try:
         TaskLog(lake, run_id).run(tasks, retry)
     finally:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from ordermart.plans.documents import order_documents
+from ordermart.plans.mart import ChangedOrders, StoredMart
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_endpoint import Endpoint, RequestLimits, receipt_totals, send_pairs
 from ordermart.sources.bulk_files import bulk_pairs, read_bulk_files, write_bulk_files
@@ -34,12 +36,23 @@ def upsert_documents(documents: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def export_documents(documents: DataFrame, lake: Lake, index: str = INDEX) -> None:
-    """Upsert the documents and write them as bulk files, publishing both together."""
+def export_documents(
+    lake: Lake, changed_only: bool = False, endpoint: Endpoint | None = None, index: str = INDEX
+) -> None:
+    """Upsert the warehouse's documents, write them as bulk files, and send them to any `endpoint`.
+
+    With `changed_only`, that is just the orders that have gained a row since the last export. An
+    export counts only once all three steps have succeeded, so no change is skipped after a failure.
+    """
     with lake.documents.change() as change:
-        sent = change.upsert(DOCUMENTS, documents, [DOCUMENT_ID])
+        exported_run_no = change.notes.get("run_no") if changed_only else None
+        mart = ChangedOrders(lake, exported_run_no) if exported_run_no else StoredMart(lake)
+        sent = change.upsert(DOCUMENTS, order_documents(mart), [DOCUMENT_ID])
         change.clear(BULK_FILES)
         write_bulk_files(sent, change.add_folder(BULK_FILES), index, DOCUMENT_ID)
+        if endpoint:
+            index_documents(sent, endpoint, index)
+        change.notes["run_no"] = mart.last_run_no
 
 
 def exported_documents(lake: Lake, types: Mapping[str, str] = DOCUMENT_TYPES) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Rebuilding the staging layer from the raw tables."""
+"""Rebuilding or extending the staging layer from the raw tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ordermart.feeds import Feed
 from ordermart.operators.joins import union_all
+from ordermart.operators.merge import unseen_rows
 from ordermart.plans.staging import has_key, quarantined_rows, stage
 from ordermart.session import concurrently
 from ordermart.sources.lake import Lake, Tables
+from ordermart.sources.layer import Snapshot
 from ordermart.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -48,6 +51,27 @@ def rebuild_staging(raw: Tables, lake: Lake, strict: bool = False) -> Tables:
     return {feed: stored[feed.staged_table] for feed in raw}
 
 
+def extend_staging(raw: Tables, lake: Lake, strict: bool = False) -> None:
+    """Stage only the loads that are later than all that staging and the quarantine hold.
+
+    The first version of a key wins, so a later load can only add keys, and the tables end up as a
+    rebuild would leave them. This needs loads to appear whole and in the order of their stamps, as
+    those of `ingest_files` do. Parquet statistics let Spark skip the files of earlier loads.
+    """
+    with lake.staging.change() as change:
+        new = dict(raw)
+        for feed, stamp in _latest_loads(change, new).items():
+            new[feed] = new[feed].where(f"loaded_at > TIMESTAMP_NTZ '{stamp}'")
+        if strict:
+            require_valid(new)
+        tables = {}
+        for feed, rows in new.items():
+            stored = change.read(feed.staged_table)
+            tables[feed.staged_table] = unseen_rows(stage(rows, feed), stored, feed.key)
+            tables[feed.quarantine_table] = quarantined_rows(rows, feed)
+        concurrently(lake.spark, [partial(change.append, *table) for table in tables.items()])
+
+
 def try_strict_rebuild(raw: Tables, lake: Lake) -> DataFrame:
     """Attempt a strict rebuild and, instead of raising, report per feed what readers now find."""
     invalid_rows: Mapping[str, int] = {}
@@ -99,3 +123,14 @@ def row_accounts(raw: Tables, lake: Lake) -> DataFrame:
         "count(staged) AS staged_rows",
     )
     return union_all(fates).groupBy("feed").agg(*map(F.expr, counts))
+
+
+def _latest_loads(staging: Snapshot, feeds: Collection[Feed]) -> dict[Feed, str]:
+    """The latest load stamp, as text, of each feed that has a staged or quarantined row."""
+    stamps = union_all(
+        staging.read(table).selectExpr(f"'{feed.name}' AS feed", "loaded_at")
+        for feed in feeds
+        for table in (feed.staged_table, feed.quarantine_table)
+    )
+    latest = dict(stamps.groupBy("feed").agg(F.max("loaded_at").cast("string")).collect())
+    return {feed: latest[feed.name] for feed in feeds if feed.name in latest}

@@ -41,14 +41,14 @@ class TaskLog:
         names = sorted(n for n in files.walk(self._spark, self._folder) if n.endswith(".json"))
         return [json.loads(files.read_text(self._spark, f"{self._folder}/{n}")) for n in names]
 
-    def run(self, tasks: Mapping[str, Callable[[], None]], retry: RetryPolicy) -> None:
+    def run(self, tasks: Mapping[str, Callable[[], Any]], retry: RetryPolicy) -> None:
         """Run the tasks that have not succeeded yet, in order; one that gives up ends the run."""
         done = {entry["task"] for entry in self.attempts() if entry["outcome"] == SUCCEEDED}
         for name, task in tasks.items():
             if name not in done:
                 self._run_with_retries(name, task, retry)
 
-    def _run_with_retries(self, name: str, task: Callable[[], None], retry: RetryPolicy) -> None:
+    def _run_with_retries(self, name: str, task: Callable[[], Any], retry: RetryPolicy) -> None:
         for retries_left in range(retry.retries, -1, -1):
             try:
                 task()

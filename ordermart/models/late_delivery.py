@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.linear import fit, with_group_effects
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, union_all
+from ordermart.operators.merge import unseen_rows
 from ordermart.plans.mart import Mart
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, materialize_all
 
 RATINGS = {
     "seller_pace": ["seller_id"],
@@ -57,10 +58,12 @@ def _shipments(mart: Mart, cutoff: date) -> DataFrame:
         f"{_log_days_until(estimated)} AS log_promised_days",
         f"if(is_training, {_log_days_until(delivered)} - log_promised_days, NULL) AS pace",
     )
-    sellers = mart.items("order_id", "seller_id", "seller_state").distinct()
-    return materialize(
-        lookup(sellers, orders.where("is_training OR is_new"), "order_id", "right"), "shipments"
+    orders, sellers = materialize_all(
+        orders=orders.where("is_training OR is_new"),
+        sellers=mart.items("order_id", "seller_id", "seller_state").distinct(),
     )
+    without_items = unseen_rows(orders, sellers.select("order_id").distinct(), ["order_id"])
+    return materialize(union_all([lookup(sellers, orders, "order_id"), without_items]), "shipments")
 
 
 def _log_days_until(time: str) -> str:

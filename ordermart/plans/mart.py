@@ -28,7 +28,7 @@ from ordermart.feeds import (
     TRANSLATIONS,
     Feed,
 )
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.merge import with_surrogate_key
 from ordermart.plans import dimensions, facts
 from ordermart.plans.staging import stage
@@ -184,6 +184,7 @@ class StoredMart(Mart):
     def __init__(self, lake: Lake):
         self._staging = lake.staging.snapshot()
         self._warehouse = lake.warehouse.snapshot()
+        self.last_run_no: int = self._warehouse.notes.get("run_no", 0)
 
     def staged(self, feed: Feed) -> DataFrame:
         return self._staging.read(feed.staged_table)
@@ -233,6 +234,22 @@ class StoredMart(Mart):
         return self._warehouse.read(table.name)
 
 
+class ChangedOrders(StoredMart):
+    """A stored warehouse whose facts are narrowed to the orders that gained a row after a load."""
+
+    def __init__(self, lake: Lake, after_run_no: int):
+        super().__init__(lake)
+        added = union_all(
+            self._warehouse.read(table.name).where(f"run_no > {after_run_no}").select("order_key")
+            for table in schemas.FACTS
+        )
+        self._order_keys = materialize(added.distinct(), "changed-orders")
+
+    def _table(self, table: schemas.StarTable) -> DataFrame:
+        rows = super()._table(table)
+        return rows.join(self._order_keys, "order_key") if table in schemas.FACTS else rows
+
+
 def open_mart(spark: SparkSession, location: str) -> Mart:
     """The stored warehouse at `location` if there is one, else the one its raw tables imply."""
     lake = Lake(spark, location)

@@ -53,7 +53,7 @@ def lost_records(raw: Tables) -> DataFrame:
         invalid.append(quarantined_rows(rows, feed).selectExpr(*_raw_key(feed), "loaded_at"))
         valid.append(rows.where(has_key(feed) & is_valid(feed)).selectExpr(*_raw_key(feed)))
     return (
-        unseen_rows(union_all(invalid), union_all(valid), RECORD)
+        unseen_rows(union_all(invalid), union_all(valid).distinct(), RECORD)
         .groupBy(*RECORD)
         .agg(F.count("*").alias("invalid_rows"), F.max("loaded_at").alias("last_loaded_at"))
         .select("feed", "record_id", "record_number", "invalid_rows", "last_loaded_at")

@@ -144,7 +144,8 @@ FACT_PAYMENTS = StarTable(
     {"order_key": FACT_ORDERS},
 )
 
-STAR = (DIM_DATE, DIM_CUSTOMERS, DIM_SELLERS, DIM_PRODUCTS, FACT_ORDERS, FACT_ITEMS, FACT_PAYMENTS)
+FACTS = (FACT_ORDERS, FACT_ITEMS, FACT_PAYMENTS)
+STAR = (DIM_DATE, DIM_CUSTOMERS, DIM_SELLERS, DIM_PRODUCTS, *FACTS)
 
 REPORT_SCHEMAS = {
     "revenue_by_state": (

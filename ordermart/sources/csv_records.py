@@ -20,6 +20,10 @@ WHITE_SPACE = " \t\n\r\f\v"
 # Everything up to the next comma that is not inside quotes.
 FIELD_PATTERN = r'((?:[^",]++|"[^"]*+")*+),'
 
+# Two stray quotes make one record of all that lies between them. A file is refused if its quoted
+# fields swallow whole blocks of more than this size, before any task tries to hold such a record.
+RUNAWAY_BYTES = 256 * 2**20
+
 # Hadoop's checksumming view of the local disk cannot open a file with a colon in its name.
 PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -32,7 +36,7 @@ def csv_records(spark: SparkSession, folder: str, paths: Sequence[str]) -> Itera
     """Offer the records of the files at `paths`, relative to `folder`, while the block runs.
 
     Columns are `path`, `record_no` (0 for the header), `fields` and `broken`. Blank lines are no
-    records. A file with an odd number of quotes yields one row only, in which `broken` is true.
+    records. A file with unbalanced quotes yields one row only, in which `broken` is true.
     """
     lines = _numbered_lines(spark, folder, paths).persist()
     try:
@@ -85,10 +89,13 @@ def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
     file = Window.partitionBy("uri")
     before = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    unclosed = F.sum("toggles").over(file) % 2 == 1
+    runaway = F.sum(F.expr("if(starts_inside AND begun = 0, size, 0)")).over(file) > RUNAWAY_BYTES
     return (
         lines.groupBy("uri", "block")
         .agg(
             F.sum("toggles").alias("toggles"),
+            F.sum(F.octet_length("text")).alias("size"),
             F.max("begun_if_outside").alias("if_outside"),
             F.max("begun_if_inside").alias("if_inside"),
         )
@@ -100,7 +107,7 @@ def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
             "starts_inside",
             F.substr(decoded, F.lit(len(folder_uri.rstrip("/")) + 2)).alias("path"),
             F.zeroifnull(F.sum("begun").over(before)).alias("begun_before"),
-            (F.sum("toggles").over(file) % 2 == 1).alias("broken"),
+            (unclosed | runaway).alias("broken"),
         )
     )
 

@@ -31,7 +31,7 @@ def local_session(folder: os.PathLike) -> SparkSession:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
             "spark.checkpoint.dir": f"{folder}/checkpoints",
             "spark.sql.warehouse.dir": f"{folder}/catalog",
             "spark.sql.session.timeZone": "America/New_York",

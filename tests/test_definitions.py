@@ -1,9 +1,12 @@
 """Every query with a fixed result against its SQL definition, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from ordermart.definitions import definition, statements
 from ordermart.registry import QUERIES
+from ordermart.session import concurrently
 from tests.support import assert_matches_sql, without_surrogate_keys
 
 # These definitions state a table without its surrogate keys.
@@ -25,25 +28,18 @@ NEED_RAW_TABLES = {
     "stale_dimension_values",
     "stale_order_facts",
 }
-READ_FROM_LAKE = [
-    name
-    for name in DEFINED
-    if name not in NEED_RAW_TABLES and not QUERIES[name].__module__.startswith("ordermart.jobs")
-]
-
-
-def check(spark, name, location, raw_folder):
-    result = without_surrogate_keys(QUERIES[name](spark, location))
-    assert_matches_sql(result, definition(KEYED.get(name, name)), raw_folder)
 
 
-@pytest.mark.parametrize("shop", ["generated", "messy", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_on_raw_tables(spark, request, name, shop):
-    folder = request.getfixturevalue(shop)
-    check(spark, name, folder, folder)
-
-
-@pytest.mark.parametrize("name", READ_FROM_LAKE)
-def test_query_on_stored_warehouse(spark, messy, messy_lake, name):
-    check(spark, name, messy_lake.root, messy)
+def test_query(spark, generated, messy, empty, messy_lake, name):
+    """On generated, messy and empty raw tables and, where it applies, on a stored warehouse."""
+    query = QUERIES[name]
+    raw_folders = {folder: folder for folder in (generated, messy, empty)}
+    if name not in NEED_RAW_TABLES and not query.__module__.startswith("ordermart.jobs"):
+        raw_folders[messy_lake.root] = messy
+
+    def check(location):
+        result = without_surrogate_keys(query(spark, location))
+        assert_matches_sql(result, definition(KEYED.get(name, name)), raw_folders[location])
+
+    concurrently(spark, [partial(check, location) for location in raw_folders])

@@ -13,9 +13,12 @@ from ordermart.feeds import ITEMS, ORDERS, PAYMENTS, SELLERS
 from ordermart.jobs import export
 from ordermart.jobs.daily import run_daily
 from ordermart.jobs.database_copy import CopyError, copy_raw_tables
+from ordermart.jobs.warehouse import load_warehouse
 from ordermart.plans.documents import coverage, touched_by
-from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENTS
+from ordermart.plans.staging import stage
+from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_endpoint import HttpEndpoint, RequestLimits, receipt_totals
+from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
 from ordermart.sources.database import Database
 from ordermart.sources.lake import RawTables
 from ordermart.sources.literals import literal_rows
@@ -54,10 +57,11 @@ def requests_in(folder):
 
 
 @pytest.mark.parametrize("block_bytes", ["7", "128m"])
-def test_documents_survive_the_bulk_files(spark, lake, documents, block_bytes):
-    export.export_documents(documents.coalesce(1), lake, index="archive")
+def test_documents_survive_the_bulk_files(spark, tmp_path, documents, block_bytes):
+    folder = str(tmp_path / "bulk [1]")
+    write_bulk_files(documents.coalesce(1), folder, "archive", "order_id")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        parsed = rows(export.exported_documents(lake))
+        parsed = rows(read_bulk_files(spark, [folder], DOCUMENT_TYPES))
     assert parsed == rows(documents, "order_id", "'archive'", "*")
 
 
@@ -117,6 +121,26 @@ def test_the_daily_run_can_end_by_indexing(spark, lake, corner_lake, endpoint, t
     assert b"".join(requests_in(tmp_path)).count(b"\n") == 10
 
 
+def test_an_export_of_changes_skips_none_after_a_failure(spark, lake, corner_lake):
+    def pay(order_id):
+        payment = raw(spark, PAYMENTS, [(order_id, "9", "voucher", "1", "1")])
+        load_warehouse({PAYMENTS: stage(payment, PAYMENTS)}, lake)
+
+    def export_changes(endpoint=None):
+        export.export_documents(lake, changed_only=True, endpoint=endpoint)
+        return rows(export.exported_documents(lake), "order_id", "total_payment")
+
+    load_warehouse(corner_lake.staged_tables(), lake)
+    assert len(export_changes()) == 5
+    pay("o1")
+    with pytest.raises(Exception, match="answered for 0 of 1"):
+        export_changes(lambda body: {"items": []})
+    pay("o4")
+    assert export_changes() == [("o1", 166), ("o4", 1)]
+    assert export_changes() == []
+    assert lake.documents.read(DOCUMENTS).count() == 5
+
+
 def test_the_http_request(monkeypatch):
     seen = []
 

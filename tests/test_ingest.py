@@ -81,6 +81,15 @@ def test_a_very_long_quoted_field(spark, drop):
     assert rows(Delivery(spark, folder).rows(SELLERS), "seller_city") == [('a"' * 100_000,)]
 
 
+def test_two_stray_quotes_cannot_make_one_record_of_a_file(spark, drop, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.csv_records.RUNAWAY_BYTES", 1_000)
+    records = "s,1,city,SP\n" * 200
+    folder = drop({"sellers.1.csv": f'{HEADER}"{records}"', "sellers.2.csv": HEADER + records})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        report = rows(Delivery(spark, folder).file_report(), "status", "record_count")
+    assert report == [("broken", 0), ("loaded", 200)]
+
+
 def test_fields_are_bound_by_name(spark, drop):
     text = '\n"seller_state" , note, seller_id,seller_id\n " SP " ,x,s1,other,surplus\nRJ\n,,\n'
     delivery = Delivery(spark, drop({"sellers.csv": text}))
