@@ -30,11 +30,9 @@ def publish_views(lake: Lake, prefix: str = "") -> None:
 
 
 def _rows_sql(snapshot: Snapshot, table: str) -> str:
-    parts = snapshot.parts.get(table)
-    if not parts:
-        return no_rows_sql(snapshot.layer.schemas[table])
-    root = files.literal(files.qualified(snapshot.spark, snapshot.layer.root))
-    return "SELECT * FROM parquet." + _quoted(root + "/{" + ",".join(parts) + "}")
+    paths = (files.literal(files.qualified(snapshot.spark, path)) for path in snapshot.paths(table))
+    scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in paths)
+    return scans or no_rows_sql(snapshot.layer.schemas[table])
 
 
 def _quoted(identifier: str) -> str:
