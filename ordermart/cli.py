@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.run is stream and args.job in MART_STREAMS and not args.warehouse:
         parser.error(f"the {args.job} stream needs --warehouse")
+    if args.run is stream and args.index_url and args.job != "documents":
+        parser.error("only the documents stream takes --index-url")
     if args.run is query:
         try:
             args.options = registry.parse_options(registry.QUERIES[args.name], args.options)
@@ -79,7 +81,9 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that appear in a folder of raw tables."""
     if args.job in MART_STREAMS:
-        job = MART_STREAMS[args.job](spark, args.output, open_mart(spark, args.warehouse))
+        options = {"endpoint": HttpEndpoint(args.index_url)} if args.index_url else {}
+        mart = open_mart(spark, args.warehouse)
+        job = MART_STREAMS[args.job](spark, args.output, mart, **options)
     else:
         job = PLAIN_STREAMS[args.job](spark, args.output)
     raw = raw_streams(spark, args.raw, job.feeds)
@@ -151,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("raw", help="a folder of raw_<feed>.parquet folders")
     sub.add_argument("output", help="the folder for the job's tables and progress")
     sub.add_argument("--warehouse", help="the lake that supplies dimensions and known orders")
+    sub.add_argument("--index-url", help="send touched documents to this search system")
     _add_polling(sub)
 
     sub = command("copy", copy, raw=raw, url="a JDBC URL")

@@ -5,19 +5,24 @@ makes each of them a dry run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart import feeds
 from ordermart.jobs import control_totals, export
 from ordermart.jobs.daily import run_daily
 from ordermart.jobs.database_copy import copy_raw_tables
+from ordermart.jobs.recovery_drill import rehearse_recovery
 from ordermart.jobs.staging import rebuild_staging, row_accounts
 from ordermart.jobs.warehouse import load_warehouse
+from ordermart.operators.joins import union_all
 from ordermart.plans import documents
 from ordermart.plans.mart import open_mart
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources import files
+from ordermart.sources.bulk_endpoint import receipt_totals
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
 from ordermart.sources.database import Database
+from ordermart.sources.folder_index import FolderIndex
 from ordermart.sources.lake import Lake, RawTables, scratch_lake
 from ordermart.sources.scratch import is_local, materialize, scratch_folder
 
@@ -86,6 +91,11 @@ def daily_run(
     return control_totals.output_totals(lake)
 
 
+def daily_run_restart(spark: SparkSession, location: str) -> DataFrame:
+    """Rehearse the recovery from failed tasks, and total the outputs before and after it."""
+    return rehearse_recovery(spark, RawTables(spark, location))
+
+
 def export_bulk_ndjson(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write every order document to bulk-index files and parse the pairs back as text."""
     folder = output or scratch_folder(spark, "bulk")
@@ -94,6 +104,21 @@ def export_bulk_ndjson(spark: SparkSession, location: str, output: str | None =
     return read_bulk_files(spark, [folder], dict.fromkeys(DOCUMENT_TYPES, "string"))
 
 
+def push_to_search_index(
+    spark: SparkSession, location: str, required_field: str = "purchase_date"
+) -> DataFrame:
+    """Send all documents twice to a dry-run index: refusals are counted, and it does not grow."""
+    rows = materialize(documents.order_documents(open_mart(spark, location)), DOCUMENTS)
+    index = FolderIndex(scratch_folder(spark, "index"), (required_field,))
+    files.make_folder(spark, index.folder)
+    runs = []
+    for run_no in (1, 2):
+        totals = receipt_totals(export.index_documents(rows, index))
+        size = index.documents(spark).agg(F.count("*")).scalar()
+        runs.append(totals.select(F.lit(run_no).alias("run_no"), "*", size.alias("index_size")))
+    return union_all(runs)
+
+
 def count_documents(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Export the documents twice into one store and check that it holds each order once."""
     mart, lake = open_mart(spark, location), _lake(spark, output)

@@ -62,17 +62,7 @@ def lost_records(raw: Tables) -> DataFrame:
 
 def repeated_keys(raw: Tables) -> DataFrame:
     """The keys delivered more than once. More than one version means that the rows conflict."""
-    return (
-        union_all(_versions(rows, feed) for feed, rows in raw.items())
-        .groupBy("feed", "record_id", "record_number")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("version").alias("version_count"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .where("row_count > 1")
-    )
+    return union_all(_repeats(rows, feed) for feed, rows in raw.items())
 
 
 def missing_parents(mart: Mart) -> DataFrame:
@@ -99,15 +89,21 @@ def _raw_key(feed: Feed) -> list[str]:
     return [f"{value} AS {name}" for value, name in zip(values, RECORD)]
 
 
-def _versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The valid rows of any feed in one shape. Equal typed values have equal text."""
-    values = ", ".join(f"string({column})" for column in feed.attributes)
-    return typed_rows(raw, feed).selectExpr(
-        f"'{feed.name}' AS feed",
-        f"{feed.id_column} AS record_id",
-        f"{feed.number_column or 0} AS record_number",
-        f"array({values}) AS version",
-        "loaded_at",
+def _repeats(raw: DataFrame, feed: Feed) -> DataFrame:
+    return (
+        typed_rows(raw, feed)
+        .groupBy(
+            F.col(feed.id_column).alias("record_id"),
+            F.expr(f"{feed.number_column or 0} AS record_number"),
+        )
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*feed.attributes)).alias("version_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where("row_count > 1")
+        .selectExpr(f"'{feed.name}' AS feed", "*")
     )
 
 

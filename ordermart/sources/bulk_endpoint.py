@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources.scratch import materialize
 
-# This is the only code of the package that runs in Python workers; shipping it with the task
-# spares installing the package on the executors.
+# This code runs in Python workers. Shipping it with the task spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes a request body and returns the parsed answer, or raises if the request failed.

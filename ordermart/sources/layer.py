@@ -70,6 +70,10 @@ class Layer:
         for table in self.schemas:
             snapshot.read(table).createOrReplaceTempView(table)
 
+    def new_folder(self, table: str, version: int) -> str:
+        """A folder for one write, relative to the root, that no other attempt can have used."""
+        return f"{table}/{version:010d}-{uuid.uuid4().hex[:12]}"
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed attempts, for a retention job to delete.
 
@@ -136,7 +140,7 @@ class Change(Snapshot):
 
     def add_folder(self, table: str) -> str:
         """Add a new folder to a table and return its path, for the caller to write."""
-        folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self.layer.new_folder(table, self.version + 1)
         self.parts.setdefault(table, []).append(folder)
         return f"{self.layer.root}/{folder}"
 

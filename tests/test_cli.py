@@ -57,3 +57,13 @@ def test_a_wrong_option_is_explained(option, capsys):
     with pytest.raises(SystemExit):
         main(["query", "top_n_categories", "anywhere", option])
     assert "the query takes n: int = 10" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [(["items"], "needs --warehouse"), (["--index-url=x", "orders"], "only the documents stream")],
+)
+def test_stream_options_must_fit_the_job(arguments, message, capsys):
+    with pytest.raises(SystemExit):
+        main(["stream", *arguments, "inbox", "output"])
+    assert message in capsys.readouterr().err

@@ -20,6 +20,7 @@ from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_endpoint import HttpEndpoint, RequestLimits, receipt_totals
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
 from ordermart.sources.database import Database
+from ordermart.sources.folder_index import FolderIndex
 from ordermart.sources.lake import RawTables
 from ordermart.sources.literals import literal_rows
 from tests.support import NO_RETRY, raw, rows, settings
@@ -96,6 +97,15 @@ def test_requests_are_bounded_and_refusals_reported(documents, endpoint, tmp_pat
     assert sizes == [(2, False), (4, True), (4, True), (4, True)]
 
 
+def test_the_folder_index_keeps_the_latest_document_of_an_id(spark, documents, tmp_path):
+    index = FolderIndex(f"file:{tmp_path}", required=("purchase_date",))
+    (tmp_path / "cut-off.json").write_text('{"id": "lost", "docum')
+    for status in ("new", "paid"):
+        export.index_documents(documents.replace("new", status), index)
+    statuses = rows(index.documents(spark), "get_json_object(document, '$.order_status')")
+    assert statuses == [("paid",)] * 6
+
+
 def test_nothing_to_send_makes_no_request(documents, endpoint, tmp_path):
     receipts = export.index_documents(documents.repartition(2).where("rand() < 0"), endpoint)
     assert rows(receipt_totals(receipts)) == [(0, 0, False)]

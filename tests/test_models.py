@@ -141,8 +141,9 @@ def test_fewer_buyers_than_segments_and_no_categories_to_learn(spark, corner_lak
     assert rows(suggestions, "suggested_category") == [(None,)] * 3
 
 
-def test_segments_are_tight_and_settled(spark, large):
-    buyers = queries.buyer_segments(spark, large).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_segments_are_tight_and_settled(spark, scale):
+    buyers = queries.buyer_segments(spark, data_folder(scale)).toPandas()
     spend = buyers.total_paid.astype(float).clip(lower=0)
     points = np.column_stack([buyers.recency_days, np.log(buyers.order_count), np.log1p(spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
