@@ -18,7 +18,8 @@ def region_timeline() -> WindowSpec:
 def on_every_day(figures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give each region of `figures` a row of zeros for every calendar day that it lacks.
 
-    `in_calendar` is false for figures of other days, which running sums may still need.
+    `in_calendar` is false for figures of other days, which running sums may still need. The
+    regions travel as one array, as the region map allows only a handful.
     """
     figures = materialize(figures, "daily-figures")
     regions = figures.agg(F.collect_set("region")).scalar()

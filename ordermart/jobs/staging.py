@@ -12,7 +12,7 @@ from ordermart.operators.joins import union_all
 from ordermart.operators.merge import unseen_rows
 from ordermart.plans.staging import has_key, quarantined_rows, stage
 from ordermart.session import concurrently
-from ordermart.sources.lake import Lake, Tables
+from ordermart.sources.lake import Lake, Tables, loaded_after
 from ordermart.sources.layer import Snapshot
 from ordermart.sources.literals import literal_rows
 
@@ -56,12 +56,12 @@ def extend_staging(raw: Tables, lake: Lake, strict: bool = False) -> None:
 
     The first version of a key wins, so a later load can only add keys, and the tables end up as a
     rebuild would leave them. This needs loads to appear whole and in the order of their stamps, as
-    those of `ingest_files` do. Parquet statistics let Spark skip the files of earlier loads.
+    those of `ingest_files` do.
     """
     with lake.staging.change() as change:
-        new = dict(raw)
-        for feed, stamp in _latest_loads(change, new).items():
-            new[feed] = new[feed].where(f"loaded_at > TIMESTAMP_NTZ '{stamp}'")
+        latest = _latest_loads(change, raw)
+        lookups = [partial(loaded_after, raw[feed], stamp) for feed, stamp in latest.items()]
+        new = dict(raw) | dict(zip(latest, concurrently(lake.spark, lookups)))
         if strict:
             require_valid(new)
         tables = {}

@@ -9,9 +9,10 @@ from ordermart.operators.ranking import with_running_totals
 
 
 def cumulative_counts(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct value: its `row_count`, `rows_up_to` and `rows_up_to_end`.
+    """Per group and distinct value: its `row_count`, and the `rows_up_to` and including it.
 
-    Spark's exact `percentile` would hold all of a group's values in one task's memory.
+    `rows_up_to_end` is the size of the group. Spark's exact `percentile` would instead hold all
+    of a group's values in one task's memory.
     """
     histogram = rows.groupBy(*within, value).agg(F.count("*").alias("row_count"))
     totals = {"rows_up_to": F.col("row_count")}

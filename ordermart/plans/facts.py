@@ -60,7 +60,7 @@ def order_lines(staged: DataFrame, products: DataFrame, sellers: DataFrame) -> D
     """Items of a known product and seller, with their line total, whatever their order."""
     total = measures.line_total(F.col("price"), F.col("freight_value"))
     lines = staged.withColumn("total_value", total)
-    return lookup(lookup(lines, sellers, "seller_id"), products, "product_id")
+    return lookup(lookup(lines, products, "product_id"), sellers, "seller_id")
 
 
 def items(

@@ -1,14 +1,17 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import os
 import re
+from datetime import datetime
 
 import pytest
 
-from ordermart.feeds import ITEMS
+from ordermart.feeds import ITEMS, SELLERS
 from ordermart.plans.staging import stage
 from ordermart.registry import QUERIES
-from ordermart.sources.lake import RawTables
-from tests.support import executed_plan, settings
+from ordermart.sources.lake import RawTables, loaded_after
+from tests.shops import write_raw_file
+from tests.support import executed_plan, raw, rows, settings
 
 LAZY_QUERIES = [
     "revenue_by_state",
@@ -60,6 +63,24 @@ def test_a_page_of_documents_reads_only_the_children_of_its_orders(spark, messy)
         assert "LessThanOrEqual(order_id," in scan
 
 
+def test_new_loads_are_read_without_the_files_of_old_ones(spark, tmp_path):
+    for day in (1, 2, 3):
+        path = tmp_path / "raw_sellers.parquet" / f"{day}.parquet"
+        write_raw_file(path, SELLERS, [(f"s{day}", None, None, None, datetime(2024, 1, day))])
+        os.utime(path, (day, day))
+    sellers = RawTables(spark, str(tmp_path))[SELLERS]
+    later = loaded_after(sellers, "2024-01-01 00:00:00")
+    assert [row[0] for row in rows(later)] == ["s2", "s3"]
+    scan = later._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2
+    assert loaded_after(sellers, "2024-01-03 00:00:00").isEmpty()
+
+
+def test_new_loads_are_found_in_a_table_without_files(spark):
+    sellers = raw(spark, SELLERS, [("s1",)], [("s2",)])
+    assert rows(loaded_after(sellers, "2024-01-01 00:00:00"), "seller_id") == [("s2",)]
+
+
 def test_a_stored_warehouse_is_read_only_where_needed(spark, messy_lake):
     plan = planned(QUERIES["payment_mix_by_month"](spark, messy_lake.root))
     assert not scans(plan, "dim_customers")
