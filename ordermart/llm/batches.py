@@ -16,9 +16,9 @@ T = TypeVar("T")
 SLICE_BYTES = 2 << 20
 
 
-def once_per_worker(spark: SparkSession, model: T) -> Callable[[], T]:
+def once_per_worker(model: T) -> Callable[[], T]:
     """Broadcast a model of fixed size. Tasks of one worker get the same copy, with its caches."""
-    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+    shared = SparkSession.active().sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
 
     def load() -> T:
         holder = shared.value

@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermart.llm.batches import WordMemo, binaries, content, offsets, ranges, slices, split_words
+from ordermart.llm.batches import (
+    WordMemo,
+    binaries,
+    content,
+    offsets,
+    once_per_worker,
+    ranges,
+    slices,
+    split_words,
+)
 from ordermart.llm.cutting_stock import Cut, cutting_plan, length_classes
 from ordermart.llm.tables import attach, texts_of
 from ordermart.operators.ranking import with_running_totals
@@ -86,7 +95,7 @@ def token_pieces(
     one without an id or a repeated one, so the epochs of a mix are all packed. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    shared = once_per_worker(documents.sparkSession, encoder)
+    shared = once_per_worker(encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

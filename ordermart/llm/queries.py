@@ -18,6 +18,7 @@ from ordermart.llm.mixing import cyclic_weights, plan_mix
 from ordermart.llm.packing import TokenEncoder, pack, token_pieces
 from ordermart.llm.tables import fold_of, one_row_per_id, texts_of
 from ordermart.llm.token_counts import ByteTokenizer, count_tokens, lines
+from ordermart.llm.toxicity import toxicity_of, train_toxicity_model
 from ordermart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ordermart.llm.vector_search import build_index
 from ordermart.sources import files
@@ -105,6 +106,20 @@ def license_scan(spark: SparkSession, location: str) -> DataFrame:
     return scan_licences(read_table(spark, location, "documents"))
 
 
+def toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the labels of the held-out ones."""
+    documents = read_table(spark, location, "documents")
+    labels = read_table(spark, location, "labels").where(~held_out())
+    found = toxicity_of(F.col("text"), train_toxicity_model(documents, labels))
+    return documents.select("doc_id", held_out(), found.alias("found")).selectExpr(
+        "doc_id",
+        "held_out",
+        "found.score",
+        f"int(found.score >= {TOXIC_FROM}D) AS predicted",
+        "found.toxic_windows",
+    )
+
+
 def token_counts(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of each line of each document; one that spans lines counts where it ends."""
     tokenizer = ByteTokenizer(_vocabulary(tokenizer_dir, "byte_bpe_50k.tiktoken"))

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import content, offsets, ranges, slices
+from ordermart.llm.batches import content, offsets, once_per_worker, ranges, slices
 
 # The usual split of byte-level BPE vocabularies, in a form that needs no deep backtracking.
 SPLIT_PATTERN = (
@@ -115,7 +115,7 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"the rule is one of {', '.join(RULES)}, not {rule!r}")
-    shared = once_per_worker(documents.sparkSession, tokenizer)
+    shared = once_per_worker(tokenizer)
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_attribute(batch, shared(), rule) for batch in slices(batches))
