@@ -22,7 +22,7 @@ from ordermart.sources.lake import Lake, RawTables
 from ordermart.sources.landing import DEFAULT_ALIASES
 from ordermart.streaming.base import POLL_SECONDS, raw_streams
 from ordermart.streaming.documents import DocumentStream
-from ordermart.streaming.ingest import FILES_PER_POLL, watch_folder
+from ordermart.streaming.ingest import FILES_PER_POLL, FolderWatcher
 from ordermart.streaming.items import ItemFactStream
 from ordermart.streaming.revenue import RevenueStream
 from ordermart.streaming.staging import LoadMonitor, StagingStream
@@ -56,7 +56,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new CSV files of a drop folder into a lake's raw tables."""
     lake, aliases = Lake(spark, args.lake), DEFAULT_ALIASES | dict(args.alias)
     if args.watch:
-        _await([watch_folder(args.folder, lake, args.poll_seconds, args.files_per_poll, aliases)])
+        watcher = FolderWatcher(args.folder, lake, args.poll_seconds, args.files_per_poll, aliases)
+        _await([watcher.query])
     else:
         ingest_files(args.folder, lake, aliases=aliases)
 

@@ -1,7 +1,7 @@
 """Loading CSV files from the drop folder into the append-only raw tables."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import union_all
-from ordermart.operators.merge import unseen_rows
 from ordermart.schemas import FILE_LOG
 from ordermart.session import concurrently
-from ordermart.sources import files
+from ordermart.sources import landing
 from ordermart.sources.lake import Lake, Tables
 from ordermart.sources.landing import BROKEN, DEFAULT_ALIASES, LOADED, UNROUTED, Delivery
-from ordermart.sources.layer import Snapshot
-from ordermart.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,24 +21,41 @@ log = logging.getLogger(__name__)
 def ingest_files(
     folder: str,
     lake: Lake,
-    paths: Iterable[str] | None = None,
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    files_per_load: int = landing.DELIVERY_FILES,
 ) -> None:
-    """Load the files of `folder`, or only those at `paths`, that the lake has not loaded yet.
+    """Load the files of `folder` that the lake has not loaded yet, so many at a time.
 
     The rows and the file log are published together. So a file is loaded wholly or not at all, and
-    only once although it stays in the folder. Broken and unrouted files are logged and are tried
-    again next time, when they may have been resent or given an alias.
+    only once although it stays in the folder. Broken and unrouted files are logged, and are tried
+    again once they have been resent or given an alias.
     """
-    spark = lake.spark
-    offered = list(files.walk(spark, folder) if paths is None else paths)
+    for delivery in pending_deliveries(folder, lake, aliases, files_per_load):
+        load_delivery(delivery, lake)
+
+
+def pending_deliveries(
+    folder: str, lake: Lake, aliases: Mapping[str, str], files_per_load: int
+) -> Iterator[Delivery]:
+    """The files whose path was never loaded, and which were not tried just as they are now."""
+    routes = landing.routed(landing.listing(lake.spark, folder), aliases)
+    settled = f"""found.path = logged.path AND (logged.status = '{LOADED}' OR
+        (found.size, found.modified, found.feed) = (logged.size, logged.modified, logged.feed))"""
+    file_log = lake.raw.read(FILE_LOG).alias("logged")
+    pending = routes.alias("found").join(file_log, F.expr(settled), "left_anti")
+    return landing.deliveries(folder, pending, files_per_load)
+
+
+def load_delivery(delivery: Delivery, lake: Lake) -> None:
+    """Append a delivery's records under one load stamp. An empty one only creates the tables."""
+    if not delivery.routes and lake.raw.version():
+        return
     loaded_at = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
     with lake.raw.change() as change:
-        delivery = Delivery(spark, folder, _not_loaded(offered, change), aliases)
-        news = unseen_rows(delivery.file_report(), change.read(FILE_LOG), ["path", "status"])
-        tables = {FILE_LOG: news} | {feed.raw_table: delivery.rows(feed) for feed in delivery.feeds}
+        tables = {FILE_LOG: delivery.file_report()}
+        tables |= {feed.raw_table: delivery.rows(feed) for feed in delivery.feeds}
         logged, *_ = concurrently(
-            spark,
+            lake.spark,
             [
                 partial(change.append, table, rows.withColumn("loaded_at", loaded_at))
                 for table, rows in tables.items()
@@ -62,11 +76,3 @@ def stored_records(raw: Tables) -> DataFrame:
         )
         for feed, rows in raw.items()
     )
-
-
-def _not_loaded(paths: list[str], raw: Snapshot) -> list[str]:
-    if not raw.paths(FILE_LOG):
-        return paths
-    offered = literal_rows(raw.spark, "path string", [(path,) for path in paths])
-    loaded = raw.read(FILE_LOG).where(F.col("status") == LOADED)
-    return [file.path for file in unseen_rows(offered, loaded, ["path"]).collect()]

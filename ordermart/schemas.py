@@ -179,5 +179,5 @@ DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_TYPES.it
 FILE_LOG = "landing_files"
 FILE_LOG_SCHEMA = (
     "path string, stem string, feed string, status string, record_count bigint, "
-    "loaded_at timestamp_ntz"
+    "size bigint, modified bigint, loaded_at timestamp_ntz"
 )

@@ -20,9 +20,8 @@ WHITE_SPACE = " \t\n\r\f\v"
 # Everything up to the next comma that is not inside quotes.
 FIELD_PATTERN = r'((?:[^",]++|"[^"]*+")*+),'
 
-# Two stray quotes make one record of all that lies between them. A file is refused if its quoted
-# fields swallow whole blocks of more than this size, before any task tries to hold such a record.
-RUNAWAY_BYTES = 256 * 2**20
+# The most bytes that one value can have in Spark.
+LONGEST_VALUE = 2**31 - 16
 
 # Hadoop's checksumming view of the local disk cannot open a file with a colon in its name.
 PLAIN_LOCAL_FILES = {
@@ -36,7 +35,8 @@ def csv_records(spark: SparkSession, folder: str, paths: Sequence[str]) -> Itera
     """Offer the records of the files at `paths`, relative to `folder`, while the block runs.
 
     Columns are `path`, `record_no` (0 for the header), `fields` and `broken`. Blank lines are no
-    records. A file with unbalanced quotes yields one row only, in which `broken` is true.
+    records. A file with unbalanced quotes yields one row only, in which `broken` is true. A record
+    that is too long for Spark, as two stray quotes can make one, fails the job and names its file.
     """
     lines = _numbered_lines(spark, folder, paths).persist()
     try:
@@ -90,7 +90,9 @@ def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
     before = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     unclosed = F.sum("toggles").over(file) % 2 == 1
-    runaway = F.sum(F.expr("if(starts_inside AND begun = 0, size, 0)")).over(file) > RUNAWAY_BYTES
+    swallowed = F.sum(F.expr("if(starts_inside AND begun = 0, size, 0)"))
+    too_long = swallowed.over(Window.partitionBy("uri", "begun_before")) > LONGEST_VALUE
+    failure = F.raise_error(F.concat(F.lit("a record is too long for Spark in "), "uri"))
     return (
         lines.groupBy("uri", "block")
         .agg(
@@ -101,13 +103,14 @@ def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
         )
         .withColumn("starts_inside", F.zeroifnull(F.sum("toggles").over(before)) % 2 == 1)
         .withColumn("begun", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("begun_before", F.zeroifnull(F.sum("begun").over(before)))
         .select(
             "uri",
             "block",
             "starts_inside",
+            "begun_before",
             F.substr(decoded, F.lit(len(folder_uri.rstrip("/")) + 2)).alias("path"),
-            F.zeroifnull(F.sum("begun").over(before)).alias("begun_before"),
-            (unclosed | runaway).alias("broken"),
+            F.when(~unclosed & too_long, failure).otherwise(unclosed).alias("broken"),
         )
     )
 

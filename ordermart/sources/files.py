@@ -3,9 +3,21 @@
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+PAGE_FILES = 100_000
+COLLECTIONS = "org.apache.commons.collections4"
+
+
+class Entry(NamedTuple):
+    """A file by its relative path, with its bytes and its time in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,18 +53,35 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The relative path of every file below a folder, including those Spark's readers hide."""
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Every file below a folder, including those Spark's readers hide, fetched page by page."""
     file_system, root = _resolve(spark, folder)
-    pending = [("", root)]
+    pending, iterators = [("", root)], getattr(spark._jvm, f"{COLLECTIONS}.IteratorUtils")
     while pending:
         prefix, parent = pending.pop()
-        for status in file_system.listStatus(parent):
-            child = status.getPath()
-            if status.isDirectory():
-                pending.append((f"{prefix}{child.getName()}/", child))
-            else:
-                yield prefix + child.getName()
+        statuses = iterators.toList(iterators.getIterator(file_system.listStatus(parent)))
+        for start in range(0, count := len(statuses), PAGE_FILES):
+            page = statuses.subList(start, min(start + PAGE_FILES, count))
+            getters = ("getPath.getName", "isDirectory", "getLen", "getModificationTime")
+            columns = (_get_all(spark, page, getter) for getter in getters)
+            for place, (name, is_folder, length, modified) in enumerate(zip(*columns), start):
+                if is_folder == "true":
+                    pending.append((f"{prefix}{name}/", statuses[place].getPath()))
+                else:
+                    yield Entry(prefix + name, int(length), int(modified))
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative path of each of a folder's `entries`."""
+    return (entry.path for entry in entries(spark, folder))
+
+
+def _get_all(spark: SparkSession, objects, getters: str) -> list[str]:
+    """A chain of getters applied to a Java list as a whole; a call per object is far slower."""
+    for getter in getters.split("."):
+        call = getattr(spark._jvm, f"{COLLECTIONS}.TransformerUtils").invokerTransformer(getter)
+        objects = getattr(spark._jvm, f"{COLLECTIONS}.CollectionUtils").collect(objects, call)
+    return getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("/", objects).split("/")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

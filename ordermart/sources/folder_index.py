@@ -52,10 +52,16 @@ class FolderIndex:
 
 def create_file(folder: str, path: str) -> NativeFile:
     """Open a file for writing from a Python worker, below a folder given with its scheme."""
+    file_system, target = prepared_path(folder, path)
+    return file_system.open_output_stream(target, compression=None, buffer_size=2**16)
+
+
+def prepared_path(folder: str, path: str) -> tuple[fs.FileSystem, str]:
+    """A path below a folder as a Python worker reaches it, with its parents created."""
     if folder.startswith("file:"):
         file_system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
     else:
         file_system, root = fs.FileSystem.from_uri(folder)
     target = f"{root}/{path}"
     file_system.create_dir(target.rpartition("/")[0])
-    return file_system.open_output_stream(target, compression=None, buffer_size=2**16)
+    return file_system, target

@@ -1,14 +1,14 @@
 """The drop folder: which feed each file belongs to, and how its fields map to columns."""
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.feeds import FEEDS, TRANSLATIONS, Feed
+from ordermart.operators.joins import union_all
 from ordermart.sources import files
 from ordermart.sources.csv_records import csv_records
 from ordermart.sources.literals import literal_rows
@@ -19,46 +19,74 @@ DEFAULT_ALIASES = {f"shop_{feed.name}_dataset": feed.name for feed in FEEDS} | {
     "product_category_name_translation": TRANSLATIONS.name
 }
 
+# The most files that are read together. Spark needs their names in one list.
+DELIVERY_FILES = 10_000
+
 SKIPPED, UNROUTED, BROKEN, LOADED = "skipped", "unrouted", "broken", "loaded"
+LISTING_SCHEMA = "path string, size bigint, modified bigint"
+ROUTE_SCHEMA = f"{LISTING_SCHEMA}, stem string, feed string, refusal string"
 RECORD_SCHEMA = "path string, record_no bigint, fields array<string>, broken boolean, feed string"
 
 
-class Route(NamedTuple):
-    """What a file's name says about it. `refusal` is None if the file is to be read."""
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `size` and time `modified` of every file below a folder, as of now."""
+    found, pages = files.entries(spark, folder), []
+    while len(page := list(islice(found, files.PAGE_FILES))) == files.PAGE_FILES:
+        pages.append(materialize(literal_rows(spark, LISTING_SCHEMA, page), "listing"))
+    return union_all([*pages, literal_rows(spark, LISTING_SCHEMA, page)])
+
+
+def routed(listed: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+    """Add each file's `stem` and `feed`, and a `refusal` unless it is to be read.
+
+    The stem is the file's name up to the first dot or colon; folders play no part.
+    """
+    own = {feed.name: feed.name for feed in FEEDS}
+    targets = {stem: own.get(feed) for stem, feed in (own | dict(aliases)).items()}
+    feeds = F.create_map(*map(F.lit, chain.from_iterable(targets.items())))
+    name = F.substring_index("path", "/", -1)
+    stem = F.substring_index(F.substring_index(name, ".", 1), ":", 1)
+    feed = F.try_element_at(feeds, stem)
+    hidden_or_other = name.startswith(".") | ~name.endswith(".csv")
+    refusal = F.when(hidden_or_other, SKIPPED).when(feed.isNull(), UNROUTED)
+    return listed.withColumns({"stem": stem, "feed": feed, "refusal": refusal})
 
-    path: str
-    stem: str
-    feed: str | None
-    refusal: str | None
 
+def deliveries(folder: str, routes: DataFrame, most: int = DELIVERY_FILES) -> Iterator["Delivery"]:
+    """All `routed` files in the order of their paths, `most` at a time. The last may be empty."""
+    remaining = routes
+    while True:
+        batch = remaining.orderBy("path").limit(most).collect()
+        yield Delivery(routes.sparkSession, folder, batch)
+        if len(batch) < most:
+            return
+        remaining = routes.where(F.col("path") > batch[-1].path)
 
-def route(path: str, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> Route:
-    """Route a file by its name up to the first dot or colon; folders play no part."""
-    name = path.rpartition("/")[2]
-    stem = re.split("[.:]", name)[0]
-    feed = aliases.get(stem, stem)
-    if feed not in {known.name for known in FEEDS}:
-        feed = None
-    if name.startswith(".") or not name.endswith(".csv"):
-        return Route(path, stem, feed, SKIPPED)
-    return Route(path, stem, feed, None if feed else UNROUTED)
+
+def file_report(
+    spark: SparkSession, folder: str, aliases: Mapping[str, str] = DEFAULT_ALIASES
+) -> DataFrame:
+    """Every file of a drop folder with its feed, or why it would not be loaded."""
+    found = deliveries(folder, routed(listing(spark, folder), aliases))
+    return union_all(delivery.file_report() for delivery in found).drop("size", "modified")
+
+
+def header_drift(
+    spark: SparkSession, folder: str, aliases: Mapping[str, str] = DEFAULT_ALIASES
+) -> DataFrame:
+    """Where the headers in a drop folder differ from the feeds' columns."""
+    found = deliveries(folder, routed(listing(spark, folder), aliases))
+    return union_all(delivery.header_drift() for delivery in found)
 
 
 class Delivery:
-    """Files of a drop folder, by default all of them. Each is parsed once, on first use."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        paths: Iterable[str] | None = None,
-        aliases: Mapping[str, str] = DEFAULT_ALIASES,
-    ):
+    """Some `routed` files of a drop folder. Each is parsed once, on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, routes: Sequence[Row]):
         self.spark = spark
         self.folder = folder
-        listed = files.walk(spark, folder) if paths is None else paths
-        self.routes = [route(path, aliases) for path in listed]
-        self._readable = [file for file in self.routes if file.refusal is None]
+        self.routes = routes
+        self._readable = [file for file in routes if file.refusal is None]
 
     @property
     def feeds(self) -> list[Feed]:
@@ -67,7 +95,7 @@ class Delivery:
         return [feed for feed in FEEDS if feed.name in names]
 
     def file_report(self) -> DataFrame:
-        """One row per file: `path`, `stem`, `feed`, `status` and `record_count`."""
+        """Per file: `path`, `stem`, `feed`, `status`, `record_count`, `size` and `modified`."""
         contents = self._records.groupBy("path").agg(
             F.bool_or("broken").alias("broken"), F.max("record_no").alias("record_count")
         )
@@ -77,6 +105,8 @@ class Delivery:
             "feed",
             f"coalesce(refusal, if(broken, '{BROKEN}', '{LOADED}')) AS status",
             "coalesce(record_count, 0) AS record_count",
+            "size",
+            "modified",
         )
 
     def rows(self, feed: Feed) -> DataFrame:
@@ -130,8 +160,7 @@ class Delivery:
 
     @cached_property
     def _route_table(self) -> DataFrame:
-        schema = "path string, stem string, feed string, refusal string"
-        return literal_rows(self.spark, schema, self.routes)
+        return literal_rows(self.spark, ROUTE_SCHEMA, self.routes)
 
     @cached_property
     def _records(self) -> DataFrame:

@@ -1,54 +1,64 @@
-"""Watching the drop folder and loading each new CSV file into the raw tables."""
+"""Watching the drop folder and loading each new or mended CSV file into the raw tables."""
 
+import time
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.jobs.ingest import ingest_files
-from ordermart.sources import files
+from ordermart.jobs.ingest import load_delivery, pending_deliveries
 from ordermart.sources.lake import Lake
-from ordermart.sources.landing import DEFAULT_ALIASES, SKIPPED, route
+from ordermart.sources.landing import DEFAULT_ALIASES
+from ordermart.sources.scratch import scratch_folder
 from ordermart.streaming.base import POLL_SECONDS, trigger
 
 FILES_PER_POLL = 10
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_folder(
-    folder: str,
-    lake: Lake,
-    poll_seconds: float | None = POLL_SECONDS,
-    files_per_poll: int = FILES_PER_POLL,
-    aliases: Mapping[str, str] = DEFAULT_ALIASES,
-) -> StreamingQuery:
-    """Start or resume loading. Files must appear in the folder whole, and are left there.
+class FolderWatcher:
+    """A running `query` that loads up to `files_per_poll` files at every poll.
 
-    The stream carries only file names; each batch of them is loaded like a batch ingest, whose
-    file log makes a replay harmless. Spark's file source does not look into folders whose name
-    starts with a dot or an underscore, so files in those are picked up at each start instead.
+    Files must appear in the folder whole, and are left there. Without `poll_seconds` it works off
+    what is there, that many files at a time, and ends. As a context manager it stops on leaving.
+
+    Spark's file source would not do: it never looks at a path twice, nor into folders whose name
+    starts with a dot or an underscore. So the stream supplies only the beat, and each micro-batch
+    compares the folder with the lake's file log. That log is published with the rows, which makes
+    it the job's progress and any replay or restart harmless.
     """
-    spark = lake.spark
-    root = files.qualified(spark, folder).rstrip("/")
-    unlisted = [
-        path
-        for path in files.walk(spark, root)
-        if ("/." in f"/{path}" or "/_" in f"/{path}") and route(path, aliases).refusal != SKIPPED
-    ]
-    if unlisted:
-        ingest_files(root, lake, unlisted, aliases)
-
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        paths = [file.path.removeprefix(f"{root}/") for file in batch.collect()]
-        ingest_files(root, lake, paths, aliases)
-
-    # By default the source ignores a file whose modification time is a week behind the newest.
-    names = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_poll, maxFileAge="36500d")
-        .load(files.literal(root))
-        .select("path")
-    )
-    writer = names.writeStream.foreachBatch(load).trigger(**trigger(poll_seconds))
-    return writer.start(checkpointLocation=f"{lake.raw.root}/_checkpoints/files")
+
+    def __init__(
+        self,
+        folder: str,
+        lake: Lake,
+        poll_seconds: float | None = POLL_SECONDS,
+        files_per_poll: int = FILES_PER_POLL,
+        aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    ):
+        self._folder, self._lake, self._aliases = folder, lake, aliases
+        self._files_per_poll = files_per_poll
+        self._loads_per_poll = None if poll_seconds is None else 1
+        self._complete_as_of = float("-inf")
+        beat = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = beat.writeStream.foreachBatch(self._poll).trigger(**trigger(poll_seconds))
+        self.query = writer.start(checkpointLocation=scratch_folder(lake.spark, "watcher"))
+
+    def catch_up(self) -> None:
+        """Wait until every file that is in the folder now has been dealt with, or the query ends."""
+        asked_at = time.monotonic()
+        while not self.query.awaitTermination(0.05) and self._complete_as_of < asked_at:
+            continue
+
+    def __enter__(self) -> "FolderWatcher":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.query.stop()
+
+    def _poll(self, _beat: DataFrame, _batch_id: int) -> None:
+        listed_at = time.monotonic()
+        pending = pending_deliveries(self._folder, self._lake, self._aliases, self._files_per_poll)
+        for delivery in islice(pending, self._loads_per_poll):
+            load_delivery(delivery, self._lake)
+            if len(delivery.routes) < self._files_per_poll:
+                self._complete_as_of = listed_at

@@ -2,18 +2,21 @@
 
 import csv
 import io
+import os
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ordermart.feeds import SELLERS, TRANSLATIONS
-from ordermart.jobs.ingest import ingest_files, stored_records
+from ordermart.jobs.ingest import ingest_files, load_delivery, stored_records
 from ordermart.schemas import FILE_LOG
 from ordermart.sources.csv_records import WHITE_SPACE, csv_records
 from ordermart.sources.lake import RawTables
-from ordermart.sources.landing import Delivery, route
+from ordermart.sources.landing import deliveries, file_report, header_drift, listing, routed
 from ordermart.sources.layer import Change
-from ordermart.streaming.ingest import watch_folder
+from ordermart.sources.literals import literal_rows
+from ordermart.streaming.ingest import FolderWatcher
 from tests.support import rows, settings
 
 HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -34,6 +37,10 @@ def drop(tmp_path):
     return write
 
 
+def whole_folder(spark, folder):
+    return next(deliveries(folder, routed(listing(spark, folder))))
+
+
 def seller_ids(lake):
     return [seller for (seller,) in rows(lake.raw.read(SELLERS.raw_table), "seller_id")]
 
@@ -50,8 +57,8 @@ def seller_ids(lake):
         ("_orders.csv", ("_orders", None, "unrouted")),
     ],
 )
-def test_routing(path, expected):
-    assert route(path)[1:] == expected
+def test_routing(spark, path, expected):
+    assert rows(routed(literal_rows(spark, "path string", [(path,)]))) == [(path, *expected)]
 
 
 @pytest.mark.parametrize("block_bytes", ["97", "128m"])
@@ -78,21 +85,31 @@ def test_records_survive_a_round_trip_however_the_file_is_split(spark, drop, lin
 
 def test_a_very_long_quoted_field(spark, drop):
     folder = drop({"sellers.csv": HEADER + 's,1,"' + 'a""' * 100_000 + '",SP\n'})
-    assert rows(Delivery(spark, folder).rows(SELLERS), "seller_city") == [('a"' * 100_000,)]
+    assert rows(whole_folder(spark, folder).rows(SELLERS), "seller_city") == [('a"' * 100_000,)]
 
 
-def test_two_stray_quotes_cannot_make_one_record_of_a_file(spark, drop, monkeypatch):
-    monkeypatch.setattr("ordermart.sources.csv_records.RUNAWAY_BYTES", 1_000)
+@pytest.mark.parametrize("block_bytes", ["300", "128m"])
+def test_only_the_parity_of_its_quotes_makes_a_file_broken(spark, drop, block_bytes):
     records = "s,1,city,SP\n" * 200
-    folder = drop({"sellers.1.csv": f'{HEADER}"{records}"', "sellers.2.csv": HEADER + records})
+    contents = [f'"{records}"', records, f'"{records}"\n' * 3, f'"{records}']
+    folder = drop({f"sellers.{n}.csv": HEADER + text for n, text in enumerate(contents)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        report = rows(file_report(spark, folder), "status", "record_count")
+    assert report == [("broken", 0), ("loaded", 1), ("loaded", 3), ("loaded", 200)]
+
+
+def test_a_record_that_spark_cannot_hold_fails_the_job(spark, drop, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.csv_records.LONGEST_VALUE", 2_000)
+    record = '"' + "line\n" * 300 + '"\n'
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        report = rows(Delivery(spark, folder).file_report(), "status", "record_count")
-    assert report == [("broken", 0), ("loaded", 200)]
+        assert file_report(spark, drop({"sellers.1.csv": record * 4})).first().status == "loaded"
+        with pytest.raises(Exception, match="too long for Spark in .*sellers.2.csv"):
+            file_report(spark, drop({"sellers.2.csv": record.replace("line", "longer line")}))
 
 
 def test_fields_are_bound_by_name(spark, drop):
     text = '\n"seller_state" , note, seller_id,seller_id\n " SP " ,x,s1,other,surplus\nRJ\n,,\n'
-    delivery = Delivery(spark, drop({"sellers.csv": text}))
+    delivery = whole_folder(spark, drop({"sellers.csv": text}))
     assert rows(delivery.rows(SELLERS), "record_no", *SELLERS.columns) == [
         (1, "s1", None, None, "SP"),
         (2, None, None, None, "RJ"),
@@ -108,7 +125,7 @@ def test_fields_are_bound_by_name(spark, drop):
 
 
 def test_a_blank_file_lacks_every_column_and_a_broken_one_has_no_drift(spark, drop):
-    drift = Delivery(spark, drop({"sellers.csv": "\n", "orders.csv": 'order_id\n"'})).header_drift()
+    drift = header_drift(spark, drop({"sellers.csv": "\n", "orders.csv": 'order_id\n"'}))
     assert rows(drift, "path", "binding") == [("sellers.csv", "missing")] * 4
 
 
@@ -145,7 +162,7 @@ def test_a_colon_in_a_file_name(spark, lake, tmp_path, watch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "category_translation:1.csv").write_text("product_category_name\nlivros\n")
     if watch:
-        watch_folder(str(tmp_path / "in"), lake, poll_seconds=None).awaitTermination()
+        FolderWatcher(str(tmp_path / "in"), lake, poll_seconds=None).query.awaitTermination()
     else:
         ingest_files(str(tmp_path / "in"), lake)
     assert rows(stored_records(RawTables(spark, lake.root))) == [
@@ -174,17 +191,49 @@ def test_a_failed_load_stores_nothing_and_can_be_repeated(lake, drop, monkeypatc
     assert seller_ids(lake) == ["s1"]
 
 
-def test_the_watcher_loads_each_file_once_also_after_a_crash(lake, drop, forget_last_commit):
-    def catch_up(contents):
-        watch_folder(drop(contents), lake, poll_seconds=None, files_per_poll=2).awaitTermination()
+def test_a_large_folder_is_listed_in_pages_and_loaded_in_batches(lake, drop, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.files.PAGE_FILES", 2)
+    folder = drop({f"{n // 3}/sellers.{n}.csv": f"{HEADER}s{n}\n" for n in range(5)})
+    for _ in range(2):
+        ingest_files(folder, lake, files_per_load=3)
+    assert seller_ids(lake) == [f"s{n}" for n in range(5)]
+    assert lake.raw.version() == 2
+
 
-    catch_up({f"a b/sellers.{n}.csv": HEADER + "s1\n" for n in range(3)})
-    forget_last_commit(f"{lake.raw.root}/_checkpoints/files")
-    catch_up({"_late/sellers.csv": HEADER + "s2\n", "sellers.csv": '"', "vendors.csv": HEADER})
-    catch_up({})
+def test_the_watcher_loads_each_file_once_also_after_a_crash(lake, drop, monkeypatch):
+    def work_off(contents):
+        FolderWatcher(drop(contents), lake, None, files_per_poll=2).query.awaitTermination()
+
+    def load_and_crash(*arguments):
+        load_delivery(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr("ordermart.streaming.ingest.load_delivery", load_and_crash)
+        work_off({f"a b/sellers.{n}.csv": HEADER + "s1\n" for n in range(3)})
+    work_off({"_late/sellers.csv": HEADER + "s2\n", "sellers.csv": '"', "vendors.csv": HEADER})
+    work_off({})
     assert seller_ids(lake) == ["s1", "s1", "s1", "s2"]
     assert rows(lake.raw.read(FILE_LOG).groupBy("status").count()) == [
         ("broken", 1),
         ("loaded", 4),
         ("unrouted", 1),
     ]
+
+
+def test_a_running_watcher_finds_hidden_folders_and_mended_files(lake, drop, tmp_path):
+    folder = drop({"sellers.1.csv": HEADER + "s1\n", "sellers.2.csv": HEADER + 's2\n"cut'})
+
+    def send(path, text):
+        (tmp_path / "draft").write_text(HEADER + text)
+        os.renames(tmp_path / "draft", f"{folder}/{path}")
+
+    with FolderWatcher(folder, lake, poll_seconds=0.05, files_per_poll=1) as watcher:
+        watcher.catch_up()
+        assert seller_ids(lake) == ["s1"]
+        send("_late/sellers.3.csv", "s3\n")
+        send("sellers.2.csv", "s2\n")
+        send("sellers.1.csv", "changed\n")
+        watcher.catch_up()
+    assert seller_ids(lake) == ["s1", "s2", "s3"]
+    assert rows(lake.raw.read(FILE_LOG).groupBy("loaded_at").count(), "count") == [(1,)] * 4
