@@ -44,12 +44,16 @@ def suggest_categories(staged_products: DataFrame, cutoff: date) -> DataFrame:
     pages = profiles.groupBy(F.expr(f"pmod(hash(category), {page_count}) AS page")).agg(
         F.collect_list(F.struct("*")).alias("profiles")
     )
+    # Every page is copied once per salt, so that no page draws all products into one task.
+    salts = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = pages.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     best_of_page = f"""array_max(transform(profiles, c ->
         named_struct('score', {_log_posterior()}, 'category', c.category)))"""
     return (
         products.where("NOT teaches")
         .withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))"))
-        .join(pages, "page", "left")
+        .withColumn("salt", F.pmod(F.hash("product_id"), F.lit(salts)))
+        .join(pages, ["page", "salt"], "left")
         .selectExpr("product_id", "actual_category", f"{best_of_page} AS best")
         .groupBy("product_id", "actual_category")
         .agg(F.max("best")["category"].alias("suggested_category"))

@@ -16,11 +16,9 @@ from ordermart.sources.scratch import materialize
 # A month counts half as much towards a state's share as one this many months later.
 SHARE_HALF_LIFE = 12
 
-# Imaginary years without a seasonal effect, which keep one odd month from setting a factor.
-SEASON_PRIOR_YEARS = 0.5
-
-# A month further above the trend than this says more about a trend near 0 than about its season.
-STRONGEST_SEASON = 2
+# Imaginary months of mean revenue and no seasonal effect, added to each month of the year. They
+# keep one odd month, or a trend near 0, from setting a factor.
+SEASON_PRIOR_MONTHS = 0.5
 
 
 def forecast_revenue(revenue_by_state: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -64,16 +62,15 @@ def _market_forecast(history: DataFrame, months: int) -> DataFrame:
     )
     same_month = "OVER (PARTITION BY pmod(step, 12))"
     line = "regr_intercept(revenue, step) OVER () + regr_slope(revenue, step) OVER () * step"
-    factor = f"least(revenue / trend, {STRONGEST_SEASON})"
+    prior = f"{SEASON_PRIOR_MONTHS} * avg(abs(revenue)) OVER ()"
+    seen, expected = (
+        f"coalesce(sum(if(step < 0, greatest({value}, 0), NULL)) {same_month}, 0) + {prior}"
+        for value in ("revenue", "trend")
+    )
     return (
         steps.join(history.groupBy("step").agg(F.sum("revenue").alias("revenue")), "step", "left")
         .selectExpr("step", "if(step < 0, coalesce(revenue, 0), NULL) AS revenue")
         .selectExpr("*", f"coalesce({line}, avg(revenue) OVER ()) AS trend")
-        .selectExpr("*", f"if(trend > 0 AND step < 0, {factor} - 1, NULL) AS excess")
-        .selectExpr(
-            "step",
-            f"""greatest(trend, 0) * (1 + coalesce(sum(excess) {same_month}, 0)
-                / (count(excess) {same_month} + {SEASON_PRIOR_YEARS})) AS market""",
-        )
+        .selectExpr("step", f"greatest(trend, 0) * try_divide({seen}, {expected}) AS market")
         .where("step >= 0")
     )

@@ -38,7 +38,9 @@ FEATURES = {
 def freight_estimate(mart: Mart, cutoff: date) -> DataFrame:
     """Learn from items bought before `cutoff`; estimate those bought from then on.
 
-    Free shipping is a promotion and says nothing about cost, so only positive charges teach.
+    Every charge teaches. The label is its inverse hyperbolic sine, which is a logarithm for usual
+    charges and also takes free shipping and refunds. Beyond the dearest known item, estimates go on
+    rising along a straight line instead of exponentially.
     """
     places = ("seller_state", "seller_region", "customer_state", "customer_region")
     result = ("order_id", "order_item_id", "freight_value")
@@ -48,10 +50,11 @@ def freight_estimate(mart: Mart, cutoff: date) -> DataFrame:
         materialize(items.where("purchase_date IS NOT NULL"), "freight-items")
         .withColumn("kg", F.col("weight_g").cast("double") / 1000)
         .withColumn("volumetric_kg", F.col("volume_cm3").cast("double") / CM3_PER_KG)
-        .selectExpr("*", *features, "ln(freight_value) AS label")
+        .selectExpr("*", *features, "asinh(freight_value) AS label")
     )
     is_past = F.expr(f"purchase_date < DATE '{cutoff}'")
-    training = described.where(is_past).where("freight_value > 0")
-    log_freight = fit(training, list(FEATURES), "label", "gaussian")
-    estimate = F.coalesce(F.exp(log_freight), F.lit(0.0))
+    training = described.where(is_past).where("freight_value IS NOT NULL")
+    score = fit(training, list(FEATURES), "label", "gaussian")
+    known = F.least(score, F.lit(training.agg(F.max("label")).first()[0]))
+    estimate = F.greatest(F.sinh(known) + F.cosh(known) * (score - known), F.lit(0.0))
     return described.where(~is_past).select(*result, estimate.alias("predicted_freight"))

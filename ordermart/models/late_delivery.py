@@ -21,17 +21,18 @@ RATINGS = {
     "destination_pace": ["customer_state"],
     "season_pace": ["purchase_month"],
 }
-FEATURES = [*RATINGS, "log_promised_days", "log_sellers"]
+FEATURES = [*RATINGS, "promise", "log_sellers"]
 
-# Longer spans are nearly always mistyped dates, and count as this many days.
-LONGEST_SPAN_DAYS = 60
+# Spans are measured on a scale from -1 to 1 on which this many days are one half. Every further
+# day counts, but a mistyped year cannot outweigh a seller's other deliveries.
+TYPICAL_SPAN_DAYS = 15
 
 
 def late_delivery_risk(mart: Mart, cutoff: date) -> DataFrame:
     """Learn from orders bought and delivered before `cutoff`; score those bought from then on."""
     rated = with_group_effects(_shipments(mart, cutoff), RATINGS, "pace", prior_weight=5)
     orders = materialize(
-        rated.groupBy("order_id", "is_late", "is_training", "is_new", "log_promised_days").agg(
+        rated.groupBy("order_id", "is_late", "is_training", "is_new", "promise").agg(
             *(F.avg(rating).alias(rating) for rating in RATINGS),
             F.ln(F.count("*")).alias("log_sellers"),
         ),
@@ -55,8 +56,8 @@ def _shipments(mart: Mart, cutoff: date) -> DataFrame:
         f"purchase_date >= DATE '{cutoff}' AS is_new",
         f"date({delivered}) < DATE '{cutoff}' AND is_late IS NOT NULL AS outcome_known",
         "outcome_known AND NOT is_new AS is_training",
-        f"{_log_days_until(estimated)} AS log_promised_days",
-        f"if(is_training, {_log_days_until(delivered)} - log_promised_days, NULL) AS pace",
+        f"{_span_until(estimated)} AS promise",
+        f"if(is_training, {_span_until(delivered)} - promise, NULL) AS pace",
     )
     orders, sellers = materialize_all(
         orders=orders.where("is_training OR is_new"),
@@ -66,5 +67,6 @@ def _shipments(mart: Mart, cutoff: date) -> DataFrame:
     return materialize(union_all([lookup(sellers, orders, "order_id"), without_items]), "shipments")
 
 
-def _log_days_until(time: str) -> str:
-    return f"log1p(greatest(least(datediff(date({time}), purchase_date), {LONGEST_SPAN_DAYS}), 0))"
+def _span_until(time: str) -> str:
+    days = f"datediff(date({time}), purchase_date)"
+    return f"coalesce({days} / (abs({days}) + {TYPICAL_SPAN_DAYS}), 0.5)"

@@ -13,7 +13,7 @@ from ordermart.operators.joins import lookup
 def fit(training: DataFrame, features: Sequence[str], label: str, family: str) -> Column:
     """Fit a `gaussian` or `binomial` model and return its prediction as an expression.
 
-    Predictions stay within the range of the training labels, and are null if there were none.
+    The prediction is null if there were no training labels.
     """
     lowest, highest = training.agg(F.min(label), F.max(label)).first()
     if lowest == highest:
@@ -24,9 +24,7 @@ def fit(training: DataFrame, features: Sequence[str], label: str, family: str) -
     ).fit(examples.select("features", label))
     terms = [f"{weight:.17e} * {name}" for weight, name in zip(model.coefficients, features)]
     score = F.expr(" + ".join([f"{model.intercept:.17e}", *terms]))
-    if family == "binomial":
-        return 1 / (1 + F.exp(-score))
-    return F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
+    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
 
 
 def with_group_effects(

@@ -1,9 +1,9 @@
 """Product recommendations from the sequence in which buyers acquire products.
 
-As with words in a sentence, two products are related if they stand close together in many buyers'
-histories. A buyer is offered what is most strongly related to one of their latest products, and
-after that the best sellers. Every step is linear in the size of the history, also for a buyer or
-product with a third of it.
+The model is a Markov chain over products, counted in both directions from every buyer's whole
+history. Each product that a buyer owns, however long ago it was bought, proposes those that the
+chain leads to, and the best sellers fill up. No step forms the pairs of a buyer's products, so the
+work stays linear also for a buyer or product with a third of the history.
 """
 
 from datetime import date
@@ -12,29 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.analytics.buyers import BUYER, of_known_buyers
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.merge import unseen_rows
 from ordermart.operators.ranking import with_running_totals
 from ordermart.plans.mart import Mart
 from ordermart.sources.scratch import materialize
 
-# How many products before and after a product make up its context.
-CONTEXT = 5
-
 # Imaginary buyers added to a product, so that one coincidence is not a strong relation.
 PRIOR_BUYERS = 20
 
 # The name of the best-seller list among the products' lists; no product has an empty id.
 BEST_SELLERS = ""
 
+# How many times deeper a list is read when its top held too few products that are new to a buyer.
+DEEPENING = 8
+
 
 def recommend_products(mart: Mart, cutoff: date, n: int = 5) -> DataFrame:
     """For each buyer before `cutoff`, the `n` best products of that time that they did not buy."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
     history = _history(mart, cutoff)
-    candidates = _requests(history, n).join(_ranked_lists(history), ["source", "place"])
     best_first = Window.partitionBy(BUYER).orderBy(*_best_first())
     return (
-        unseen_rows(candidates, history, [BUYER, "product_id"])
+        _proposals(history, materialize(_ranked_lists(history), "lists"), n)
         .groupBy(BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.max("buyers").alias("buyers"))
         .select(BUYER, F.row_number().over(best_first).alias("row_no"), "product_id")
@@ -43,7 +44,7 @@ def recommend_products(mart: Mart, cutoff: date, n: int = 5) -> DataFrame:
 
 
 def _history(mart: Mart, cutoff: date) -> DataFrame:
-    """Each buyer's products, with their `age`: 1 for the latest, up to `age_end`."""
+    """Each buyer's products, with their `age`: 1 for the latest."""
     moment = ("purchase_date", "order_id", "order_item_id")
     owned = (
         of_known_buyers(mart.items(BUYER, "product_id", *moment))
@@ -52,17 +53,15 @@ def _history(mart: Mart, cutoff: date) -> DataFrame:
         .agg(F.max(F.struct(*moment)).alias("last_bought"))
     )
     aged = with_running_totals(owned, [F.desc("last_bought")], {"age": F.lit(1)}, within=[BUYER])
-    return materialize(aged.drop("last_bought"), "history")
+    return materialize(aged.select(BUYER, "product_id", "age"), "history")
 
 
 def _ranked_lists(history: DataFrame) -> DataFrame:
-    """The products related to each `source` product, and the best sellers, by `place`."""
-    nearby = f"sequence(greatest(age - {CONTEXT}, 1), least(age + {CONTEXT}, age_end))"
-    contexts = history.selectExpr(
-        BUYER, "product_id AS source", f"explode(array_remove({nearby}, age)) AS age"
-    )
+    """Where each `source` product leads, and the best sellers, by `place` up to `place_end`."""
+    neighbours = "explode(array(age - 1, age + 1)) AS age"
+    steps = history.selectExpr(BUYER, "product_id AS source", neighbours)
     popularity = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    related = contexts.join(history, [BUYER, "age"]).groupBy("source", "product_id").count()
+    related = steps.join(history, [BUYER, "age"]).groupBy("source", "product_id").count()
     related = lookup(related, popularity.toDF("source", "source_buyers"), "source")
     related = lookup(related, popularity, "product_id").selectExpr(
         "product_id", "buyers", "source", f"count / (source_buyers + {PRIOR_BUYERS}) AS score"
@@ -72,23 +71,23 @@ def _ranked_lists(history: DataFrame) -> DataFrame:
     return with_running_totals(lists, _best_first(), {"place": F.lit(1)}, within=["source"])
 
 
-def _requests(history: DataFrame, n: int) -> DataFrame:
-    """The places to look at in each of a buyer's lists.
+def _proposals(history: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """From each of a buyer's lists, at least the `n` best products that the buyer does not own.
 
-    A buyer who owns k products finds the `n` best new ones of a list within its first `n` + k
-    places, so looking no further loses nothing. Each owned product asks for one of those places.
+    A product's score is its best in any list, so what stands further down cannot matter.
     """
-    sources = (
-        history.where(F.col("age") <= CONTEXT)
-        .groupBy(BUYER)
-        .agg(F.array_append(F.collect_list("product_id"), BEST_SELLERS).alias("sources"))
-    )
-    places = f"sequence(if(age = 1, 1, age + {n}), age + {n})"
-    return (
-        lookup(history, sources, BUYER)
-        .selectExpr(BUYER, "age", "explode(sources) AS source")
-        .selectExpr(BUYER, "source", f"explode({places}) AS place")
-    )
+    sources = f"explode(if(age = 1, array(product_id, '{BEST_SELLERS}'), array(product_id)))"
+    lengths = lists.where("place = 1").select("source", "place_end")
+    readers = lookup(history.selectExpr(BUYER, f"{sources} AS source"), lengths, "source")
+    found, depth, deeper = [], 0, 2 * n
+    while not found or not readers.isEmpty():
+        places = f"explode(sequence({depth + 1}, least(place_end, {deeper}))) AS place"
+        entries = lookup(readers.selectExpr(BUYER, "source", places), lists, ["source", "place"])
+        found.append(materialize(unseen_rows(entries, history, [BUYER, "product_id"]), "proposals"))
+        served = union_all(found).groupBy(BUYER, "source").count().where(F.col("count") >= n)
+        unserved = unseen_rows(readers.where(f"place_end > {deeper}"), served, [BUYER, "source"])
+        readers, depth, deeper = materialize(unserved, "readers"), deeper, deeper * DEEPENING
+    return union_all(found)
 
 
 def _best_first() -> list[Column]:

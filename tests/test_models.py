@@ -3,15 +3,18 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
 import pytest
 
 from ordermart.definitions import standalone
-from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
+from ordermart.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
 from ordermart.models import categories, queries
-from tests.shops import messy_shop, write_raw_tables
+from ordermart.models.forecast import forecast_revenue
+from ordermart.sources.literals import literal_rows
+from tests.shops import LOADS, messy_shop, write_raw_tables
 from tests.support import data_folder, in_order, rows, run_sql
 
 CUTOFF = f"DATE '{queries.PURCHASE_CUTOFF}'"
@@ -208,3 +211,45 @@ def test_the_forecast_beats_the_historical_mean(spark, large):
     error = sum(abs(forecast - actual) for _, forecast, actual in months)
     baseline_error = sum(abs(means[state] - actual) for state, _, actual in months)
     assert error <= 0.8 * baseline_error
+
+
+def test_a_threefold_peak_is_forecast_in_full(spark):
+    history = [
+        ("SP", year, month, Decimal(300 if month == 11 else 100))
+        for year in range(2015, 2024)
+        for month in range(1, 13)
+    ]
+    schema = "state string, year int, month int, total_revenue decimal(20,2)"
+    forecast = forecast_revenue(literal_rows(spark, schema, history), queries.PURCHASE_CUTOFF)
+    found = [revenue for _, revenue in rows(forecast, "month", "forecast_revenue")]
+    assert found == pytest.approx([100, 300, 100], rel=0.06)
+
+
+def shop_of_sales(folder, sales, grams=None):
+    """One order per (buyer, product, day, freight)."""
+    loaded, grams = LOADS[0], grams or {}
+    shop = defaultdict(list, {SELLERS: [("s", None, None, "SP", loaded)]})
+    for n, (buyer, product, day, freight) in enumerate(sales):
+        shop[ORDERS].append((f"o{n}", buyer, "new", str(day), None, None, None, str(day), loaded))
+        shop[ITEMS].append((f"o{n}", "1", product, "s", None, "10", str(freight), loaded))
+        shop[CUSTOMERS].append((buyer, buyer, None, None, "SP", loaded))
+        shop[PRODUCTS].append((product, *[None] * 4, grams.get(product), *[None] * 3, loaded))
+    return write_raw_tables(folder, shop)
+
+
+def test_the_oldest_purchase_still_leads_to_a_recommendation(spark, tmp_path):
+    sales = [("loyal", f"p{n}", date(2023, 1, n + 1), 1) for n in range(30)]
+    for buyer in "abc":
+        sales += [(buyer, "p0", date(2023, 2, 1), 1), (buyer, "sequel", date(2023, 2, 2), 1)]
+    sales += [(f"passer-by {n}", "best seller", date(2023, 3, 1), 1) for n in range(9)]
+    offers = queries.product_recommendations(spark, shop_of_sales(tmp_path, sales), n=1)
+    assert rows(offers.where("customer_unique_id = 'loyal'"), "product_id") == [("sequel",)]
+
+
+def test_free_shipping_teaches_and_a_heavier_item_costs_more_than_any_before(spark, tmp_path):
+    charges = {"100": 0, "1000": 2, "3000": 8, "9000": 30}
+    sales = [("b", grams, date(2023, 1, 1), charge) for grams, charge in charges.items()] * 5
+    sales += [("b", grams, date(2023, 11, 1), "") for grams in ("100", "15000")]
+    folder = shop_of_sales(tmp_path, sales, {grams: grams for _, grams, _, _ in sales})
+    (light,), (heavy,) = rows(queries.freight_estimate(spark, folder), "predicted_freight")
+    assert light < 0.2 and heavy > 31
