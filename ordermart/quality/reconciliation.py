@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.feeds import ITEMS, PAYMENTS
-from ordermart.functions.measures import MONEY_TOTAL, or_zero
+from ordermart.functions.measures import MONEY_TOTAL, line_total, or_zero
 from ordermart.operators.joins import lookup, union_all
 from ordermart.plans.mart import Mart
 
@@ -28,33 +28,34 @@ def unbalanced_orders(mart: Mart) -> DataFrame:
 
 
 def revenue_bridge(mart: Mart) -> DataFrame:
-    """Staged payments and item prices by the first reason that keeps them out of their report.
+    """For each `report`, its staged rows by their `fate`: reported, or the first reason why not.
 
-    Per feed, the rows add up to the staging table. `reported` payments are those of the monthly
-    revenue report, and `reported` items those of the category report.
+    Each bridge is in its report's own measure: payments, price plus freight, or price. So the
+    `reported` amount is the report's total revenue, and all fates add up to the staging table.
     """
     sellers = mart.sellers("seller_id").withColumn("seller", F.lit(True))
     products = mart.products("product_id", "category_name_en").withColumn("product", F.lit(True))
-    items = lookup(mart.staged(ITEMS), sellers, "seller_id", "left")
-    items = lookup(items, products, "product_id", "left").selectExpr(
-        f"'{ITEMS.name}' AS feed",
-        "order_id",
-        "price AS amount",
-        """CASE WHEN product IS NULL THEN 'no_product'
-                WHEN seller IS NULL THEN 'no_seller'
-                WHEN category_name_en IS NULL THEN 'no_translation'
-                ELSE 'reported' END AS item_fate""",
-    )
-    payments = mart.staged(PAYMENTS).selectExpr(
-        f"'{PAYMENTS.name}' AS feed", "order_id", "payment_value AS amount"
-    )
-    orders = mart.orders("order_id", "purchase_date").selectExpr(
-        "order_id", "if(purchase_date IS NULL, 'no_purchase_date', 'reported') AS order_fate"
-    )
-    fate = "if(order_fate IS NULL, 'no_order', coalesce(item_fate, order_fate)) AS fate"
+    total = line_total(F.col("price"), F.col("freight_value"))
+    items = mart.staged(ITEMS).withColumn("total", total)
+    items = lookup(lookup(items, sellers, "seller_id", "left"), products, "product_id", "left")
+    unknown = "CASE WHEN product IS NULL THEN 'no_product' WHEN seller IS NULL THEN 'no_seller' END"
+    items = items.withColumn("unknown", F.expr(unknown))
+    payments = mart.staged(PAYMENTS).selectExpr("order_id", "payment_value", "true AS is_payment")
+    orders = mart.orders("order_id", "purchase_date").withColumn("known_order", F.lit(True))
+    # Per report: whether the row is its kind, its amount, and what else keeps it out.
+    bridges = """stack(3,
+        'revenue_by_state', is_payment, payment_value,
+            if(purchase_date IS NULL, 'no_purchase_date', NULL),
+        'top_categories', is_payment IS NULL, total,
+            coalesce(unknown, if(category_name_en IS NULL, 'no_translation', NULL)),
+        'seller_performance', is_payment IS NULL, price, unknown
+    ) AS (report, applies, amount, obstacle)"""
+    fate = "if(known_order, coalesce(obstacle, 'reported'), 'no_order') AS fate"
     return (
         lookup(union_all([items, payments]), orders, "order_id", "left")
-        .groupBy("feed", F.expr(fate))
+        .selectExpr("known_order", bridges)
+        .where("applies")
+        .groupBy("report", F.expr(fate))
         .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
     )
 

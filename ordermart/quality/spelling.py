@@ -15,9 +15,10 @@ NAME = TRANSLATIONS.id_column
 def category_corrections(mart: Mart) -> DataFrame:
     """For each unknown category, the translated one that is at most one typo away, if any.
 
-    Case and surrounding spaces are ignored; a typo is one character added, missing or wrong. Names
-    are not compared pair by pair. Each yields its patterns with one wildcard, and two names share a
-    pattern exactly if they are that close. The closest name wins, then the smallest.
+    Case is ignored, and so is whether spaces, hyphens or underscores part and surround the words. A
+    typo is one character added, missing or wrong. Names are not compared pair by pair. Each yields
+    its patterns with one wildcard, and two names share a pattern exactly if they are that close.
+    The closest name wins, then the smallest.
     """
     products, translations = mart.staged(PRODUCTS), mart.staged(TRANSLATIONS)
     unknown = broken_foreign_keys(products.where(f"{NAME} != ''"), translations, [NAME])
@@ -42,6 +43,5 @@ def _patterns(names: DataFrame) -> DataFrame:
         transform(sequence(-1, length(plain)), i -> struct(plain AS rest, i AS wildcard)),
         transform(sequence(0, length(plain)), i ->
             struct(concat(left(plain, i), substr(plain, i + 2)) AS rest, i AS wildcard)))"""
-    return names.selectExpr("*", f"lower(trim({NAME})) AS plain").selectExpr(
-        "*", f"explode({patterns}) AS pattern"
-    )
+    plain = f"trim(regexp_replace(lower({NAME}), '[ _-]+', ' ')) AS plain"
+    return names.selectExpr("*", plain).selectExpr("*", f"explode({patterns}) AS pattern")
