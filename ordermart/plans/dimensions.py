@@ -7,6 +7,7 @@ from ordermart.functions import dates
 from ordermart.functions.measures import product_volume
 from ordermart.functions.regions import CUSTOMER_REGIONS, SELLER_REGIONS, Regions, state_region
 from ordermart.operators.joins import lookup
+from ordermart.schemas import DIM_PRODUCTS
 
 ADDRESS = ("zip_code_prefix", "city", "state")
 
@@ -47,21 +48,25 @@ def sellers(staged: DataFrame, regions: Regions = SELLER_REGIONS) -> DataFrame:
 
 def products(staged: DataFrame, translations: DataFrame) -> DataFrame:
     """Staged products with their volume and English category; untranslated products stay."""
-    english = translations.select("product_category_name", "product_category_name_english")
+    english = translations.selectExpr(
+        "product_category_name AS category_name_pt",
+        "product_category_name_english AS category_name_en",
+    )
+    translated = lookup(untranslated_products(staged), english, "category_name_pt", "left")
+    return translated.select(*DIM_PRODUCTS.columns[1:])
+
+
+def untranslated_products(staged: DataFrame) -> DataFrame:
+    """`products` without the English category, which needs no join."""
     sizes = (F.col(f"product_{side}_cm") for side in ("length", "height", "width"))
-    return (
-        lookup(staged, english, "product_category_name", "left")
-        .withColumn("volume_cm3", product_volume(*sizes))
-        .selectExpr(
-            "product_id",
-            "product_category_name AS category_name_pt",
-            "product_category_name_english AS category_name_en",
-            "product_name_lenght AS name_length",
-            "product_description_lenght AS description_length",
-            "product_photos_qty AS photos_qty",
-            "product_weight_g AS weight_g",
-            "volume_cm3",
-        )
+    return staged.withColumn("volume_cm3", product_volume(*sizes)).selectExpr(
+        "product_id",
+        "product_category_name AS category_name_pt",
+        "product_name_lenght AS name_length",
+        "product_description_lenght AS description_length",
+        "product_photos_qty AS photos_qty",
+        "product_weight_g AS weight_g",
+        "volume_cm3",
     )
 
 

@@ -33,12 +33,9 @@ def orders(staged: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_calendar_keys(staged: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Look the four date keys up in a stored calendar, which may have gaps; null if absent.
-
-    The calendar is broadcast: it cannot exceed the 3.7 million days of the years 1 to 9999.
-    """
+    """Look the four date keys up in a stored calendar, which may have gaps; null if absent."""
     for key, time in DATE_ROLES.items():
-        days = F.broadcast(calendar.selectExpr("full_date", f"date_id AS {key}"))
+        days = calendar.selectExpr("full_date", f"date_id AS {key}")
         staged = staged.join(days, F.expr(f"full_date = date({time})"), "left").drop("full_date")
     return staged
 

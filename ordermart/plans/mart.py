@@ -31,7 +31,7 @@ from ordermart.feeds import (
 from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.merge import with_surrogate_key
 from ordermart.plans import dimensions, facts
-from ordermart.plans.staging import stage
+from ordermart.plans.staging import stage, typed_rows
 from ordermart.sources.lake import Lake, RawTables, Tables
 from ordermart.sources.scratch import materialize
 
@@ -143,6 +143,19 @@ class DerivedMart(Mart):
             rows = dimensions.products(self.staged(PRODUCTS), self.staged(TRANSLATIONS))
         return _select(rows, table, table.columns) if keyed else rows
 
+    def customers(self, *columns: str) -> DataFrame:
+        return self._ids(CUSTOMERS) if columns == CUSTOMERS.key else super().customers(*columns)
+
+    def sellers(self, *columns: str) -> DataFrame:
+        return self._ids(SELLERS) if columns == SELLERS.key else super().sellers(*columns)
+
+    def products(self, *columns: str) -> DataFrame:
+        if columns == PRODUCTS.key:
+            return self._ids(PRODUCTS)
+        if _among(columns, ["product_key", "category_name_en"]):
+            return super().products(*columns)
+        return dimensions.untranslated_products(self.staged(PRODUCTS)).select(*columns)
+
     def orders(self, *columns: str) -> DataFrame:
         staged = self.staged(ORDERS)
         if _among(columns, ["purchase_date", *facts.DATE_ROLES]):
@@ -171,6 +184,10 @@ class DerivedMart(Mart):
             self.staged(ITEMS), self.products("product_id"), self.sellers("seller_id")
         )
 
+    def _ids(self, feed: Feed) -> DataFrame:
+        """The staged ids. Which version of each is the first does not matter for them."""
+        return typed_rows(self._raw[feed], feed).select(feed.id_column).distinct()
+
 
 class StoredMart(Mart):
     """The warehouse of a lake. A table is joined only if one of its columns is asked for.
