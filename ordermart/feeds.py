@@ -43,6 +43,10 @@ class Feed:
     def quarantine_table(self) -> str:
         return f"quarantine_{self.name}"
 
+    @property
+    def intake_table(self) -> str:
+        return f"intake_{self.name}"
+
     @property
     def raw_schema(self) -> str:
         """All text, then the load time and, for rows that came from a file, their place in it."""

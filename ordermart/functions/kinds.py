@@ -23,7 +23,7 @@ class Text:
     sql_type = "string"
     reason = "too_long"
 
-    def accepts(self, column: str) -> str:
+    def accepts(self, column: str, typed: str | None = None) -> str:
         """A predicate for whether a non-empty value is valid."""
         return f"length({column}) <= {self.max_length}"
 
@@ -41,9 +41,13 @@ class Parsed:
     pattern: str
     conversion: str = "try_cast({column} AS {sql_type})"
 
-    def accepts(self, column: str) -> str:
-        """A predicate for whether a non-empty value is well spelled and within range."""
-        return rf"({column} RLIKE r'\A\s*{self.pattern}\s*\z' AND {self.typed(column)} IS NOT NULL)"
+    def accepts(self, column: str, typed: str | None = None) -> str:
+        """A predicate for whether a non-empty value is well spelled and within range.
+
+        `typed` names the converted value, if the caller has it already.
+        """
+        typed = typed or self.typed(column)
+        return rf"({column} RLIKE r'\A\s*{self.pattern}\s*\z' AND {typed} IS NOT NULL)"
 
     def typed(self, column: str) -> str:
         """The staged value of valid text."""

@@ -29,8 +29,9 @@ def run_daily(
     Each task publishes all or nothing and is safe to repeat. Passing the `run_id` of a failed run
     resumes it at the task that failed. With an `endpoint`, the export also indexes the documents.
 
-    With `new_loads_only`, the history is not validated and exported again: only the loads since the
-    last run are staged, and only the documents they change are exported. The tables are the same.
+    With `new_loads_only`, the history is not validated and exported again: only raw rows that came
+    since the last run are staged, and only the documents they change are exported. The tables
+    are the same, in whatever order and parts the loads arrive.
     """
     run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     log.info("starting run %s", run_id)

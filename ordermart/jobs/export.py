@@ -5,12 +5,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from ordermart.operators.merge import unseen_rows
 from ordermart.plans.documents import order_documents
 from ordermart.plans.mart import ChangedOrders, StoredMart
 from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_endpoint import Endpoint, RequestLimits, receipt_totals, send_pairs
 from ordermart.sources.bulk_files import bulk_pairs, read_bulk_files, write_bulk_files
 from ordermart.sources.lake import Lake
+from ordermart.sources.layer import Change
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +49,8 @@ def export_documents(
     with lake.documents.change() as change:
         exported_run_no = change.notes.get("run_no") if changed_only else None
         mart = ChangedOrders(lake, exported_run_no) if exported_run_no else StoredMart(lake)
-        sent = change.upsert(DOCUMENTS, order_documents(mart), [DOCUMENT_ID])
+        store = Change.upsert if exported_run_no else _upsert_nearly_all
+        sent = store(change, DOCUMENTS, order_documents(mart), [DOCUMENT_ID])
         change.clear(BULK_FILES)
         write_bulk_files(sent, change.add_folder(BULK_FILES), index, DOCUMENT_ID)
         if endpoint:
@@ -72,3 +75,12 @@ def index_documents(
     level = logging.WARNING if totals.errors else logging.INFO
     log.log(level, "sent %d documents, %d were refused", totals.items_sent, totals.items_failed)
     return receipts
+
+
+def _upsert_nearly_all(change: Change, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """An upsert that writes the few rows that stay, and so leaves readers nothing to mask."""
+    had_rows, before = bool(change.paths(table)), change.read(table)
+    sent = change.replace(table, rows)
+    if had_rows:
+        change.append(table, unseen_rows(before, sent, key))
+    return sent

@@ -1,25 +1,28 @@
 """Rebuilding or extending the staging layer from the raw tables."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermart.feeds import Feed
+from ordermart.jobs.task_log import PermanentError
 from ordermart.operators.joins import union_all
 from ordermart.operators.merge import unseen_rows
-from ordermart.plans.staging import has_key, quarantined_rows, stage
+from ordermart.plans.staging import has_key, quarantined_rows, stage, stage_or_reject
 from ordermart.session import concurrently
-from ordermart.sources.lake import Lake, Tables, loaded_after
-from ordermart.sources.layer import Snapshot
+from ordermart.sources.lake import Lake, Tables
+from ordermart.sources.layer import Change
 from ordermart.sources.literals import literal_rows
+from ordermart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-class InvalidRowsError(ValueError):
+class InvalidRowsError(PermanentError, ValueError):
     """A strict rebuild met invalid rows. `invalid_rows` counts them for each feed that has any."""
 
     def __init__(self, findings: list[Row]):
@@ -41,35 +44,23 @@ def rebuild_staging(raw: Tables, lake: Lake, strict: bool = False) -> Tables:
     """
     if strict:
         require_valid(raw)
-    tables = {}
-    for feed, rows in raw.items():
-        tables[feed.staged_table] = stage(rows, feed)
-        tables[feed.quarantine_table] = quarantined_rows(rows, feed)
     with lake.staging.change() as change:
-        writes = [partial(change.replace, name, rows) for name, rows in tables.items()]
-        stored = dict(zip(tables, concurrently(lake.spark, writes)))
-    return {feed: stored[feed.staged_table] for feed in raw}
+        concurrently(lake.spark, [partial(_rebuild, change, *table) for table in raw.items()])
+    return {feed: change.read(feed.staged_table) for feed in raw}
 
 
 def extend_staging(raw: Tables, lake: Lake, strict: bool = False) -> None:
-    """Stage only the loads that are later than all that staging and the quarantine hold.
+    """Stage only the raw rows that are new, and leave the tables as a rebuild would.
 
-    The first version of a key wins, so a later load can only add keys, and the tables end up as a
-    rebuild would leave them. This needs loads to appear whole and in the order of their stamps, as
-    those of `ingest_files` do.
+    Staging records how many rows it took from each file under each load stamp, so a load may come
+    in parts and later than newer ones. A feed is rebuilt if it has no such record, or if raw rows
+    that it took have since been moved or changed in number.
     """
     with lake.staging.change() as change:
-        latest = _latest_loads(change, raw)
-        lookups = [partial(loaded_after, raw[feed], stamp) for feed, stamp in latest.items()]
-        new = dict(raw) | dict(zip(latest, concurrently(lake.spark, lookups)))
+        intakes = concurrently(lake.spark, [partial(_Intake, change, *own) for own in raw.items()])
         if strict:
-            require_valid(new)
-        tables = {}
-        for feed, rows in new.items():
-            stored = change.read(feed.staged_table)
-            tables[feed.staged_table] = unseen_rows(stage(rows, feed), stored, feed.key)
-            tables[feed.quarantine_table] = quarantined_rows(rows, feed)
-        concurrently(lake.spark, [partial(change.append, *table) for table in tables.items()])
+            require_valid({intake.feed: intake.new_rows for intake in intakes})
+        concurrently(lake.spark, [intake.stage for intake in intakes])
 
 
 def try_strict_rebuild(raw: Tables, lake: Lake) -> DataFrame:
@@ -125,12 +116,66 @@ def row_accounts(raw: Tables, lake: Lake) -> DataFrame:
     return union_all(fates).groupBy("feed").agg(*map(F.expr, counts))
 
 
-def _latest_loads(staging: Snapshot, feeds: Collection[Feed]) -> dict[Feed, str]:
-    """The latest load stamp, as text, of each feed that has a staged or quarantined row."""
-    stamps = union_all(
-        staging.read(table).selectExpr(f"'{feed.name}' AS feed", "loaded_at")
-        for feed in feeds
-        for table in (feed.staged_table, feed.quarantine_table)
-    )
-    latest = dict(stamps.groupBy("feed").agg(F.max("loaded_at").cast("string")).collect())
-    return {feed: latest[feed.name] for feed in feeds if feed.name in latest}
+def _rebuild(change: Change, feed: Feed, rows: DataFrame) -> None:
+    change.clear(feed.intake_table)
+    change.clear(feed.staged_table)
+    rejected = change.append_accepted(feed.staged_table, stage_or_reject(rows, feed))
+    change.replace(feed.quarantine_table, rejected)
+
+
+class _Intake:
+    """One feed's raw rows, held against the record of what staging has taken in."""
+
+    PORTION = ["origin", "loaded_at"]
+
+    def __init__(self, change: Change, feed: Feed, rows: DataFrame):
+        self.feed, self._change, self._rows = feed, change, rows
+        traced = _with_origin(rows)
+        portions = traced.groupBy(self.PORTION).agg(
+            F.count("*").alias("raw_rows"), F.min("written").alias("written")
+        )
+        portions, taken = materialize(portions, "portions"), change.read(feed.intake_table)
+        self._continues = bool(change.paths(feed.intake_table)) and (
+            unseen_rows(taken, portions, taken.columns).isEmpty()
+        )
+        self._portions, self.new_rows = portions, rows
+        if self._continues:
+            self._portions = unseen_rows(portions, taken, self.PORTION)
+            # A bound on the files' age keeps Spark from even opening the older ones.
+            oldest = self._portions.agg(F.min("written")).first()[0]
+            recent = traced.where(F.col("written") >= oldest)
+            self.new_rows = recent.join(self._portions, self.PORTION, "semi").select(*rows.columns)
+
+    def stage(self) -> None:
+        """Take the new rows in."""
+        if not self._continues:
+            _rebuild(self._change, self.feed, self._rows)
+        elif self._portions.isEmpty():
+            return
+        else:
+            self._merge()
+        self._change.append(self.feed.intake_table, self._portions)
+
+    def _merge(self) -> None:
+        """Add unseen keys. One whose new version may be its first is staged anew from all rows."""
+        change, feed, key = self._change, self.feed, list(self.feed.key)
+        judged = materialize(stage_or_reject(self.new_rows, feed), "new-rows")
+        change.append(feed.quarantine_table, judged.dropna(subset="rejected").select("rejected.*"))
+        offered, stored = judged.where("rejected IS NULL"), change.read(feed.staged_table)
+        change.append(feed.staged_table, unseen_rows(offered, stored, key))
+        rivals = offered.join(stored.selectExpr(*key, "loaded_at AS staged_at"), key)
+        contested = materialize(rivals.where("loaded_at <= staged_at").select(key), "contested")
+        if not contested.isEmpty():
+            ids = contested.select(feed.id_column)
+            versions = materialize(self._rows.join(ids, feed.id_column, "semi"), "versions")
+            change.upsert(feed.staged_table, stage(versions, feed), key)
+
+
+def _with_origin(raw: DataFrame) -> DataFrame:
+    """Add each row's `origin`, its CSV or else Parquet file, and when the latter was `written`."""
+    try:
+        file = raw.metadataColumn("_metadata")
+        path, written = file["file_path"], F.unix_micros(file["file_modification_time"])
+    except AnalysisException:
+        path, written = F.lit(""), F.lit(0)
+    return raw.withColumns({"origin": F.coalesce("source_path", path), "written": written})

@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 SUCCEEDED, FAILED = "succeeded", "failed"
 
 
+class PermanentError(Exception):
+    """A failure that the data causes, so that waiting and trying again cannot help."""
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a failed task is tried again, and after what wait."""
@@ -54,7 +58,7 @@ class TaskLog:
                 task()
             except Exception as error:
                 self._record(name, FAILED, repr(error))
-                if not retries_left:
+                if not retries_left or isinstance(error, PermanentError):
                     raise
                 time.sleep(retry.wait_seconds)
             else:

@@ -72,8 +72,26 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     return first_versions(typed_rows(raw, feed), feed)
 
 
-def _passes(feed: Feed, column: str) -> str:
-    accepted = feed.kinds[column].accepts(column)
+def stage_or_reject(raw: DataFrame, feed: Feed) -> DataFrame:
+    """`stage` and `quarantined_rows` from one pass. A quarantined row is in the struct `rejected`.
+
+    Each value is converted once, and the reasons are worked out only for the few invalid rows.
+    """
+    typed = [f"{kind.typed(column)} AS {column}" for column, kind in feed.kinds.items()]
+    rejected = F.when(~F.col("valid"), F.struct(*raw.columns, violations(feed).alias("violations")))
+    judged = (
+        raw.where(has_key(feed))
+        .select("*", F.struct(*map(F.expr, typed)).alias("typed"))
+        .withColumn("valid", F.expr(" AND ".join(_passes(feed, c, "typed") for c in feed.columns)))
+        .select("typed.*", *_arrival(raw), rejected.alias("rejected"))
+        .selectExpr("*", "if(rejected IS NULL, -1, monotonically_increasing_id()) AS loner")
+    )
+    # Every invalid row is alone in its group, so it survives and displaces nothing.
+    return first_versions(judged, feed, within=("loner",)).drop("loner")
+
+
+def _passes(feed: Feed, column: str, typed_struct: str | None = None) -> str:
+    accepted = feed.kinds[column].accepts(column, typed_struct and f"{typed_struct}.{column}")
     if column == feed.number_column:
         return accepted
     return f"({column} IS NULL OR {column} = '' OR {accepted})"

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
+
 
 @dataclass(frozen=True)
 class StarTable:
@@ -144,7 +146,8 @@ FACT_PAYMENTS = StarTable(
     {"order_key": FACT_ORDERS},
 )
 
-FACTS = (FACT_ORDERS, FACT_ITEMS, FACT_PAYMENTS)
+FACT_FEEDS = {FACT_ORDERS: ORDERS, FACT_ITEMS: ITEMS, FACT_PAYMENTS: PAYMENTS}
+FACTS = tuple(FACT_FEEDS)
 STAR = (DIM_DATE, DIM_CUSTOMERS, DIM_SELLERS, DIM_PRODUCTS, *FACTS)
 
 REPORT_SCHEMAS = {
@@ -164,6 +167,13 @@ REPORT_SCHEMAS = {
     ),
 }
 
+# The order in which SQL readers get each report. An unknown revenue leads, where it gets noticed.
+REPORT_ORDER = {
+    "revenue_by_state": "year, month, total_revenue DESC NULLS FIRST, state NULLS LAST",
+    "top_categories": "total_revenue DESC NULLS FIRST, category NULLS LAST",
+    "seller_performance": "total_revenue DESC NULLS FIRST, seller_id NULLS LAST",
+}
+
 DOCUMENTS = "order_documents"
 DOCUMENT_TYPES = {
     "order_id": "string",
@@ -176,6 +186,9 @@ DOCUMENT_TYPES = {
 }
 DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_TYPES.items())
 
+# What staging has taken in so far of each feed: the raw rows by their file and load stamp.
+INTAKE_SCHEMA = "origin string, loaded_at timestamp_ntz, raw_rows bigint"
+
 FILE_LOG = "landing_files"
 FILE_LOG_SCHEMA = (
     "path string, stem string, feed string, status string, record_count bigint, "

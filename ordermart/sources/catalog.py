@@ -1,39 +1,35 @@
 """Publishing a lake in Spark's catalog, for SQL clients that do not use this package."""
 
+from collections.abc import Iterable
+
 from ordermart.feeds import FEEDS
 from ordermart.schemas import DOCUMENTS, REPORT_SCHEMAS, STAR
-from ordermart.sources import files
 from ordermart.sources.lake import Lake
-from ordermart.sources.layer import Snapshot, no_rows_sql
+from ordermart.sources.layer import Layer
 
 
-def publish_views(lake: Lake, prefix: str = "") -> None:
-    """Create the schemas `raw`, `staging` and `warehouse`, with one view per table.
+def publish_views(lake: Lake, prefix: str = "", layers: Iterable[Layer] | None = None) -> None:
+    """Create a view in `raw`, `staging` or `warehouse` for each table of `layers`, or of all.
 
-    Feeds go by their own name, as in `staging.orders`, and reports as in
-    `warehouse.vw_top_categories`. The views show the lake as it is now and stay so until they are
-    published again, so SQL clients never see a run that is under way.
+    Feeds go by their own name, as in `staging.orders`, and reports, which come in report order, as
+    in `warehouse.vw_top_categories`. The views show the lake as it is now and stay so until they
+    are published again, so SQL clients never see a run that is under way.
     """
-    layers = [
-        (lake.raw, "raw", {feed.name: feed.raw_table for feed in FEEDS}),
-        (lake.staging, "staging", {feed.name: feed.staged_table for feed in FEEDS}),
-        (lake.warehouse, "warehouse", {table.name: table.name for table in STAR}),
-        (lake.reports, "warehouse", {f"vw_{report}": report for report in REPORT_SCHEMAS}),
-        (lake.documents, "warehouse", {DOCUMENTS: DOCUMENTS}),
-    ]
-    for layer, schema, views in layers:
+    names = {
+        lake.raw: ("raw", {feed.name: feed.raw_table for feed in FEEDS}),
+        lake.staging: ("staging", {feed.name: feed.staged_table for feed in FEEDS}),
+        lake.warehouse: ("warehouse", {table.name: table.name for table in STAR}),
+        lake.reports: ("warehouse", {f"vw_{report}": report for report in REPORT_SCHEMAS}),
+        lake.documents: ("warehouse", {DOCUMENTS: DOCUMENTS}),
+    }
+    for layer in layers or lake.layers:
+        schema, views = names[layer]
         snapshot, namespace = layer.snapshot(), _quoted(prefix + schema)
         lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         for view, table in views.items():
-            rows = _rows_sql(snapshot, table)
+            rows = snapshot.select_statement(table)
             lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {rows}")
 
 
-def _rows_sql(snapshot: Snapshot, table: str) -> str:
-    paths = (files.literal(files.qualified(snapshot.spark, path)) for path in snapshot.paths(table))
-    scans = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in paths)
-    return scans or no_rows_sql(snapshot.layer.schemas[table])
-
-
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -3,9 +3,7 @@
 from collections.abc import Iterator, Mapping
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.feeds import FEEDS, Feed
@@ -32,12 +30,15 @@ class Lake:
             spark,
             f"{root}/staging",
             {feed.staged_table: feed.staged_schema for feed in FEEDS}
-            | {feed.quarantine_table: feed.quarantine_schema for feed in FEEDS},
+            | {feed.quarantine_table: feed.quarantine_schema for feed in FEEDS}
+            | {feed.intake_table: schemas.INTAKE_SCHEMA for feed in FEEDS},
         )
         self.warehouse = Layer(
             spark, f"{root}/warehouse", {table.name: table.schema for table in schemas.STAR}
         )
-        self.reports = Layer(spark, f"{root}/reports", schemas.REPORT_SCHEMAS)
+        self.reports = Layer(
+            spark, f"{root}/reports", schemas.REPORT_SCHEMAS, view_order=schemas.REPORT_ORDER
+        )
         self.documents = Layer(
             spark, f"{root}/documents", {schemas.DOCUMENTS: schemas.DOCUMENT_SCHEMA}
         )
@@ -90,18 +91,3 @@ class RawTables(Mapping[Feed, DataFrame]):
 
     def __len__(self) -> int:
         return len(FEEDS)
-
-
-def loaded_after(raw: DataFrame, stamp: str) -> DataFrame:
-    """The raw rows loaded after a time, read without opening the files of older loads.
-
-    Spark does not check a zoneless time against Parquet statistics. So the stamp column alone is
-    scanned for the oldest file that has a later row, and all older files are pruned.
-    """
-    later = raw.where(f"loaded_at > TIMESTAMP_NTZ '{stamp}'")
-    try:
-        written = F.unix_micros(raw.metadataColumn("_metadata")["file_modification_time"])
-    except AnalysisException:
-        return later
-    oldest = later.agg(F.min(written)).first()[0]
-    return later.where(written >= oldest)

@@ -3,35 +3,57 @@
 Parquet has no transactions, so data is never changed in place. A change writes new folders and
 then publishes one small manifest that lists the parts of every table. Readers follow the latest
 manifest and so never see the files of a failed attempt. A layer has one writer at a time.
+
+Replacing or dropping a few rows writes just those rows or keys, as a mask: readers leave out the
+rows of its keys in all earlier folders, by an anti-join. Once the masks outweigh the rest of a
+table, it is written anew, so over time the cost follows what was changed.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.merge import unseen_rows
 from ordermart.sources import files
+from ordermart.sources.keyed import SLOT, in_slots, write_by_key
 
 MANIFESTS = "_manifests"
 
 # Once frequent appends have left a table in more folders than this, the smaller half is merged.
 MAX_FOLDERS = 64
 
+# A folder is named by version, step within the change and a random end, so names sort by age.
+FOLDER_NAME = r"\d{10}-[0-9a-f]{12}"
+FOLDER_NAME_LENGTH = 23
+
 
 class Layer:
-    """The tables below `root`, as name to schema. A table exists, empty, by being declared."""
+    """The tables below `root`, as name to schema. A table exists, empty, by being declared.
+
+    A table in `lookup_keys` is laid out for finding rows by that column. SQL readers get a table in
+    `view_order` sorted by those terms.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        lookup_keys: Mapping[str, str] | None = None,
+        view_order: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.schemas = schemas
+        self.lookup_keys = lookup_keys or {}
+        self.view_order = view_order or {}
         self._known_version = 0
 
     def version(self) -> int:
@@ -60,19 +82,23 @@ class Layer:
         change = Change(self, **self._manifest())
         yield change
         for table in self.schemas:
-            change.merge_small_folders(table)
-        manifest = {"version": change.version + 1, "parts": change.parts, "notes": change.notes}
+            change.tidy(table)
+        manifest = {"version": change.version + 1, "parts": change.parts}
+        manifest |= {"notes": change.notes, "masks": change.masks}
         files.create_text(self.spark, self._manifest_path(change.version + 1), json.dumps(manifest))
 
     def register_views(self) -> None:
         """Make every table, as last published, readable by its name in Spark SQL."""
         snapshot = self.snapshot()
         for table in self.schemas:
-            snapshot.read(table).createOrReplaceTempView(table)
+            rows = snapshot.read(table)
+            if order := self.view_order.get(table):
+                rows = self.spark.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
+            rows.createOrReplaceTempView(table)
 
-    def new_folder(self, table: str, version: int) -> str:
+    def new_folder(self, table: str, version: int, step: int) -> str:
         """A folder for one write, relative to the root, that no other attempt can have used."""
-        return f"{table}/{version:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{table}/{version:010d}-{step:04x}{uuid.uuid4().hex[:8]}"
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed attempts, for a retention job to delete.
@@ -81,9 +107,11 @@ class Layer:
         """
         if not files.exists(self.spark, self.root):
             return []
-        used = {_folder_of(part) for parts in self.snapshot().parts.values() for part in parts}
+        latest = self.snapshot()
+        listed = [*latest.parts.values(), *(mask["parts"] for mask in latest.masks.values())]
+        used = {_folder_of(part) for parts in listed for part in parts}
         written = map(_folder_of, files.walk(self.spark, self.root))
-        ours = {folder for folder in written if re.fullmatch(r"\w+/\d{10}-[0-9a-f]{12}", folder)}
+        ours = {folder for folder in written if re.fullmatch(rf"\w+/{FOLDER_NAME}", folder)}
         return [f"{self.root}/{folder}" for folder in sorted(ours - used)]
 
     def _manifest(self) -> dict[str, Any]:
@@ -99,33 +127,84 @@ class Layer:
 class Snapshot:
     """One version of a layer.
 
-    `parts` lists each table's folders, or single files of a folder, relative to the layer's root.
-    `notes` holds small facts that were published with the tables, such as a batch id.
+    `parts` lists each table's folders, relative to the layer's root, and `masks` the `key` and the
+    `parts` of its masks. `notes` holds small facts published with the tables, such as a batch id.
     """
 
     def __init__(
-        self, layer: Layer, version: int, parts: dict[str, list[str]], notes: dict[str, Any]
+        self,
+        layer: Layer,
+        version: int,
+        parts: dict[str, list[str]],
+        notes: dict[str, Any],
+        masks: dict[str, dict[str, list[str]]] | None = None,
     ):
         self.layer = layer
         self.spark = layer.spark
         self.version = version
         self.parts = parts
         self.notes = notes
+        self.masks = masks or {}
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that hold a table's rows."""
+        """The folders that hold a table's rows."""
         return [f"{self.layer.root}/{part}" for part in self.parts.get(table, [])]
 
-    def read(self, table: str) -> DataFrame:
-        """A table; empty, with its declared schema, if nothing has been written to it."""
-        return self._scan(table, self.parts.get(table, []))
+    def read(self, table: str, slots: Collection[int] | None = None) -> DataFrame:
+        """A table; empty, with its declared schema, if nothing has been written to it.
+
+        Of a table with a lookup key, only the rows of some `slots` need be read.
+        """
+        return self._unmasked(table, self.parts.get(table, []), slots)
 
-    def _scan(self, table: str, parts: list[str]) -> DataFrame:
+    def select_statement(self, table: str) -> str:
+        """`read` as Spark SQL that any session can run, in the table's view order."""
+        schema = self.layer.schemas[table]
+        if not self.parts.get(table):
+            return no_rows_sql(schema)
+        columns, written = ", ".join(StructType.fromDDL(schema).names), _written_in(table)
+        scans = [f"SELECT {columns}, {written} FROM {self._sql_name(p)}" for p in self.parts[table]]
+        statement = f"SELECT {columns} FROM ({' UNION ALL '.join(scans)}) stored"
+        if mask := self.masks.get(table):
+            scans = [
+                f"SELECT {', '.join(mask['key'])}, {'_before' if _is_merged(part) else written}"
+                f" FROM {self._sql_name(part)}"
+                for part in mask["parts"]
+            ]
+            masks = f"({' UNION ALL '.join(scans)}) mask({', '.join(mask['key'])}, _before)"
+            statement += f" ANTI JOIN {masks} ON {_hides(mask['key'])}"
+        order = self.layer.view_order.get(table)
+        return f"{statement} ORDER BY {order}" if order else statement
+
+    def _unmasked(self, table: str, parts: list[str], slots: Collection[int] | None) -> DataFrame:
+        if table not in self.masks or not parts:
+            return self._scan(table, parts, slots)
+        stored = self._scan(table, parts, slots, aged=True).alias("stored")
+        hidden = F.expr(_hides(self.masks[table]["key"]))
+        visible = stored.join(self._masked_keys(table, slots).alias("mask"), hidden, "left_anti")
+        return visible.drop("_written", "_before")
+
+    def _masked_keys(self, table: str, slots: Collection[int] | None) -> DataFrame:
+        """Each masked key, with the name of the folder `_before` which its rows are hidden."""
+        mask = self.masks[table]
+        masks = self._scan(table, mask["parts"], slots, aged=True)
+        return masks.selectExpr(*mask["key"], "coalesce(_before, _written) AS _before")
+
+    def _scan(
+        self, table: str, parts: list[str], slots: Collection[int] | None = None, aged: bool = False
+    ) -> DataFrame:
         schema = self.layer.schemas[table]
         if not parts:
             return self.spark.sql(no_rows_sql(schema))
+        extras = ["_before string"] * aged + [f"{SLOT} int"] * (slots is not None)
         paths = (files.literal(f"{self.layer.root}/{part}") for part in parts)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(", ".join([schema, *extras])).parquet(*paths)
+        rows = rows.selectExpr("*", _written_in(table)) if aged else rows
+        return rows if slots is None else in_slots(rows, slots)
+
+    def _sql_name(self, part: str) -> str:
+        path = files.literal(files.qualified(self.spark, f"{self.layer.root}/{part}"))
+        return "parquet.`" + path.replace("`", "``") + "`"
 
 
 class Change(Snapshot):
@@ -134,23 +213,39 @@ class Change(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, layer: Layer, **manifest: Any):
+        super().__init__(layer, **manifest)
+        self._steps = count()
+
     def clear(self, table: str) -> None:
         """Empty a table."""
         self.parts[table] = []
+        self.masks.pop(table, None)
 
     def add_folder(self, table: str) -> str:
         """Add a new folder to a table and return its path, for the caller to write."""
-        folder = self.layer.new_folder(table, self.version + 1)
-        self.parts.setdefault(table, []).append(folder)
-        return f"{self.layer.root}/{folder}"
+        self.parts.setdefault(table, []).append(self._new_part(table))
+        return self.paths(table)[-1]
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the table's columns of `rows` to it, and return just those rows from storage."""
-        fields = StructType.fromDDL(self.layer.schemas[table]).fields
-        columns = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-        rows.selectExpr(*columns).write.parquet(self.add_folder(table))
+        self._write(table, rows.selectExpr(*self._casts(table).values()), self.add_folder(table))
         return self._scan(table, self.parts[table][-1:])
 
+    def append_accepted(self, table: str, rows: DataFrame) -> DataFrame:
+        """In one pass, add the rows whose struct `rejected` is null; return the others' struct."""
+        folder = self.add_folder(table)
+        both = rows.selectExpr(*self._casts(table).values(), "rejected", "rejected IS NULL AS kept")
+        both.write.parquet(folder, partitionBy="kept")
+        if files.exists(self.spark, f"{folder}/kept=true"):
+            self.parts[table][-1] += "/kept=true"
+        else:
+            self.undo_append(table)
+        schema = rows.select("rejected").schema.toDDL()
+        if not files.exists(self.spark, rest := f"{folder}/kept=false"):
+            return self.spark.sql(no_rows_sql(schema)).select("rejected.*")
+        return self.spark.read.schema(schema).parquet(files.literal(rest)).select("rejected.*")
+
     def undo_append(self, table: str) -> None:
         """Leave the table's latest append out of the change, as when it turned out to be empty."""
         self.parts[table].pop()
@@ -163,50 +258,55 @@ class Change(Snapshot):
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Like `append`, but each row replaces the whole stored row of its unique key."""
         added = self.append(table, rows)
-        self._drop_keys(table, self.parts[table][:-1], added.select(*key))
+        if len(self.parts[table]) > 1:
+            self._add_mask(table, key, self.parts[table][-1])
         return added
 
     def drop_rows(self, table: str, keys: DataFrame) -> None:
         """Take out the rows that match a row of `keys` in all its columns."""
-        self._drop_keys(table, self.parts.get(table, []), keys)
-
-    def merge_small_folders(self, table: str) -> None:
-        """Keep a table's number of folders bounded without rewriting its large ones."""
-        folders = {_folder_of(part) for part in self.parts.get(table, [])}
-        if len(folders) <= MAX_FOLDERS:
-            return
-        by_size = sorted(folders, key=lambda f: files.size(self.spark, f"{self.layer.root}/{f}"))
-        small = by_size[: len(folders) // 2 + 1]
-        parts = {part for part in self.parts[table] if _folder_of(part) in small}
-        self._detach(table, parts)
-        self.append(table, self._scan(table, sorted(parts)).hint("rebalance"))
-
-    def _drop_keys(self, table: str, parts: list[str], keys: DataFrame) -> None:
-        """Rewrite only the files that hold one of the keys. Just their names are collected."""
-        if not parts:
-            return
-        located = self._scan(table, parts).selectExpr(
-            *keys.columns, "substring_index(_metadata.file_path, '/', -3) AS _file"
-        )
-        affected = (
-            located.join(keys.selectExpr("*", "1 AS _hit"), keys.columns, "left")
-            .groupBy("_file")
-            .agg(F.count("_hit").alias("dropped"), F.count("*").alias("held"))
-            .where("dropped > 0")
-            .collect()
-        )
-        outdated = {file._file for file in affected}
-        with_survivors = [file._file for file in affected if file.dropped < file.held]
-        for folder in set(map(_folder_of, outdated)).intersection(self.parts[table]):
-            names = files.walk(self.spark, f"{self.layer.root}/{folder}")
-            self.parts[table].remove(folder)
-            self.parts[table] += [f"{folder}/{name}" for name in names if name.startswith("part-")]
-        self._detach(table, outdated)
-        if with_survivors:
-            self.append(table, unseen_rows(self._scan(table, with_survivors), keys, keys.columns))
-
-    def _detach(self, table: str, parts: set[str]) -> None:
-        self.parts[table] = [part for part in self.parts[table] if part not in parts]
+        if self.parts.get(table):
+            part, typed = self._new_part(table), map(self._casts(table).get, keys.columns)
+            self._write(table, keys.selectExpr(*typed), f"{self.layer.root}/{part}")
+            self._add_mask(table, keys.columns, part)
+
+    def tidy(self, table: str) -> None:
+        """Keep a table's masks lighter than the rest of it, and its number of folders bounded."""
+        if mask := self.masks.get(table):
+            rest = set(self.parts[table]) - set(mask["parts"])
+            if self._bytes(mask["parts"]) > self._bytes(rest):
+                self.replace(table, self.read(table))
+            elif len(mask["parts"]) > MAX_FOLDERS:
+                keys = self._masked_keys(table, None).groupBy(mask["key"])
+                mask["parts"] = [f"{self._new_part(table)}/merged"]
+                latest = keys.agg(F.max("_before").alias("_before"))
+                self._write(table, latest, f"{self.layer.root}/{mask['parts'][0]}")
+        if len(parts := self.parts.get(table, [])) > MAX_FOLDERS:
+            small = sorted(parts, key=lambda part: self._bytes([part]))[: len(parts) // 2 + 1]
+            self.parts[table] = [part for part in parts if part not in small]
+            self.append(table, self._unmasked(table, small, None).hint("rebalance"))
+
+    def _add_mask(self, table: str, key: Sequence[str], part: str) -> None:
+        mask = self.masks.setdefault(table, {"key": list(key), "parts": []})
+        if mask["key"] != list(key):
+            raise ValueError(f"the rows of {table} are replaced by {mask['key']}, not by {key}")
+        mask["parts"].append(part)
+
+    def _new_part(self, table: str) -> str:
+        return self.layer.new_folder(table, self.version + 1, next(self._steps))
+
+    def _casts(self, table: str) -> dict[str, str]:
+        fields = StructType.fromDDL(self.layer.schemas[table]).fields
+        kinds = {field.name: field.dataType.simpleString() for field in fields}
+        return {name: f"cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()}
+
+    def _write(self, table: str, rows: DataFrame, folder: str) -> None:
+        if key := self.layer.lookup_keys.get(table):
+            write_by_key(rows, key, folder)
+        else:
+            rows.write.parquet(folder)
+
+    def _bytes(self, parts: Iterable[str]) -> int:
+        return sum(files.size(self.spark, f"{self.layer.root}/{part}") for part in parts)
 
 
 def no_rows_sql(schema: str) -> str:
@@ -214,5 +314,20 @@ def no_rows_sql(schema: str) -> str:
     return f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0"
 
 
+def _written_in(table: str) -> str:
+    """The name of the folder that a stored row is in, as `_written`."""
+    below_table = f"substring_index(_metadata.file_path, '/{table}/', -1)"
+    return f"left({below_table}, {FOLDER_NAME_LENGTH}) AS _written"
+
+
+def _hides(key: Sequence[str]) -> str:
+    same_key = (f"stored.{column} = mask.{column}" for column in key)
+    return " AND ".join([*same_key, "stored._written < mask._before"])
+
+
+def _is_merged(mask_part: str) -> bool:
+    return mask_part.endswith("/merged")
+
+
 def _folder_of(part: str) -> str:
     return "/".join(part.split("/")[:2])

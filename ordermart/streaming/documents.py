@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
 from ordermart.jobs.export import index_documents
 from ordermart.operators.joins import union_all
-from ordermart.plans import facts
 from ordermart.plans.mart import Mart
 from ordermart.plans.staging import typed_rows
 from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENTS
 from ordermart.sources.bulk_endpoint import Endpoint
 from ordermart.sources.lake import Tables
 from ordermart.sources.layer import Change
-from ordermart.sources.scratch import materialize_all
+from ordermart.sources.scratch import materialize
 from ordermart.streaming.base import TableStream
+from ordermart.streaming.parents import KnownParents
 from ordermart.streaming.versions import first_arrivals, rows_of
 
 FROM_ORDER = ("order_status", "customer_state", "customer_city", "purchase_date", "arrived")
@@ -34,26 +34,22 @@ class DocumentStream(TableStream):
     def __init__(
         self, spark: SparkSession, folder: str, mart: Mart, endpoint: Endpoint | None = None
     ):
-        super().__init__(spark, folder, {DOCUMENTS: f"{DOCUMENT_SCHEMA}, arrived boolean"})
+        schemas = {DOCUMENTS: f"{DOCUMENT_SCHEMA}, arrived boolean"}
+        super().__init__(spark, folder, schemas, {DOCUMENTS: "order_id"})
         self._endpoint = endpoint
-        self._customers, self._products, self._sellers, self._days = materialize_all(
-            customers=mart.customers("customer_id", "customer_state", "customer_city"),
-            products=mart.products("product_id"),
-            sellers=mart.sellers("seller_id"),
-            days=mart.calendar().selectExpr("full_date AS purchase_date"),
-        )
+        self._parents = KnownParents(mart, "customer_state", "customer_city")
+        self._days = materialize(mart.calendar().selectExpr("full_date AS purchase_date"), "days")
 
     def changes(self, raw: Tables) -> DataFrame:
         return first_arrivals({feed: typed_rows(raw[feed], feed) for feed in self.feeds})
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        orders = facts.orders(rows_of(batch, ORDERS), self._customers).join(
-            self._days, F.expr("purchase_date = date(order_purchase_timestamp)"), "left"
-        )
-        items = facts.order_lines(rows_of(batch, ITEMS), self._products, self._sellers)
+        orders, items, order_slots = self._parents.match(batch)
+        bought_on = F.expr("purchase_date = date(order_purchase_timestamp)")
+        orders = orders.join(self._days, bought_on, "left")
         order_ids = batch.selectExpr("id AS order_id").distinct()
         pieces = [
-            change.read(DOCUMENTS).join(order_ids, "order_id", "left_semi"),
+            change.read(DOCUMENTS, order_slots).join(order_ids, "order_id", "left_semi"),
             orders.withColumn("arrived", F.lit(True)).select("order_id", *FROM_ORDER),
             items.selectExpr("order_id", "total_value AS total_item_value"),
             rows_of(batch, PAYMENTS).selectExpr("order_id", "payment_value AS total_payment"),

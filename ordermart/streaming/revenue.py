@@ -11,9 +11,9 @@ from ordermart.plans.mart import Mart
 from ordermart.plans.reports import by_purchase_month
 from ordermart.plans.staging import typed_rows
 from ordermart.schemas import REPORT_SCHEMAS
+from ordermart.sources.keyed import KeyedTable, slots_of
 from ordermart.sources.lake import Tables
 from ordermart.sources.layer import Change
-from ordermart.sources.scratch import materialize
 from ordermart.streaming.base import TableStream
 from ordermart.streaming.versions import first_arrivals
 
@@ -37,7 +37,7 @@ class RevenueStream(TableStream):
         super().__init__(spark, folder, {self.output: schema})
         orders = by_purchase_month(mart.orders("order_id", "customer_state", "purchase_date"))
         groups = orders.selectExpr("order_id", "customer_state AS state", "year", "month")
-        self._orders = materialize(groups, "order-months")
+        self._orders = KeyedTable(groups, "order_id")
 
     def changes(self, raw: Tables) -> DataFrame:
         payments = typed_rows(raw[PAYMENTS], PAYMENTS)
@@ -49,7 +49,8 @@ class RevenueStream(TableStream):
         )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        additions = lookup(batch, self._orders, "order_id").drop("order_id")
+        orders = self._orders.near(*slots_of(batch, "order_id"))
+        additions = lookup(batch, orders, "order_id").drop("order_id")
         totals = (
             additions.unionByName(change.read(self.output).select(*additions.columns))
             .groupBy(*GROUP)

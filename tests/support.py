@@ -21,6 +21,8 @@ DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def data_folder(scale: str) -> str:
     """The folder of generated marketplace tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -34,6 +36,7 @@ def local_session(folder: os.PathLike) -> SparkSession:
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
             "spark.checkpoint.dir": f"{folder}/checkpoints",
             "spark.sql.warehouse.dir": f"{folder}/catalog",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -104,6 +107,31 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """A list that, after the block, has the description and the rows of each Parquet scan in it."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def execution_ids() -> range:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return range(0 if executions.isEmpty() else executions.last().executionId() + 1)
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    earlier = len(execution_ids())
+    yield scans
+    for execution in execution_ids()[earlier:]:
+        pairs = store.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(pair.split(" -> ", 1) for pair in pairs if pair)
+        for node in items(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                [count] = [m for m in items(node.metrics()) if m.name() == "number of output rows"]
+                read = values.get(str(count.accumulatorId()), "0")
+                scans.append((node.desc(), int(read.replace(",", ""))))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Check names, types and rows against a DuckDB statement over the raw tables in `folder`."""
     described = run_sql(f"DESCRIBE {sql}", folder)

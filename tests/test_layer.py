@@ -1,5 +1,8 @@
+import random
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermart.sources import layer as layer_module
@@ -63,16 +66,51 @@ def test_the_slower_of_two_writers_fails(layer, table):
     assert rows(layer.read("left_table")) == [(2, "fast")]
 
 
-def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_files(layer, table):
+def test_a_small_upsert_writes_only_its_own_rows(spark, layer, table):
     with layer.change() as change:
-        change.append("left_table", table(*((n, "old") for n in range(8))).repartition(4))
-    before = set(layer.read("left_table").inputFiles())
-    for _ in range(2):
-        with layer.change() as change:
-            change.upsert("left_table", table((3, None), (8, "new")), ["id"])
+        change.append("left_table", spark.range(0, 100_000, 1, 20).selectExpr("id", "'old' name"))
+    before = layer.read("left_table")
+    with layer.change() as change:
+        change.upsert("left_table", table(*((n, None) for n in range(7, 101_000, 1_000))), ["id"])
+        assert rows(layer.read("left_table").groupBy("name").count()) == [("old", 100_000)]
     after = layer.read("left_table")
-    assert rows(after) == [(n, {3: None, 8: "new"}.get(n, "old")) for n in range(9)]
-    assert len(before - set(after.inputFiles())) == 1
+    assert rows(after.groupBy("name").count()) == [(None, 101), ("old", 99_900)]
+    assert rows(before.groupBy("name").count()) == [("old", 100_000)]
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    stored = Path(layer.root).rglob("part-*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == 100_101
+
+
+@pytest.mark.parametrize("lookup_keys", [{}, {"left_table": "id"}], ids=["plain", "keyed"])
+def test_any_series_of_upserts_and_drops_acts_like_a_dictionary(
+    spark, layer, table, monkeypatch, lookup_keys
+):
+    monkeypatch.setattr(layer_module, "MAX_FOLDERS", 3)
+    layer, rng = Layer(spark, layer.root, layer.schemas, lookup_keys), random.Random(3)
+    expected = {n: rng.randbytes(200).hex() for n in range(200)}
+    with layer.change() as change:
+        change.append("left_table", table(*expected.items()))
+    for version in range(5):
+        with layer.change() as change:
+            for step in range(2):
+                ids = rng.sample(range(196, 203), 3)
+                if rng.random() < 0.6:
+                    expected |= dict.fromkeys(ids, f"{version}.{step}")
+                    change.upsert("left_table", table(*((n, expected[n]) for n in ids)), ["id"])
+                else:
+                    expected = {n: name for n, name in expected.items() if n not in ids}
+                    change.drop_rows("left_table", table(*((n, None) for n in ids)).select("id"))
+        assert rows(layer.read("left_table")) == sorted(expected.items())
+    assert 0 < len(change.masks["left_table"]["parts"]) <= 3
+    assert rows(spark.sql(change.select_statement("left_table"))) == sorted(expected.items())
+
+
+def test_masks_that_outweigh_the_table_are_folded_in(layer, table):
+    for version in range(3):
+        with layer.change() as change:
+            change.upsert("left_table", table(*((n, str(version)) for n in range(50))), ["id"])
+    assert not change.masks and len(change.paths("left_table")) == 1
+    assert rows(layer.read("left_table")) == [(n, "2") for n in range(50)]
 
 
 def test_small_folders_are_merged_and_large_ones_left(layer, table, monkeypatch):

@@ -6,12 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from ordermart.feeds import ITEMS, SELLERS
+from ordermart.feeds import ITEMS, ORDERS, SELLERS, TRANSLATIONS
+from ordermart.jobs.staging import extend_staging, rebuild_staging
+from ordermart.plans.facts import with_calendar_keys
 from ordermart.plans.staging import stage
 from ordermart.registry import QUERIES
-from ordermart.sources.lake import RawTables, loaded_after
+from ordermart.sources.lake import RawTables
 from tests.shops import write_raw_file
-from tests.support import executed_plan, raw, rows, settings
+from tests.support import executed_plan, raw, recorded_scans, rows, settings
 
 LAZY_QUERIES = [
     "revenue_by_state",
@@ -28,8 +30,7 @@ LAZY_QUERIES = [
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
-    whole_plans = {"spark.sql.maxMetadataStringLength": "10000"}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **whole_plans}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -63,22 +64,40 @@ def test_a_page_of_documents_reads_only_the_children_of_its_orders(spark, messy)
         assert "LessThanOrEqual(order_id," in scan
 
 
-def test_new_loads_are_read_without_the_files_of_old_ones(spark, tmp_path):
+def test_staging_and_quarantine_take_one_pass_over_a_feed(spark, lake, messy):
+    items = RawTables(spark, messy)[ITEMS]
+    with recorded_scans(spark) as found:
+        rebuild_staging({ITEMS: items}, lake)
+    assert [read for scan, read in found if ITEMS.raw_table in scan] == [items.count()]
+
+
+@pytest.mark.parametrize("name", ["order_documents", "seller_performance"])
+def test_translations_are_read_only_for_their_names(spark, messy, name):
+    with recorded_scans(spark) as found:
+        QUERIES[name](spark, messy).collect()
+    assert found and not [scan for scan, _ in found if TRANSLATIONS.raw_table in scan]
+
+
+def test_the_calendar_is_not_broadcast_by_force(messy_lake):
+    orders, calendar = messy_lake.staged_tables()[ORDERS], messy_lake.warehouse.read("dim_date")
+    assert "Broadcast" not in planned(with_calendar_keys(orders, calendar))
+
+
+def test_new_loads_are_read_without_the_files_of_old_ones(spark, lake, tmp_path):
     for day in (1, 2, 3):
         path = tmp_path / "raw_sellers.parquet" / f"{day}.parquet"
         write_raw_file(path, SELLERS, [(f"s{day}", None, None, None, datetime(2024, 1, day))])
         os.utime(path, (day, day))
-    sellers = RawTables(spark, str(tmp_path))[SELLERS]
-    later = loaded_after(sellers, "2024-01-01 00:00:00")
-    assert [row[0] for row in rows(later)] == ["s2", "s3"]
-    scan = later._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 2
-    assert loaded_after(sellers, "2024-01-03 00:00:00").isEmpty()
+        with recorded_scans(spark) as found:
+            extend_staging({SELLERS: RawTables(spark, str(tmp_path))[SELLERS]}, lake)
+        assert [read for scan, read in found if "raw_sellers" in scan and "_city" in scan] == [1]
+    assert rows(lake.staged_tables()[SELLERS], "seller_id") == [("s1",), ("s2",), ("s3",)]
 
 
-def test_new_loads_are_found_in_a_table_without_files(spark):
-    sellers = raw(spark, SELLERS, [("s1",)], [("s2",)])
-    assert rows(loaded_after(sellers, "2024-01-01 00:00:00"), "seller_id") == [("s2",)]
+def test_new_loads_are_found_in_a_table_without_files(spark, lake):
+    for loads in ([[("s1",)]], [[("s1",)], [("s2",)]]):
+        extend_staging({SELLERS: raw(spark, SELLERS, *loads)}, lake)
+    assert rows(lake.staged_tables()[SELLERS], "seller_id") == [("s1",), ("s2",)]
 
 
 def test_a_stored_warehouse_is_read_only_where_needed(spark, messy_lake):
