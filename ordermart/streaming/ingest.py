@@ -44,7 +44,7 @@ class FolderWatcher:
         self.query = writer.start(checkpointLocation=scratch_folder(lake.spark, "watcher"))
 
     def catch_up(self) -> None:
-        """Wait until every file that is in the folder now has been dealt with, or the query ends."""
+        """Wait until every file now in the folder has been dealt with, or the query ends."""
         asked_at = time.monotonic()
         while not self.query.awaitTermination(0.05) and self._complete_as_of < asked_at:
             continue
