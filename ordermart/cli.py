@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart import registry
 from ordermart.jobs.control_totals import output_totals
 from ordermart.jobs.daily import run_daily
-from ordermart.jobs.database_copy import copy_raw_tables
+from ordermart.jobs.database_copy import append_delivery, copy_raw_tables
+from ordermart.jobs.database_warehouse import publish_warehouse, published_totals
 from ordermart.jobs.ingest import ingest_files
+from ordermart.jobs.rebuild_diff import rebuild_differences
 from ordermart.jobs.task_log import RetryPolicy
 from ordermart.plans.mart import open_mart
 from ordermart.session import build_session
@@ -26,9 +28,15 @@ from ordermart.streaming.ingest import FILES_PER_POLL, FolderWatcher
 from ordermart.streaming.items import ItemFactStream
 from ordermart.streaming.revenue import RevenueStream
 from ordermart.streaming.staging import LoadMonitor, StagingStream
+from ordermart.streaming.star import StarStream
 
 PLAIN_STREAMS = {"orders": StagingStream, "monitor": LoadMonitor}
-MART_STREAMS = {"items": ItemFactStream, "revenue": RevenueStream, "documents": DocumentStream}
+MART_STREAMS = {
+    "items": ItemFactStream,
+    "revenue": RevenueStream,
+    "documents": DocumentStream,
+    "star": StarStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -92,10 +100,24 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def copy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the raw feeds into empty tables of a database and reconcile them."""
-    lines = args.properties.read().splitlines() if args.properties else []
-    database = Database(args.url, dict(_assignment(line) for line in lines if line.strip()))
-    copy_raw_tables(spark, RawTables(spark, args.raw), database, args.prefix).show(40, False)
+    """Copy the raw feeds into a database and reconcile them, or append a named delivery."""
+    raw, database = RawTables(spark, args.raw), _database(args)
+    if args.delivery:
+        append_delivery(spark, raw, database, args.delivery, args.prefix)
+    else:
+        copy_raw_tables(spark, raw, database, args.prefix).show(40, False)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a database up to date with a lake's warehouse and reports, and print its totals."""
+    database = _database(args)
+    publish_warehouse(Lake(spark, args.lake), database)
+    published_totals(spark, database).orderBy("output_name").show(truncate=False)
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the stored warehouse values that a rebuild from scratch would change."""
+    _deliver(rebuild_differences(Lake(spark, args.lake)), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +183,11 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("copy", copy, raw=raw, url="a JDBC URL")
     sub.add_argument("--prefix", default="raw_", help="what precedes the feed in a table's name")
-    sub.add_argument("--properties", type=open, help="a file of key=value lines, such as user=...")
+    sub.add_argument("--delivery", help="append the rows once under this name")
+    _add_properties(sub)
+
+    _add_properties(command("publish", publish, lake=lake, url="a JDBC URL"))
+    _add_delivery(command("diff", diff, lake=lake))
 
     sub = command("query", query)
     sub.add_argument("name", choices=registry.QUERIES, metavar="name", help="see the list command")
@@ -180,6 +206,15 @@ def _add_polling(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)
 
 
+def _add_properties(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--properties", type=open, help="a file of lines such as user=...")
+
+
+def _database(args: argparse.Namespace) -> Database:
+    lines = args.properties.read().splitlines() if args.properties else []
+    return Database(args.url, dict(_assignment(line) for line in lines if line.strip()))
+
+
 def _add_delivery(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")

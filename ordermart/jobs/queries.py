@@ -12,7 +12,9 @@ from ordermart.jobs import control_totals, export
 from ordermart.jobs.daily import run_daily
 from ordermart.jobs.database_copy import copy_raw_tables
 from ordermart.jobs.recovery_drill import rehearse_recovery
+from ordermart.jobs.reports import read_as_sql_client, refresh_reports
 from ordermart.jobs.staging import rebuild_staging, row_accounts
+from ordermart.jobs.task_log import RetryPolicy
 from ordermart.jobs.warehouse import load_warehouse
 from ordermart.operators.joins import union_all
 from ordermart.plans import documents
@@ -21,10 +23,11 @@ from ordermart.schemas import DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources import files
 from ordermart.sources.bulk_endpoint import receipt_totals
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
-from ordermart.sources.database import Database
+from ordermart.sources.catalog import publish_views
+from ordermart.sources.database import Database, embedded_database
 from ordermart.sources.folder_index import FolderIndex
 from ordermart.sources.lake import Lake, RawTables, scratch_lake
-from ordermart.sources.scratch import is_local, materialize, scratch_folder
+from ordermart.sources.scratch import materialize, scratch_folder
 
 
 def stage_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -83,11 +86,16 @@ def staging_to_warehouse(
 
 
 def daily_run(
-    spark: SparkSession, location: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    strict: bool = False,
+    retries: int = RetryPolicy.retries,
+    retry_seconds: float = RetryPolicy.wait_seconds,
 ) -> DataFrame:
     """Do the daily run and total its 18 outputs."""
     lake = _lake(spark, output)
-    run_daily(RawTables(spark, location), lake, strict)
+    run_daily(RawTables(spark, location), lake, strict, retry=RetryPolicy(retries, retry_seconds))
     return control_totals.output_totals(lake)
 
 
@@ -96,6 +104,15 @@ def daily_run_restart(spark: SparkSession, location: str) -> DataFrame:
     return rehearse_recovery(spark, RawTables(spark, location))
 
 
+def sql_reports_in_order(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """Store the reports, publish them as SQL views, and number the rows as plain SQL gets them."""
+    lake = scratch_lake(spark)
+    load_warehouse(rebuild_staging(RawTables(spark, location), lake), lake)
+    refresh_reports(lake)
+    publish_views(lake, prefix, layers=[lake.reports])
+    return read_as_sql_client(spark, prefix)
+
+
 def export_bulk_ndjson(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write every order document to bulk-index files and parse the pairs back as text."""
     folder = output or scratch_folder(spark, "bulk")
@@ -132,7 +149,7 @@ def load_raw_to_database(
     spark: SparkSession, location: str, database: Database | None = None
 ) -> DataFrame:
     """Copy the raw feeds to a database, by default an embedded one, and profile what it holds."""
-    return copy_raw_tables(spark, RawTables(spark, location), database or _embedded_database(spark))
+    return copy_raw_tables(spark, RawTables(spark, location), database or embedded_database(spark))
 
 
 def _lake(spark: SparkSession, output: str | None) -> Lake:
@@ -142,14 +159,3 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
 def _stage(spark: SparkSession, location: str, feed: feeds.Feed) -> DataFrame:
     staged = rebuild_staging({feed: RawTables(spark, location)[feed]}, scratch_lake(spark))
     return staged[feed].select(*feed.columns)
-
-
-def _embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside this process, which executors on other machines cannot reach."""
-    folder = scratch_folder(spark, "database")
-    scheme, _, path = folder.partition(":")
-    if not is_local(spark) or scheme != "file":
-        raise ValueError("on a cluster, pass a database that all executors can reach")
-    files.make_folder(spark, folder)
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(f"jdbc:derby:{path}/tables;create=true")

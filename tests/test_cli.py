@@ -44,6 +44,8 @@ def test_copy(corner_lake, tmp_path, capsys):
     url = f"jdbc:derby:{tmp_path}/db"
     main(["copy", corner_lake.root, url, f"--properties={tmp_path}/properties"])
     assert "seller_zip_code_prefix" in capsys.readouterr().out
+    main(["publish", corner_lake.root, url])
+    assert "|fact_payments     |5        |304.00|" in capsys.readouterr().out
 
 
 def test_every_query_is_listed(capsys):

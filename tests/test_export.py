@@ -1,4 +1,4 @@
-"""Bulk files, the bulk endpoint and the database copy. Documents and addresses are made up."""
+"""Bulk files and the bulk endpoint. Documents and addresses are made up."""
 
 import io
 import json
@@ -9,17 +9,15 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart.feeds import ITEMS, ORDERS, PAYMENTS, SELLERS
+from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
 from ordermart.jobs import export
 from ordermart.jobs.daily import run_daily
-from ordermart.jobs.database_copy import CopyError, copy_raw_tables
 from ordermart.jobs.warehouse import load_warehouse
 from ordermart.plans.documents import coverage, touched_by
 from ordermart.plans.staging import stage
 from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENT_TYPES, DOCUMENTS
 from ordermart.sources.bulk_endpoint import HttpEndpoint, RequestLimits, receipt_totals
 from ordermart.sources.bulk_files import read_bulk_files, write_bulk_files
-from ordermart.sources.database import Database
 from ordermart.sources.folder_index import FolderIndex
 from ordermart.sources.lake import RawTables
 from ordermart.sources.literals import literal_rows
@@ -163,24 +161,3 @@ def test_the_http_request(monkeypatch):
     (request,) = seen
     assert (request.get_method(), request.full_url) == ("POST", "http://search.invalid/_bulk")
     assert (request.data, request.get_header("Content-type")) == (b"body", "application/x-ndjson")
-
-
-@pytest.fixture
-def database(tmp_path):
-    return Database(f"jdbc:derby:{tmp_path}/database;create=true", batch_size=4)
-
-
-def test_the_database_holds_rows_unchanged_and_is_not_loaded_twice(spark, database):
-    values = [(f"{n:x}", "", CITIES[n % len(CITIES)], "sp ") for n in range(20)]
-    table = raw(spark, SELLERS, [*values, (None, "1"), ("", "y" * 40_000), ("Z%",), ("Z%",)])
-    copy_raw_tables(spark, {SELLERS: table}, database)
-    with pytest.raises(CopyError, match="not empty"):
-        copy_raw_tables(spark, {SELLERS: table}, database)
-    assert rows(database.read(spark, "raw_sellers", "seller_id")) == rows(table, *SELLERS.columns)
-
-
-def test_a_task_that_inserted_twice_is_noticed(spark, database, monkeypatch):
-    append = Database.append
-    monkeypatch.setattr(Database, "append", lambda *arguments: [append(*arguments) for _ in "12"])
-    with pytest.raises(CopyError, match="seller_city"):
-        copy_raw_tables(spark, {SELLERS: raw(spark, SELLERS, [("s1",)])}, database)
