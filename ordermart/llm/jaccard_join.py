@@ -39,6 +39,9 @@ BANDS = 4
 # Cells of the matrix that one task transposes at once, and tokens that a group holds on average.
 BUCKET_CELLS = 2_000_000
 GROUP_TOKENS = 1 << 14
+# A token that more families have is looked up by the size of their sets too, in classes this wide.
+CROWDED_TOKEN = 64
+SIZE_CLASS_RATIO = 1.02
 
 SKETCHES = "doc_id long, size long, digest binary, minima array<int>"
 BLOCKS = "bucket int, runs binary, codes binary, shared_codes binary"
@@ -83,6 +86,26 @@ def similar_components(documents: DataFrame, similarity: Similarity = Similarity
     return _components(one_row_per_id(texts_of(documents), "doc_id"), similarity)
 
 
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and the documents that have each set.
+
+    A link has a `set_id`, a larger `other_set_id` and their `jaccard` similarity. A document has
+    its `doc_id`, its `set_id` and `n_links`, the number of other documents that it links with.
+    Unlike the components, the links among near copies grow with the square of their number. Odd
+    rows are treated as in `similar_components`.
+    """
+    texts = one_row_per_id(texts_of(documents), "doc_id")
+    members = _partition(texts, similarity)
+    distinct = members.where("size > 0 AND doc_id = set_id")
+    several = distinct.groupBy("family").count().where("count > 1")
+    related = lookup(distinct, several, "family").select("doc_id", "family")
+    wanted = _unsettled(texts, members, similarity).union(related).distinct()
+    links = materialize(_all_links(_sets(texts, wanted, similarity), similarity), "pairs")
+    return links, _link_counts(members, links)
+
+
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each of `similar_components`, with all its columns."""
     documents = one_row_per_id(documents, "doc_id")
@@ -92,7 +115,7 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = _partition(texts, similarity)
-    unsettled = _unsettled_sets(texts, members, similarity)
+    unsettled = _sets(texts, _unsettled(texts, members, similarity), similarity)
     merged = connected_components(_links_between_families(unsettled, similarity))
     return attach(members, merged.toDF("family", "component"), "family", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, family) AS component_id", "set_id"
@@ -142,8 +165,8 @@ def _linked_pairs(texts: DataFrame, pairs: DataFrame, similarity: Similarity) ->
     return both.where(similarity.links(F.col("low_set"), F.col("high_set"))).select("low", "high")
 
 
-def _unsettled_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `tokens` of the sets that other families' unions cover enough for a link."""
+def _unsettled(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` and `family` of the sets that other families' unions cover enough for a link."""
     cells = members.agg(F.sum("size")).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(cells // BUCKET_CELLS + 1, partitions)
@@ -161,30 +184,71 @@ def _unsettled_sets(texts: DataFrame, members: DataFrame, similarity: Similarity
         .groupBy("family")
         .agg(F.max("shared").alias("shared"))
     )
-    unsettled = (
+    return (
         lookup(members.where("size > 0 AND doc_id = set_id"), bounds, "family")
         .where(similarity.reached(F.col("shared"), F.col("size")))
         .select("doc_id", "family")
     )
-    sets = attach(texts, materialize(unsettled, "unsettled"), "doc_id").select(
+
+
+def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The wanted documents' `tokens` and `size`, and their family's `weight`: its sizes summed."""
+    sets = attach(texts, materialize(wanted, "wanted"), "doc_id").select(
         "doc_id", "family", shingles_of(F.col("text"), similarity.n).alias("tokens")
     )
-    return materialize(sets.withColumn("size", F.size("tokens")), "unsettled-sets")
+    sets = materialize(sets.withColumn("size", F.size("tokens")), "wanted-sets")
+    weights = sets.groupBy("family").agg(F.sum("size").alias("weight"))
+    return attach(sets, materialize(weights, "weights"), "family")
+
+
+def _qualifying(
+    visits: DataFrame, sets: DataFrame, groups: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """A set's visits to groups. The `members` are null unless the union overlaps it enough."""
+    queries = lookup(visits, sets.select("doc_id", "tokens"), "doc_id")
+    bound = F.size(F.array_intersect("union", "tokens"))
+    qualifies = similarity.reached(bound, F.greatest(F.size("tokens"), "smallest"))
+    met = lookup(queries, groups, ["target", "part"])
+    return met.withColumn("members", F.when(qualifies, F.col("members")))
+
+
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every set visits all groups of its own family and of its candidates."""
+    groups = materialize(_groups(sets), "groups")
+    own = sets.selectExpr("doc_id", "family", "family AS target")
+    candidates = _candidates(sets, groups, similarity).union(own)
+    visits = lookup(candidates, groups.select("target", "part"), "target")
+    overlap = F.size(F.array_intersect("tokens", "member.tokens"))
+    return (
+        _qualifying(visits, sets, groups, similarity)
+        .select("doc_id", "family", "target", "tokens", F.explode("members").alias("member"))
+        .where("family != target OR doc_id < member.doc_id")
+        .where(similarity.links(F.col("tokens"), F.col("member.tokens")))
+        .select(
+            F.least("doc_id", "member.doc_id").alias("set_id"),
+            F.greatest("doc_id", "member.doc_id").alias("other_set_id"),
+            (overlap / (F.size("tokens") - overlap + F.size("member.tokens"))).alias("jaccard"),
+        )
+    )
+
+
+def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    copies = members.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
+    ends = links.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (own, set_id)")
+    reached = lookup(ends, copies, "set_id").selectExpr("own AS set_id", "copies").union(copies)
+    totals = reached.groupBy("set_id").agg(F.expr("sum(copies) - 1 AS n_links"))
+    counted = lookup(members, totals, "set_id", "left")
+    return counted.selectExpr("doc_id", "set_id", "coalesce(n_links, 0) AS n_links")
 
 
 def _links_between_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of families in which a set of one links with a set of the other."""
-    weights = materialize(sets.groupBy("family").agg(F.sum("size").alias("weight")), "weights")
-    sets = attach(sets, weights, "family")
     groups = materialize(_groups(sets), "groups")
     candidates = materialize(_candidates(sets, groups, similarity), "candidates")
+    linked = F.exists("members.tokens", lambda member: similarity.links(member, F.col("tokens")))
 
     def opened(visits: DataFrame) -> DataFrame:
-        queries = lookup(visits, sets.select("doc_id", "tokens"), "doc_id")
-        bound = F.size(F.array_intersect("union", "tokens"))
-        qualifies = similarity.reached(bound, F.greatest(F.size("tokens"), "smallest"))
-        linked = F.exists("members", lambda member: similarity.links(member, F.col("tokens")))
-        hits = lookup(queries, groups, ["target", "part"]).where(F.when(qualifies, linked))
+        hits = _qualifying(visits, sets, groups, similarity).where(linked)
         return materialize(hits.select("family", "target").distinct(), "links")
 
     # One link joins two families. So a large family's first group is tried alone, and its other
@@ -206,9 +270,9 @@ def _groups(sets: DataFrame) -> DataFrame:
             F.max("weight").alias("target_weight"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
-            F.collect_list("tokens").alias("members"),
+            F.collect_list(F.struct("doc_id", "tokens")).alias("members"),
         )
-        .withColumn("union", F.array_distinct(F.flatten("members")))
+        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
     )
 
 
@@ -224,30 +288,57 @@ def _candidates(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> D
         .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
     )
     matrix = materialize(matrix, "matrix")
-    holders = matrix.groupBy("token").agg(
+    columns = matrix.groupBy("token").agg(
         F.count("*").alias("holders"),
-        F.max_by("target", F.struct("target_weight", "target")).alias("heaviest"),
-    )
-    tokens = sets.select("doc_id", "family", "weight", "size", F.explode("tokens").alias("token"))
-    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "token")) - 1
-    probes = (
-        lookup(tokens, holders, "token")
-        .withColumn("left", F.col("size") - rarer)
-        .where(similarity.reached(F.col("left"), F.col("size")))
-        .where("family != heaviest")
+        F.max("target_weight").alias("heaviest"),
+        F.min("smallest").alias("smallest"),
+        F.max("largest").alias("largest"),
     )
-    # If this is the rarest token that the two share, only the tokens left can overlap.
-    overlap = F.least("left", "largest")
-    union = F.col("size") + F.greatest("smallest", overlap) - overlap
+    columns = materialize(columns.where("holders > 1"), "shared-tokens")
+    cells = lookup(matrix, columns.select("token", "holders"), "token")
+    probes = _probes(sets, columns, similarity)
     return (
-        lookup(probes, matrix, "token")
+        lookup(
+            _by_size(probes, "least", "most"),
+            _by_size(cells, "smallest", "largest"),
+            ["token", "size_class"],
+        )
         .where("weight < target_weight OR weight = target_weight AND family < target")
-        .where(similarity.reached(overlap, union))
+        .where("smallest <= most AND largest >= least")
         .select("doc_id", "family", "target")
         .distinct()
     )
 
 
+def _probes(sets: DataFrame, columns: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's rarest shared tokens, with the `least` and `most` tokens that a partner has.
+
+    If a token is the rarest that two sets share, only it and the commoner ones can overlap. The
+    fewer these are, the smaller the partner has to be, until no size is left.
+    """
+    tokens = sets.select("doc_id", "family", "weight", "size", F.explode("tokens").alias("token"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "token")
+    percent = similarity.percent
+    return (
+        lookup(tokens, columns, "token")
+        .withColumn("overlap", F.row_number().over(commonest_first))
+        .selectExpr(
+            "*",
+            f"greatest(smallest, ({percent}L * size + 99) DIV 100) AS least",
+            f"least(largest, {100 + percent}L * overlap DIV {percent} - size) AS most",
+        )
+        .where("least <= most AND weight <= heaviest")
+        .select("doc_id", "family", "weight", "token", "holders", "least", "most")
+    )
+
+
+def _by_size(rows: DataFrame, low: str, high: str) -> DataFrame:
+    """A row per `size_class` of a range, so that pages with one boilerplate do not all meet."""
+    classes = F.sequence(*(F.floor(F.log(SIZE_CLASS_RATIO, end)) for end in (low, high)))
+    classes = F.when(F.col("holders") > CROWDED_TOKEN, classes).otherwise(F.lit([0]))
+    return rows.withColumn("size_class", F.explode(classes)).drop("holders")
+
+
 def _sketch(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         tokens, bounds = shingle_sets(batch["text"], n)

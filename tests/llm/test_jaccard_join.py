@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermart.llm import definitions, jaccard_join, queries
-from ordermart.llm.jaccard_join import Similarity, drop_near_copies, similar_components
+from ordermart.llm.jaccard_join import (
+    Similarity,
+    drop_near_copies,
+    similar_components,
+    similar_pairs,
+)
 from ordermart.llm.shingles import shingle_sets
 from tests.llm.support import documents, prose, sql_rows, table, with_clashing_columns, words
 from tests.support import rows
@@ -28,7 +33,7 @@ def brute_force(texts, similarity):
         if one and 100 * len(one & other) >= similarity.percent * len(one | other):
             low, high = sorted((component[i], component[j]))
             component = [low if value == high else value for value in component]
-    return [(i, len(own), component[i], sets.index(own) if own else i) for i, own in enumerate(sets)]
+    return [(i, len(s), component[i], sets.index(s) if s else i) for i, s in enumerate(sets)]
 
 
 def hard_corpus():
@@ -66,11 +71,25 @@ def test_the_matrix_finds_what_a_poor_partition_misses(spark, monkeypatch, witho
     pairs = jaccard_join._leader_pairs
     monkeypatch.setattr(jaccard_join, "_leader_pairs", lambda *a: pairs(*a).where("high % 3 = 0"))
     monkeypatch.setattr(jaccard_join, "GROUP_TOKENS", 64)
+    monkeypatch.setattr(jaccard_join, "CROWDED_TOKEN", 3)
     texts, similarity = hard_corpus(), Similarity(n=3, percent=80)
     found = similar_components(documents(spark, texts), similarity)
     assert rows(found) == brute_force(texts, similarity)
 
 
+def test_pairs_and_link_counts_match_all_pairs(spark):
+    texts = hard_corpus()
+    sets, expected_pairs, counts = [shingles(text, 5) for text in texts], set(), [0] * len(texts)
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if one and 4 * len(one & other) >= 3 * len(one | other):
+            counts[i], counts[j] = counts[i] + 1, counts[j] + 1
+            ends = sorted((sets.index(one), sets.index(other)))
+            expected_pairs.add((*ends, len(one & other) / len(one | other)))
+    pairs, members = similar_pairs(documents(spark, texts))
+    assert rows(pairs) == sorted(pair for pair in expected_pairs if pair[2] < 1)
+    assert rows(members, "doc_id", "n_links") == list(enumerate(counts))
+
+
 @given(SHORT_TEXTS, st.integers(1, 5))
 @settings(deadline=None)
 def test_hashed_sets_overlap_like_the_shingles(texts, n):
@@ -78,7 +97,8 @@ def test_hashed_sets_overlap_like_the_shingles(texts, n):
     hashed = [set(values[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
     plain = [shingles(text, n) for text in texts]
     assert len(values) == sum(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @given(SHORT_TEXTS, st.integers(1, 4), st.integers(1, 5))
