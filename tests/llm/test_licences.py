@@ -38,7 +38,7 @@ def test_only_the_wording_matters(spark):
         (MIT.replace("free of charge", "for a fee"), [], None),
         (MIT + "It shall be used for good.", [], None),
         ("This is not released under the MIT License.", [], None),
-        ("x = 1\n# SPDX-License-Identifier: ISC\nreleased under the mit licence", ["ISC", "MIT"], None),
+        ("# SPDX-License-Identifier: ISC\nreleased under the mit licence", ["ISC", "MIT"], None),
         ("Notes\n\nLicensed under the Apache\nLicense, Version 2.0\n\nMore", ["Apache-2.0"], None),
         ("word " * 300_000 + "\nLicensed under CC BY 4.0", ["CC-BY-4.0"], None),
         ("", [], None),

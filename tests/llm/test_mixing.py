@@ -31,7 +31,8 @@ def check_plan(plan, given):
     targets = targets_by_resharing(sizes)
     assert sorted((r.doc_id, r.size) for r in plan) == [(i, len(words(t))) for i, t, _ in given]
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = round(row.target) // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
         taken[row.source] += row.taken
@@ -66,7 +67,7 @@ def test_limits_are_reshared_and_the_mix_follows_the_plan(spark, without_broadca
 
 
 def test_named_weights_repeated_rows_and_missing_ids(spark):
-    given = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e", "y"), (None, "f", "x"), (3, "g", None)]
+    given = [(1, "a b c", "x")] * 2 + [(2, "d e", "y"), (None, "f", "x"), (3, "g", None)]
     mixed = mix(table(spark, SCHEMA, given), named_weights({"x": 1}), share=4 / 3)
     assert rows(mixed, "doc_id", "text") == [(1, "a b"), (1, "a b c"), (1, "a b c")]
 

@@ -63,11 +63,12 @@ def test_overlapping_sections_match_a_token_by_token_count(spark, tokenizer, tok
             expected.append((doc_id, number, owned, crossing, len(spans)))
     docs = table(spark, f"doc_id long, text string, parts {SECTIONS}", given)
     counts = count_tokens(docs, tokenizer, F.col("parts"), rule)
-    assert rows(counts, "doc_id", "section_no", "tokens", "crossing_tokens", "doc_tokens") == expected
+    assert rows(counts.drop("section", "start", "end")) == expected
 
 
 def test_the_rule_decides_who_gets_a_token_across_two_fields(spark, tokenizer):
-    records = table(spark, "doc_id long, head string, text string", [(1, "hel", "lo"), (2, None, "a")])
+    given = [(1, "hel", "lo"), (2, None, "a")]
+    records = table(spark, "doc_id long, head string, text string", given)
     for rule, hello in (("first", [1, 0]), ("last", [0, 1])):
         counts = count_field_tokens(records, tokenizer, ["head", "text"], separator="", rule=rule)
         assert [row[2] for row in rows(counts, "doc_id", "section", "tokens")] == [*hello, 0, 1]

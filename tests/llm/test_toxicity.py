@@ -36,7 +36,7 @@ def test_held_out_precision_and_recall(spark):
     truth = dict(sql_rows("SELECT doc_id, toxic FROM labels", folder))
     found = queries.toxicity(spark, folder).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]
+    pairs = [(row.predicted, truth.get(row.doc_id)) for row in found if row.held_out]
     caught = pairs.count((1, 1))
     assert caught > 0.85 * (caught + pairs.count((0, 1)))
     assert caught > 0.85 * (caught + pairs.count((1, 0)))
@@ -50,7 +50,7 @@ def test_abuse_is_found_anywhere_and_clean_text_is_left_alone(spark, model):
 
 
 def test_repeated_rows_and_empty_table(spark, model):
-    docs = table(spark, "doc_id long, text string", [(None, "ka"), (1, "grob grob"), (1, "grob grob")])
+    docs = table(spark, "doc_id long, text string", [(None, "ka"), *[(1, "grob grob")] * 2])
     assert assessed(docs, model) == [(False, 0), (True, 2), (True, 2)]
     assert assessed(documents(spark, []), model) == []
 

@@ -64,7 +64,8 @@ def test_scores_match_plain_models_and_carry_over_to_unruled_hosts(spark, withou
     def address(language, ending):
         return f"http://{prose(chance, 1, language)}.{ending}/{prose(chance, 4, language)}"
 
-    good, bad = ([address(*kind) for _ in range(80)] for kind in (("aa", "test"), ("bb", "invalid")))
+    good = [address("aa", "test") for _ in range(80)]
+    bad = [address("bb", "invalid") for _ in range(80)]
     unruled = [address(language, "example") for language in ("aa", "bb") for _ in range(20)]
     urls = [*unruled, *good, *bad, *[bad[0]] * 50, None, "", "🙂", "http://a/" + "ka" * 20_000]
     pages = with_clashing_columns(table(spark, SCHEMA, enumerate(urls)))
