@@ -89,7 +89,8 @@ def judge_urls(
     an empty result.
     """
     ruled = materialize(apply_rules(pages, rules), "urls")
-    urls = materialize(ruled.select("url", "ruled").distinct(), "distinct-urls")
+    urls = ruled.select("url", "ruled").distinct()
+    urls = materialize(urls.withColumn("url_id", F.monotonically_increasing_id()), "distinct-urls")
     scores = materialize(_scores(urls, log_ratios(urls, order), order), "url-scores")
     intercept, slope = _calibrate(scores.where(F.col("ruled").isNotNull() & _calibrates()))
     chance = 1 / (1 + F.exp(-intercept - slope * F.col("log_ratio")))
@@ -167,12 +168,14 @@ def _chance(verdict: str) -> Column:
 
 
 def _scores(urls: DataFrame, model: DataFrame, order: int) -> DataFrame:
-    grams = urls.select("url", "ruled", _grams(order))
-    return (
+    """Add each URL's mean `log_ratio`. Its grams carry only its id, however long it is."""
+    grams = urls.select("url_id", _grams(order))
+    scores = (
         attach(grams, materialize(model, "url-model"), "gram", "left")
-        .groupBy("url", "ruled")
+        .groupBy("url_id")
         .agg(F.round(F.avg(F.zeroifnull("log_ratio")), 9).alias("log_ratio"))
     )
+    return urls.join(scores, "url_id").drop("url_id")
 
 
 def _calibrate(examples: DataFrame) -> tuple[float, float]:
