@@ -217,13 +217,18 @@ def _fit(
     batch: int = 64,
     rate: float = 0.03,
 ) -> None:
-    """Adam with a falling rate, on batches in which all languages are equally likely."""
+    """Adam with a falling rate, on batches in which all languages are equally likely.
+
+    About half of the windows are cut short, so that texts of a few words are learned too.
+    """
     rarity = 1 / np.bincount(classes)[classes]
     draws = random.choice(len(windows), (steps, batch), p=rarity / rarity.sum())
     means, squares = {}, {}
     for step, chosen in enumerate(draws, 1):
         size = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients(network, windows[chosen], classes[chosen]).items():
+        kept = WINDOW_BYTES * 2 ** random.uniform(-3.5, 3.5, (batch, 1))
+        shown = np.where(np.arange(windows.shape[1]) < kept, windows[chosen], PADDING)
+        for name, gradient in gradients(network, shown, classes[chosen]).items():
             means[name] = 0.9 * means.get(name, 0) + 0.1 * gradient
             squares[name] = 0.99 * squares.get(name, 0) + 0.01 * gradient**2
             getattr(network, name)[...] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8)
