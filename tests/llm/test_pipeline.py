@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from ordermart.llm.__main__ import main
 from ordermart.sources.scratch import materialize
 from tests.llm.support import prose, table, with_clashing_columns, words
 from tests.support import rows
@@ -43,3 +44,10 @@ def test_every_stage_takes_effect(spark):
 def test_nothing_to_pack(spark, tmp_path, given):
     table(spark, SCHEMA, given).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    given = [(1, "Released under the MIT License.", None, None, None)]
+    table(spark, SCHEMA, given).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["license_scan", str(tmp_path), str(tmp_path / "found")])
+    assert rows(spark.read.parquet(str(tmp_path / "found")), "whole_licence") == [("MIT",)]
