@@ -6,6 +6,8 @@ stage. All stages but the last return the columns of the documents, extra ones i
 table stays empty throughout, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ordermart.llm.jaccard_join import drop_near_copies
 from ordermart.llm.language_id import keep_languages, train_language_model
 from ordermart.llm.mixing import mix
 from ordermart.llm.packing import pack
+from ordermart.session import build_session
 from ordermart.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("location", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.location).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
