@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from ordermart.definitions import definition, statements
-from ordermart.registry import QUERIES
+from ordermart.registry import QUERIES, options
 from ordermart.session import concurrently
 from tests.support import assert_matches_sql, without_surrogate_keys
 
@@ -39,7 +39,10 @@ def test_query(spark, generated, messy, empty, messy_lake, name):
         raw_folders[messy_lake.root] = messy
 
     def check(location):
-        result = without_surrogate_keys(query(spark, location))
+        # The checks run side by side, so each needs catalog schemas of its own.
+        own_schemas = {"prefix": f"shop{list(raw_folders).index(location)}_"}
+        result = query(spark, location, **(own_schemas if "prefix" in options(query) else {}))
+        result = without_surrogate_keys(result)
         assert_matches_sql(result, definition(KEYED.get(name, name)), raw_folders[location])
 
     concurrently(spark, [partial(check, location) for location in raw_folders])
