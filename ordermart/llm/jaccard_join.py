@@ -45,7 +45,8 @@ SIZE_CLASS_RATIO = 1.02
 
 SKETCHES = "doc_id long, size long, digest binary, minima array<int>"
 BLOCKS = "bucket int, runs binary, codes binary, shared_codes binary"
-SHARED = "family long, owner long, shared long"
+CREDITS = "bucket int, runs binary"
+TOTALS = "family long, shared long"
 # What one family has in one block: so many `cells` among the codes, and so many known to be
 # `shared`. `owner` tells the family's batches apart: the id of a member, less the family's.
 RUN = np.dtype([("family", "<i8"), ("owner", "<i8"), ("shared", "<i4"), ("cells", "<i4")])
@@ -178,9 +179,9 @@ def _unsettled(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     )
     bounds = (
         blocks.groupBy("bucket")
-        .applyInArrow(_shared_cells, SHARED)
-        .groupBy("family", "owner")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda own: _shared_cells(own, buckets), CREDITS)
+        .groupBy("bucket")
+        .applyInArrow(_total_shared, TOTALS)
         .groupBy("family")
         .agg(F.max("shared").alias("shared"))
     )
@@ -377,8 +378,7 @@ def _matrix_blocks(
             continue
         alone = np.minimum.reduceat(holders, starts) == np.maximum.reduceat(holders, starts)
         distinct = tokens[starts]
-        bucket = ((distinct >> 32) * buckets >> 32).astype(np.int64)
-        codes = distinct.astype(np.uint32)
+        bucket, codes = _bucket_of(distinct, buckets), distinct.astype(np.uint32)
 
         # A run's key is its bucket and family in one number.
         number = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(tokens)))
@@ -406,12 +406,13 @@ def _matrix_blocks(
         )
 
 
-def _shared_cells(blocks: pa.Table) -> pa.Table:
-    """For each family and batch, its cells in one bucket whose token another family has too."""
-    runs, codes, shared_codes = (
-        content(blocks[name].combine_chunks())[0].view(kind)
-        for name, kind in (("runs", RUN), ("codes", np.uint32), ("shared_codes", np.uint32))
-    )
+def _shared_cells(blocks: pa.Table, buckets: int) -> pa.Table:
+    """Count, in one bucket of tokens, each run's cells whose token another family has too.
+
+    The runs that have any go back as they came, packed, now by buckets of owners.
+    """
+    runs = _unpacked(blocks["runs"], RUN).copy()
+    codes, shared_codes = (_unpacked(blocks[name], np.uint32) for name in ("codes", "shared_codes"))
     # One sort of numbers made of code and run. Codes without owner get a run past the last.
     lengths = np.append(runs["cells"], len(shared_codes))
     numbers = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
@@ -422,8 +423,31 @@ def _shared_cells(blocks: pa.Table) -> pa.Table:
     starts, families = offsets(sizes)[:-1], runs["family"].take(numbers, mode="clip")
     several = np.minimum.reduceat(families, starts) != np.maximum.reduceat(families, starts)
     several |= np.maximum.reduceat(numbers, starts) == len(runs)
-    found = np.bincount(numbers[np.repeat(several, sizes)], minlength=len(runs) + 1)[:-1]
-    shared = found + runs["shared"]
-    return pa.table({"family": runs["family"], "owner": runs["owner"], "shared": shared}).filter(
-        shared > 0
-    )
+    runs["shared"] += np.bincount(numbers[np.repeat(several, sizes)], minlength=len(lengths))[:-1]
+    runs["cells"] = 0
+
+    runs = runs[runs["shared"] > 0]
+    owners = (runs["family"] + runs["owner"]).view(np.uint64)
+    bucket = _bucket_of(owners * multipliers(1, seed=2), buckets)
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    packed = binaries(runs[order], np.append(starts, len(runs)))
+    return pa.table({"bucket": bucket[order][starts].astype(np.int32), "runs": packed})
+
+
+def _total_shared(credits: pa.Table) -> pa.Table:
+    """For each batch of a family, the tokens of its union that another family has too."""
+    runs = _unpacked(credits["runs"], RUN)
+    runs = runs[np.argsort(runs["family"] + runs["owner"])]
+    starts = run_starts(runs["family"] + runs["owner"])
+    shared = np.add.reduceat(runs["shared"], starts, dtype=np.int64)
+    return pa.table({"family": runs["family"][starts], "shared": shared})
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket from the upper half of each hash; sorted hashes get sorted buckets."""
+    return ((hashes >> 32) * buckets >> 32).astype(np.int64)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return content(column.combine_chunks())[0].view(kind)

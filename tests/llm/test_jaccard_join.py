@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -36,6 +35,12 @@ def brute_force(texts, similarity):
     return [(i, len(s), component[i], sets.index(s) if s else i) for i, s in enumerate(sets)]
 
 
+def per_bucket(step, parts):
+    rows = [row for part in parts for row in part.to_pylist()]
+    groups = ([row for row in rows if row["bucket"] == b] for b in {row["bucket"] for row in rows})
+    return [step(pa.Table.from_pylist(group)) for group in groups]
+
+
 def hard_corpus():
     """Copies around the threshold, chains, contained texts, boilerplate and odd rows."""
     chance, texts = random.Random(5), [None, "", " \n", "one", "ONE", "one two", "É", "é"]
@@ -107,19 +112,20 @@ def test_transposed_matrix_counts_the_tokens_of_other_families(texts, batch_rows
     ids = list(range(len(texts)))
     columns = {"doc_id": ids, "family": [i % 3 for i in ids], "text": pa.array(texts, pa.string())}
     batches = pa.table(columns).to_batches(batch_rows)
-    blocks = [row for b in jaccard_join._matrix_blocks(1, buckets, batches) for row in b.to_pylist()]
-    found = Counter()
-    for bucket in {block["bucket"] for block in blocks}:
-        own = pa.Table.from_pylist([block for block in blocks if block["bucket"] == bucket])
-        for row in jaccard_join._shared_cells(own).to_pylist():
-            found[row["family"] + row["owner"]] += row["shared"]
+    blocks = list(jaccard_join._matrix_blocks(1, buckets, batches))
+    credits = per_bucket(lambda own: jaccard_join._shared_cells(own, buckets), blocks)
+    totals = per_bucket(jaccard_join._total_shared, credits)
+    found = [(row["family"], row["shared"]) for part in totals for row in part.to_pylist()]
 
     def union(members):
         return set().union(*(shingles(texts[i], 1) for i in members))
 
-    for i in ids:
-        mates = [j for j in ids if j % 3 == i % 3 and j // batch_rows == i // batch_rows]
-        assert found[mates[0]] == len(union(mates) & union(j for j in ids if j % 3 != i % 3))
+    expected = []
+    for family, batch in {(i % 3, i // batch_rows) for i in ids}:
+        own = union(i for i in ids if (i % 3, i // batch_rows) == (family, batch))
+        if shared := own & union(i for i in ids if i % 3 != family):
+            expected.append((family, len(shared)))
+    assert sorted(found) == sorted(expected)
 
 
 def test_repeated_rows_missing_ids_and_extra_columns(spark):
