@@ -6,20 +6,31 @@ Whether a line begins inside quotes depends only on the parity of the quotes bef
 block numbers its lines for both cases, and a running sum over the blocks picks the right one.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import union_all
 from ordermart.sources import files
 
+# Lines are counted in Python workers, which need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WHITE_SPACE = " \t\n\r\f\v"
 
 # Everything up to the next comma that is not inside quotes.
 FIELD_PATTERN = r'((?:[^",]++|"[^"]*+")*+),'
 
+# Whether the quotes before a line in its block are odd in number, and the records begun by then.
+RUNNING_COUNTS = {"toggled": "boolean", "begun_if_outside": "long", "begun_if_inside": "long"}
+
 # The most bytes that one value can have in Spark.
 LONGEST_VALUE = 2**31 - 16
 
@@ -65,7 +76,8 @@ def _numbered_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> D
     """Each line with how many records its block has begun so far, for both ways it can start."""
     reader = spark.read.options(**PLAIN_LOCAL_FILES) if ":" in "".join(paths) else spark.read
     lines = reader.text([files.literal(f"{folder}/{path}") for path in paths], lineSep="\n")
-    so_far = "OVER (PARTITION BY uri, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
+    counts = ", ".join(f"{name} {kind}" for name, kind in RUNNING_COUNTS.items())
+    count_up = F.arrow_udf(_count_up, counts).asNondeterministic()
     return (
         lines.selectExpr(
             "_metadata.file_path AS uri",
@@ -75,15 +87,29 @@ def _numbered_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> D
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
             r"value RLIKE r'\S' AS filled",
         )
-        .selectExpr("*", f"(sum(toggles) {so_far} - toggles) % 2 = 1 AS toggled")
-        .selectExpr(
-            "*",
-            f"count_if(filled AND NOT toggled) {so_far} AS begun_if_outside",
-            f"count_if(filled AND toggled) {so_far} AS begun_if_inside",
-        )
+        .withColumn("so_far", count_up(F.xxhash64("uri", "block"), "toggles", "filled"))
+        .select("*", "so_far.*")
+        .drop("so_far")
     )
 
 
+def _count_up(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Running counts within each block. A task reads its lines in order, so no text is shuffled."""
+    current = None
+    for batch in batches:
+        blocks, toggles, filled = map(np.array, batch)
+        toggled, begun = np.zeros(len(blocks), bool), np.zeros((2, len(blocks)), np.int64)
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]):
+            if blocks[start] != current:
+                current, quotes, before = blocks[start], 0, 0
+            part = slice(start, end)
+            toggled[part] = (quotes + toggles[part].cumsum() - toggles[part]) % 2
+            begins = filled[part] & [~toggled[part], toggled[part]]
+            begun[:, part] = before + begins.cumsum(axis=1)
+            quotes, before = quotes + toggles[part].sum(), begun[:, end - 1 : end]
+        yield pa.StructArray.from_arrays([toggled, *begun], list(RUNNING_COUNTS))
+
+
 def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
     """Per block: its file, whether it starts inside quotes, and the records begun before it."""
     file = Window.partitionBy("uri")
