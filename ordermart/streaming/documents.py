@@ -7,21 +7,19 @@ from ordermart.feeds import ITEMS, ORDERS, PAYMENTS
 from ordermart.jobs.export import index_documents
 from ordermart.operators.joins import union_all
 from ordermart.plans.mart import Mart
-from ordermart.plans.staging import typed_rows
 from ordermart.schemas import DOCUMENT_SCHEMA, DOCUMENTS
 from ordermart.sources.bulk_endpoint import Endpoint
-from ordermart.sources.lake import Tables
 from ordermart.sources.layer import Change
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.base import TableStream
+from ordermart.streaming.base import FirstVersionStream
 from ordermart.streaming.parents import KnownParents
-from ordermart.streaming.versions import first_arrivals, rows_of
+from ordermart.streaming.versions import rows_of
 
 FROM_ORDER = ("order_status", "customer_state", "customer_city", "purchase_date", "arrived")
 TOTALS = ("total_payment", "total_item_value")
 
 
-class DocumentStream(TableStream):
+class DocumentStream(FirstVersionStream):
     """Replaces only the documents that a batch touches, and re-sends them to `endpoint`, if any.
 
     Amounts that come before their order are stored in a row that stays hidden until it arrives.
@@ -40,9 +38,6 @@ class DocumentStream(TableStream):
         self._parents = KnownParents(mart, "customer_state", "customer_city")
         self._days = materialize(mart.calendar().selectExpr("full_date AS purchase_date"), "days")
 
-    def changes(self, raw: Tables) -> DataFrame:
-        return first_arrivals({feed: typed_rows(raw[feed], feed) for feed in self.feeds})
-
     def apply(self, batch: DataFrame, change: Change) -> None:
         orders, items, order_slots = self._parents.match(batch)
         bought_on = F.expr("purchase_date = date(order_purchase_timestamp)")

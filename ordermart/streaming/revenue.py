@@ -14,8 +14,8 @@ from ordermart.schemas import REPORT_SCHEMAS
 from ordermart.sources.keyed import KeyedTable, slots_of
 from ordermart.sources.lake import Tables
 from ordermart.sources.layer import Change
-from ordermart.streaming.base import TableStream
-from ordermart.streaming.versions import first_arrivals
+from ordermart.streaming.base import FirstVersionStream
+from ordermart.streaming.versions import arrivals
 
 # Payments keyed by their order alone: the first arrival is the moment an order starts to count.
 PAID_ORDERS = Feed("paid_orders", ("order_id",), {"order_id": ID})
@@ -23,7 +23,7 @@ PAID_ORDERS = Feed("paid_orders", ("order_id",), {"order_id": ID})
 GROUP = ("state", "year", "month")
 
 
-class RevenueStream(TableStream):
+class RevenueStream(FirstVersionStream):
     """Adds each new payment to its order's state and purchase month, and counts the order once.
 
     Orders are those of `mart` when the job is created.
@@ -41,7 +41,11 @@ class RevenueStream(TableStream):
 
     def changes(self, raw: Tables) -> DataFrame:
         payments = typed_rows(raw[PAYMENTS], PAYMENTS)
-        return first_arrivals({PAYMENTS: payments, PAID_ORDERS: payments}).selectExpr(
+        return arrivals({PAYMENTS: payments, PAID_ORDERS: payments})
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        first = super().reduce(batch)
+        return first.selectExpr(
             "id AS order_id",
             f"int(feed = '{PAID_ORDERS.name}') AS total_orders",
             f"{PAYMENTS.name}.payment_value AS total_revenue",
