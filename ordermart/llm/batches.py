@@ -77,7 +77,7 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class Words:
     """The words of some texts. Text i has the vocabulary entries `codes[bounds[i]:bounds[i+1]]`."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -89,7 +89,7 @@ def split_words(texts: pa.Array) -> Words:
     filled = pc.binary_length(words).to_numpy() > 0
     encoded = words.dictionary_encode()
     return Words(
-        encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
+        encoded.dictionary,
         encoded.indices.to_numpy()[filled],
         offsets(filled)[parts.offsets.to_numpy()],
     )
@@ -106,8 +106,9 @@ class WordMemo:
     def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int):
         self.compute, self.capacity, self.known = compute, capacity, {}
 
-    def __call__(self, words: list[str]) -> list:
+    def __call__(self, distinct_words: pa.Array) -> list:
         """The function's value for each word."""
+        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
         values = list(map(self.known.get, words))
         missing = [position for position, value in enumerate(values) if value is None]
         unseen = [words[position] for position in missing]

@@ -12,78 +12,24 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from ordermart.llm.batches import (
-    WordMemo,
-    binaries,
-    content,
-    offsets,
-    once_per_worker,
-    ranges,
-    slices,
-    split_words,
-)
+
+from ordermart.llm.batches import binaries, offsets, once_per_worker, ranges, slices
 from ordermart.llm.cutting_stock import Cut, cutting_plan, length_classes
 from ordermart.llm.tables import attach, texts_of
+from ordermart.llm.token_ids import ID, TokenEncoder
 from ordermart.operators.ranking import with_running_totals
 from ordermart.sources.literals import literal_rows
 from ordermart.sources.scratch import materialize
 
-ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOTS = "width long, first long, end long, per_sequence long, first_sequence long"
 
 
-class TokenEncoder:
-    """The ids of texts by a file of the `tokenizers` library, without added special tokens.
-
-    Only the submitting machine needs the file. `by_word` is for tokenizers that drop white space
-    and encode every word by itself: up to `remembered_words` words are then encoded only once per
-    worker, which gives the same ids several times faster.
-    """
-
-    def __init__(self, path: str, by_word: bool = False, remembered_words: int = 600_000):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        self.by_word, self.remembered_words = by_word, remembered_words
-        if by_word and not _encodes_words_alone(Tokenizer.from_str(self.definition)):
-            raise ValueError(f"{path} does not encode each word by itself")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and each text's offsets in them."""
-        if not self.by_word:
-            texts = texts.fill_null("").to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [np.array(encoding.ids, ID) for encoding in encodings]
-            return np.concatenate(ids), offsets(np.array([len(own) for own in ids]))
-        words = split_words(texts)
-        word_ids = pa.array(self._memo(words.vocabulary), pa.large_binary())
-        data, bounds = content(word_ids.take(words.codes))
-        return data.view(ID), bounds[words.bounds] // ID.itemsize
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words, self.remembered_words)
-
-    def _encode_words(self, words: list[str], at_once: int = 256) -> Iterator[bytes]:
-        for first in range(0, len(words), at_once):
-            some = words[first : first + at_once]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from binaries(np.array(encoding.ids, ID), bounds).to_numpy(zero_copy_only=False)
-
-
 def token_pieces(
     documents: DataFrame, encoder: TokenEncoder, capacity: int, end_id: int
 ) -> DataFrame:
@@ -185,10 +131,3 @@ def _slot_ranges(widths: np.ndarray, plan: list[Cut]) -> Iterator[tuple]:
             taken[item] += repeats * per_sequence
             yield int(widths[item]), first, taken[item], per_sequence, sequences
         sequences += repeats
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    probe = " One  word,\tthen it's 42\nmore. "
-    whole = tokenizer.encode(probe, add_special_tokens=False)
-    apart = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == apart.ids

@@ -15,9 +15,10 @@ from ordermart.llm.jaccard_join import Similarity, similar_components
 from ordermart.llm.language_id import language_of, train_language_model
 from ordermart.llm.licences import scan_licences
 from ordermart.llm.mixing import cyclic_weights, plan_mix
-from ordermart.llm.packing import TokenEncoder, pack, token_pieces
+from ordermart.llm.packing import pack, token_pieces
 from ordermart.llm.tables import fold_of, one_row_per_id, texts_of
 from ordermart.llm.token_counts import ByteTokenizer, count_tokens, lines
+from ordermart.llm.token_ids import WordEncoder
 from ordermart.llm.toxicity import toxicity_of, train_toxicity_model
 from ordermart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ordermart.llm.vector_search import build_index
@@ -50,7 +51,7 @@ def held_out() -> Column:
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids, none longer than a training sequence."""
-    encoder = TokenEncoder(_vocabulary(tokenizer_dir, "word_bpe_49k.json"), by_word=True)
+    encoder = WordEncoder(_vocabulary(tokenizer_dir, "word_bpe_49k.json"))
     return token_pieces(documents, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 

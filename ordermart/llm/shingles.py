@@ -23,7 +23,8 @@ def multipliers(count: int, seed: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of all texts, text after text, and each text's offsets."""
     words = split_words(pc.ascii_lower(texts))
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), "u8")
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     counts = np.diff(words.bounds)
     # Zeros after each text complete the one shingle of a short text.
     starts = words.bounds[:-1] + (n - 1) * np.arange(len(texts))

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from ordermart.llm import queries
 from ordermart.llm.cutting_stock import cutting_plan, length_classes, solve_relaxation
-from ordermart.llm.packing import ID, TokenEncoder, assemble, pack, token_pieces
+from ordermart.llm.packing import assemble, pack, token_pieces
+from ordermart.llm.token_ids import ID, TokenEncoder, WordEncoder
 from tests.llm.support import (
     documents,
     prose,
@@ -23,6 +24,7 @@ from tests.llm.support import (
 from tests.support import rows
 
 AWKWARD = ["it's", "'S", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "<|endoftext|>", " ", "\u00a0", "\x1c\n"]
+AWKWARD += ["Word", "J\u030c", "<|ENDOFTEXT|>", "</w>", "'", ".", "!?", "=\u0338", "ß", "É"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TokenEncoder(vocabulary_file("word_bpe_49k.json"), by_word=True, remembered_words=50)
+    return WordEncoder(vocabulary_file("word_bpe_49k.json"), remembered_words=50)
 
 
 def sequence_sizes(pieces, capacity):
@@ -100,7 +102,7 @@ def test_encoding_by_word_equals_encoding_whole(encoder, tokenizer, texts):
 
 def test_a_tokenizer_that_sees_spaces_cannot_go_by_word():
     with pytest.raises(ValueError):
-        TokenEncoder(vocabulary_file("byte_bpe_50k.json"), by_word=True)
+        WordEncoder(vocabulary_file("byte_bpe_50k.json"))
 
 
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 10**12) | st.integers(1, 9), min_size=1))
