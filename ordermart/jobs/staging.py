@@ -144,7 +144,8 @@ class _Intake:
             # A bound on the files' age keeps Spark from even opening the older ones.
             oldest = self._portions.agg(F.min("written")).first()[0]
             recent = traced.where(F.col("written") >= oldest)
-            self.new_rows = recent.join(self._portions, self.PORTION, "semi").select(*rows.columns)
+            new_rows = recent.join(self._portions, self.PORTION, "semi").select(*rows.columns)
+            self.new_rows = materialize(new_rows, "new-rows")
 
     def stage(self) -> None:
         """Take the new rows in."""
@@ -159,7 +160,7 @@ class _Intake:
     def _merge(self) -> None:
         """Add unseen keys. One whose new version may be its first is staged anew from all rows."""
         change, feed, key = self._change, self.feed, list(self.feed.key)
-        judged = materialize(stage_or_reject(self.new_rows, feed), "new-rows")
+        judged = materialize(stage_or_reject(self.new_rows, feed), "judged-rows")
         change.append(feed.quarantine_table, judged.dropna(subset="rejected").select("rejected.*"))
         offered, stored = judged.where("rejected IS NULL"), change.read(feed.staged_table)
         change.append(feed.staged_table, unseen_rows(offered, stored, key))

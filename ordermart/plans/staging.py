@@ -76,6 +76,8 @@ def stage_or_reject(raw: DataFrame, feed: Feed) -> DataFrame:
     """`stage` and `quarantined_rows` from one pass. A quarantined row is in the struct `rejected`.
 
     Each value is converted once, and the reasons are worked out only for the few invalid rows.
+    These are shuffled by their position, so `raw` must be read from storage: a task that is run
+    again has to see its rows in the same order.
     """
     typed = [f"{kind.typed(column)} AS {column}" for column, kind in feed.kinds.items()]
     rejected = F.when(~F.col("valid"), F.struct(*raw.columns, violations(feed).alias("violations")))
