@@ -10,6 +10,7 @@ from ordermart.session import concurrently
 from ordermart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WIDE_ROW_GROUP_BYTES = 8 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -30,11 +31,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.qualified(spark, f"{shared}/{context.applicationId}/{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once and read them back: cuts the lineage and gives Spark their true size."""
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, wide: bool = False
+) -> DataFrame:
+    """Compute rows once and read them back: cuts the lineage and gives Spark their true size.
+
+    Spark reads thousands of rows of a row group at once, so `wide` rows get small row groups.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    options = {"parquet.block.size": WIDE_ROW_GROUP_BYTES} if wide else {}
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
