@@ -197,7 +197,7 @@ def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
     sets = attach(texts, materialize(wanted, "wanted"), "doc_id").select(
         "doc_id", "family", shingles_of(F.col("text"), similarity.n).alias("tokens")
     )
-    sets = materialize(sets.withColumn("size", F.size("tokens")), "wanted-sets")
+    sets = materialize(sets.withColumn("size", F.size("tokens")), "wanted-sets", wide=True)
     weights = sets.groupBy("family").agg(F.sum("size").alias("weight"))
     return attach(sets, materialize(weights, "weights"), "family")
 
@@ -215,7 +215,7 @@ def _qualifying(
 
 def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every set visits all groups of its own family and of its candidates."""
-    groups = materialize(_groups(sets), "groups")
+    groups = materialize(_groups(sets), "groups", wide=True)
     own = sets.selectExpr("doc_id", "family", "family AS target")
     candidates = _candidates(sets, groups, similarity).union(own)
     visits = lookup(candidates, groups.select("target", "part"), "target")
@@ -244,7 +244,7 @@ def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links_between_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of families in which a set of one links with a set of the other."""
-    groups = materialize(_groups(sets), "groups")
+    groups = materialize(_groups(sets), "groups", wide=True)
     candidates = materialize(_candidates(sets, groups, similarity), "candidates")
     linked = F.exists("members.tokens", lambda member: similarity.links(member, F.col("tokens")))
 

@@ -153,7 +153,7 @@ def build_index(
         .groupBy("pivot", "annulus")
         .applyInArrow(_annulus, ANNULI)
     )
-    annuli = materialize(annuli, "annuli")
+    annuli = materialize(annuli, "annuli", wide=True)
     outermost = annuli.groupBy("pivot").agg(F.max("annulus")).collect()
     return PivotIndex(space, annuli, {pivot: last // LANE_ANNULI + 1 for pivot, last in outermost})
 
