@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
+MEMO_BYTES = 16 << 20
 
 
 def once_per_worker(model: T) -> Callable[[], T]:
@@ -36,6 +37,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         part = offsets(lengths)[:-1] // size
         for start, end in pairwise(np.flatnonzero(np.diff(part, prepend=-1, append=-1))):
             yield batch.slice(start, end - start)
+        # Workers live on from task to task, and so would whatever Arrow's allocator holds back.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -96,26 +99,26 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordMemo:
-    """Applies a costly function to each word once, remembering at most `capacity` short words.
+    """Applies a costly function to each word once, in a table of at most `capacity` bytes.
 
     When it is full, the half that came last is forgotten: frequent words tend to come early.
     """
 
-    LONGEST = 64
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = MEMO_BYTES):
+        self._compute, self._capacity = compute, capacity
+        self._known = pa.table({"word": pa.array([], pa.string()), "value": compute([])})
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int):
-        self.compute, self.capacity, self.known = compute, capacity, {}
-
-    def __call__(self, distinct_words: pa.Array) -> list:
+    def __call__(self, distinct_words: pa.Array) -> pa.Array:
         """The function's value for each word."""
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self.known.get, words))
-        missing = [position for position, value in enumerate(values) if value is None]
-        unseen = [words[position] for position in missing]
-        for position, word, value in zip(missing, unseen, self.compute(unseen), strict=True):
-            values[position] = value
-            if len(word) <= self.LONGEST:
-                self.known[word] = value
-        if len(self.known) > self.capacity:
-            self.known = dict(islice(self.known.items(), self.capacity // 2))
-        return values
+        # The known words are looked up among those asked for, whose hash table is far smaller.
+        found = pc.index_in(self._known["word"], distinct_words).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct_words), -1)
+        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unseen = distinct_words.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(self._known) + np.arange(len(unseen))
+        values = self._compute(unseen.to_numpy(zero_copy_only=False).tolist())
+        known = pa.concat_tables([self._known, pa.table({"word": unseen, "value": values})])
+        self._known = known
+        while self._known.nbytes > self._capacity:
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        return known["value"].take(rows).combine_chunks()

@@ -2,7 +2,6 @@
 
 import json
 import string
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -11,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ordermart.llm.batches import WordMemo, binaries, content, offsets, split_words
+from ordermart.llm.batches import MEMO_BYTES, WordMemo, binaries, content, offsets, split_words
 
 ID = np.dtype("<u4")
 
@@ -38,21 +37,21 @@ class WordEncoder(TokenEncoder):
     """The same ids several times faster, for a lower-casing BPE that marks the ends of words.
 
     Such a tokenizer drops white space and encodes a word's letters apart from the punctuation after
-    them, so each need be encoded only once. A worker remembers up to `remembered_words` of them.
+    them, so each need be encoded only once. A worker remembers them in twice `memo_bytes`.
     """
 
     PROBE = " One  WORD,\tthen it's 42\nÉtés... (more)!? x-ray"
 
-    def __init__(self, path: str, remembered_words: int = 800_000):
+    def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
         super().__init__(path)
-        self.remembered_words = remembered_words
+        self.memo_bytes = memo_bytes
         probe = pa.array([self.PROBE])
         fits = json.loads(self.definition)["model"].get("end_of_word_suffix")
         if not fits or not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError(f"{path} does not encode each word by itself")
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "remembered_words": self.remembered_words}
+        return {"definition": self.definition, "memo_bytes": self.memo_bytes}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -64,17 +63,16 @@ class WordEncoder(TokenEncoder):
             pc.if_else(plain, punctuation, words.vocabulary).dictionary_encode(),
         )
         heads, rests = (
-            pa.array(memo(part.dictionary), pa.large_binary()).take(part.indices)
-            for memo, part in zip(self._memos, parts)
+            memo(part.dictionary).take(part.indices) for memo, part in zip(self._memos, parts)
         )
-        word_ids = pc.binary_join_element_wise(heads, rests, pa.scalar(b"", pa.large_binary()))
+        word_ids = pc.binary_join_element_wise(heads, rests, b"").cast(pa.large_binary())
         data, bounds = content(word_ids.take(words.codes))
         return data.view(ID), bounds[words.bounds] // ID.itemsize
 
     @cached_property
     def _memos(self) -> tuple[WordMemo, WordMemo]:
-        share = self.remembered_words // 2
-        return WordMemo(self._encode_plain, share), WordMemo(self._encode_others, share)
+        size = self.memo_bytes
+        return WordMemo(self._encode_plain, size), WordMemo(self._encode_others, size)
 
     @cached_property
     def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
@@ -87,19 +85,22 @@ class WordEncoder(TokenEncoder):
         ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
         return Tokenizer.from_str(json.dumps(bare)), ends_word
 
-    def _encode_plain(self, words: list[str], at_once: int = 2_048) -> Iterator[bytes]:
+    def _encode_plain(self, words: list[str], at_once: int = 2_048) -> pa.Array:
         tokenizer, ends_word = self._bare_model
+        parts = [np.zeros(0, ID)]
         for first in range(0, len(words), at_once):
-            some = words[first : first + at_once]
-            [encoding] = tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
-            ids = np.array(encoding.ids, ID)
-            ends = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
-            bounds = ends[offsets(np.fromiter(map(bool, some), bool))]
-            yield from binaries(ids, bounds).to_numpy(zero_copy_only=False)
-
-    def _encode_others(self, words: list[str], at_once: int = 512) -> Iterator[bytes]:
+            line = " ".join(words[first : first + at_once])
+            [encoding] = tokenizer.encode_batch_fast([line], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, ID))
+        ids = np.concatenate(parts)
+        ends = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+        return binaries(ids, ends[offsets(np.fromiter(map(bool, words), bool))])
+
+    def _encode_others(self, words: list[str], at_once: int = 512) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
         for first in range(0, len(words), at_once):
             some = words[first : first + at_once]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from binaries(np.array(encoding.ids, ID), bounds).to_numpy(zero_copy_only=False)
+            encoded.append(binaries(np.array(encoding.ids, ID), bounds))
+        return pa.concat_arrays(encoded)

@@ -104,7 +104,7 @@ class WindowJudge:
         for batch in slices([pa.record_batch({"text": texts.fill_null("")})]):
             data, bounds = content(pc.ascii_lower(batch["text"]))
             words = split_words(binaries(SPACE_UNLESS_LETTER[data], bounds).view(pa.string()))
-            hits = np.array(self._memo(words.vocabulary), np.int64)[words.codes]
+            hits = self._memo(words.vocabulary).to_numpy()[words.codes]
             counts.append(np.diff(offsets(hits)[words.bounds]))
         return np.concatenate(counts)
 
@@ -114,10 +114,10 @@ class WindowJudge:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        def hits(words: list[str]) -> list[int]:
-            return [sum(map(self.is_toxic, _windows(word))) for word in words]
+        def hits(words: list[str]) -> pa.Array:
+            return pa.array([sum(map(self.is_toxic, _windows(word))) for word in words], pa.int32())
 
-        return WordMemo(hits, capacity=1_000_000)
+        return WordMemo(hits)
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return WordEncoder(vocabulary_file("word_bpe_49k.json"), remembered_words=50)
+    return WordEncoder(vocabulary_file("word_bpe_49k.json"), memo_bytes=500)
 
 
 def sequence_sizes(pieces, capacity):
