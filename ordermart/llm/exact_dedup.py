@@ -72,7 +72,7 @@ def _radix_partition(texts: DataFrame, form: Column) -> DataFrame:
         F.lit(0).cast("long").alias("group"),
         digits[0],
     )
-    levels = [_split(first, 0)]
+    levels = [_split(materialize(first, "first-digits"), 0)]
     # One column per digit, so that a level reads only its own bytes.
     later_digits = materialize(
         only_ids(texts, levels[0].where("NOT final").select("doc_id"))
