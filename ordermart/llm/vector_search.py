@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.tables import balanced_sample, one_row_per_id
+from ordermart.llm.tables import one_row_per_id
 from ordermart.operators.joins import lookup
 from ordermart.operators.ranking import with_running_totals
 from ordermart.sources.scratch import materialize
 
 # The search widens to these shares of the radius, which shrinks with every step.
-REACH_STEPS = (1 / 8, 1)
+REACH_STEPS = (1 / 64, 1 / 8, 1)
 # A pivot's annuli are dealt into lanes of this many; a lane is the unit of the join with queries.
 LANE_ANNULI = 32
 QUERY_BLOCK_ROWS = 512
@@ -115,7 +115,8 @@ class PivotIndex:
         annuli = self.annuli.where("annulus = 0") if opening else self.annuli
         annuli = annuli.withColumn("lane", F.expr(f"annulus DIV {LANE_ANNULI}"))
         visits = state.mapInArrow(partial(_route, self.space, self.lanes, opening), VISITS)
-        tiles = lookup(visits, annuli, ["pivot", "lane"])
+        # Spark takes the visits for as small as the queries, and must not broadcast them.
+        tiles = lookup(visits, annuli.hint("merge"), ["pivot", "lane"])
         tiles = tiles if opening else tiles.where("`inner` <= farthest AND `outer` >= nearest")
         return tiles.mapInArrow(partial(_scan, k, skip_own_id, opening), HITS)
 
@@ -134,12 +135,12 @@ def build_index(
     Other columns are ignored.
     """
     vectors = _usable(vectors)
-    dimensions, longest = vectors.agg(
-        F.max(F.size("embedding")), F.max(_squared_length("embedding"))
+    count, dimensions, longest = vectors.agg(
+        F.count("*"), F.max(F.size("embedding")), F.max(_squared_length("embedding"))
     ).first()
     bare = Space(dimensions or 1, (longest or 0.0) ** 0.5, np.empty(0))
-    candidates = vectors.selectExpr("vec_id AS doc_id", "0 AS label", "embedding")
-    sample = balanced_sample(candidates, sample_rows, seed).toArrow().sort_by("doc_id")
+    drawn = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(count, 1))) < sample_rows
+    sample = vectors.where(drawn).orderBy("vec_id").limit(sample_rows).toArrow()
     points = bare.lift(bare.matrix(sample["embedding"].combine_chunks()))
     space = Space(bare.dimensions, bare.length, _k_means(points, pivots, seed))
 
