@@ -1,5 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -37,8 +39,14 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         part = offsets(lengths)[:-1] // size
         for start, end in pairwise(np.flatnonzero(np.diff(part, prepend=-1, append=-1))):
             yield batch.slice(start, end - start)
-        # Workers live on from task to task, and so would whatever Arrow's allocator holds back.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers live on from task to task, and so would their reserves."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """Token ids of texts by a file of the `tokenizers` library, without added special tokens."""
 
-import json
 import string
 from functools import cached_property
 from pathlib import Path
@@ -9,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from ordermart.llm.batches import MEMO_BYTES, WordMemo, binaries, content, offsets, split_words
 
@@ -46,7 +46,7 @@ class WordEncoder(TokenEncoder):
         super().__init__(path)
         self.memo_bytes = memo_bytes
         probe = pa.array([self.PROBE])
-        fits = json.loads(self.definition)["model"].get("end_of_word_suffix")
+        fits = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if not fits or not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError(f"{path} does not encode each word by itself")
 
@@ -77,13 +77,11 @@ class WordEncoder(TokenEncoder):
     @cached_property
     def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
         """The merges alone, which is all that a to z need, and which of the ids end a word."""
-        definition = json.loads(self.definition)
-        at_spaces = {"type": "CharDelimiterSplit", "delimiter": " "}
-        bare = definition | {"normalizer": None, "pre_tokenizer": at_spaces, "added_tokens": []}
-        ids, suffix = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
-        ends_word = np.zeros(max(ids.values()) + 1, bool)
-        ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
-        return Tokenizer.from_str(json.dumps(bare)), ends_word
+        model = self._tokenizer.model
+        bare = Tokenizer(model)
+        bare.pre_tokenizer = CharDelimiterSplit(" ")
+        tokens = map(model.id_to_token, range(bare.get_vocab_size()))
+        return bare, np.array([token.endswith(model.end_of_word_suffix) for token in tokens])
 
     def _encode_plain(self, words: list[str], at_once: int = 2_048) -> pa.Array:
         tokenizer, ends_word = self._bare_model
