@@ -2,19 +2,24 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with them, and it is toxic if it gets short with the first and stays clearly
-longer with the second. The number of such windows is calibrated to a probability.
+longer with the second. The number and density of such windows are calibrated to a probability.
 
 Abuse is a few words in a long document, which shapes both steps. A window is one word, as a longer
-one would drown the difference in the noise of its other words. And although the labels are on
-documents, the toxic dictionary is trained only on those windows that are far more common in the
-toxic ones; trained on whole documents, both dictionaries would hold the same everyday language.
+one would drown the difference in the noise of its other words, or the stem of one, so that the
+inflections and compounds of an insult pool their evidence and unseen ones are found too. And
+although the labels are on documents, the toxic dictionary is trained only on those windows that are
+far more common in the toxic ones; trained on whole documents, both dictionaries would hold the same
+everyday language.
 """
 
 import re
+import sys
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +37,29 @@ from ordermart.llm.batches import (
     slices,
     split_words,
 )
+from ordermart.llm.calibration import fit_logistic, sigmoid
 from ordermart.llm.shingles import shingle_sets
 from ordermart.llm.tables import balanced_sample, texts_of
 
-# A run of letters; a very long one is several windows.
-WINDOW = re.compile(r"[^\W\d_]{1,24}")
+# A run of letters; a very long one is several words.
+WORD = re.compile(r"[^\W\d_]{1,24}")
 SPACE_UNLESS_LETTER = np.array(
     [code if chr(code).isalpha() or code >= 128 else ord(" ") for code in range(256)], np.uint8
 )
 
+# A stem is so many first letters, if words of toxic texts go on from them in several ways.
+STEM_LETTERS = range(4, 11)
+STEM_ENDINGS = 3
+STEM_MARK = "-"
+REMEMBERED_STEMS = 1 << 17
+
 DICTIONARY_WINDOWS = 4_000
 # The thresholds that calibration chooses from, in bytes.
 THRESHOLDS = range(1, 7)
-# The chance that a document with no, one, two and more toxic windows is toxic, before any labels.
-PRIOR_CHANCES = np.array([0.0, 0.5, 0.9, 0.99])
+CALIBRATION_FOLDS = 3
+
+# What is counted in a text: all its words, the toxic ones, and those that are toxic as a whole.
+COUNTS = pa.list_(pa.int32(), 3)
 
 
 class Compressor:
@@ -99,13 +113,14 @@ class WindowJudge:
         return length <= self.max_toxic_length and ordinary.length(window) - length >= self.min_gap
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of toxic windows in each whole text. Each word is compressed only once."""
-        counts = [np.zeros(0, np.int64)]
+        """A row of `COUNTS` for each whole text. Each word is compressed only once."""
+        counts = [np.zeros((0, COUNTS.list_size), np.int64)]
         for batch in slices([pa.record_batch({"text": texts.fill_null("")})]):
             data, bounds = content(pc.ascii_lower(batch["text"]))
             words = split_words(binaries(SPACE_UNLESS_LETTER[data], bounds).view(pa.string()))
-            hits = self._memo(words.vocabulary).to_numpy()[words.codes]
-            counts.append(np.diff(offsets(hits)[words.bounds]))
+            known = self._memo(words.vocabulary).flatten().to_numpy().reshape(-1, COUNTS.list_size)
+            sums = [np.diff(offsets(column[words.codes])[words.bounds]) for column in known.T]
+            counts.append(np.column_stack(sums))
         return np.concatenate(counts)
 
     @cached_property
@@ -114,18 +129,25 @@ class WindowJudge:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        def hits(words: list[str]) -> pa.Array:
-            return pa.array([sum(map(self.is_toxic, _windows(word))) for word in words], pa.int32())
+        stem_letters = _stem_letters(self.toxic_content)
+        is_toxic_stem = lru_cache(REMEMBERED_STEMS)(self.is_toxic)
 
-        return WordMemo(hits)
+        def counts(run: str) -> tuple[int, int, int]:
+            words = _words(run)
+            others = [word for word in words if not self.is_toxic(word)]
+            by_stem = sum(any(map(is_toxic_stem, _stems(word, stem_letters))) for word in others)
+            whole = len(words) - len(others)
+            return len(words), whole + by_stem, whole
+
+        return WordMemo(lambda runs: pa.array(map(counts, runs), COUNTS))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A judge of windows, and the chance that a document is toxic by its number of toxic ones."""
+    """A judge of windows, and the logistic curve from its counts to a document's chance."""
 
     judge: WindowJudge
-    chances: np.ndarray
+    coefficients: np.ndarray
 
 
 def train_toxicity_model(
@@ -140,8 +162,8 @@ def train_toxicity_model(
 
     It learns from at most `sample_documents` whole texts with at most `sample_bytes`, half of each
     label. A window trains the toxic dictionary if it is `min_lift` times as common in toxic
-    documents and that is unlikely to be chance. The probabilities are measured on a third of the
-    sample, with dictionaries trained on the rest.
+    documents and that is unlikely to be chance. The probabilities are fitted on the whole sample,
+    each third of it judged with dictionaries trained on the rest.
 
     Null labels teach nothing, and a document with both labels counts as toxic. Without examples of
     both, no window is toxic and every text gets the same score.
@@ -162,10 +184,7 @@ def train_toxicity_model(
         .toArrow()
         .sort_by([("label", "ascending"), ("bytes", "ascending")])
     )
-    texts, toxic = _without_near_copies(sample)
-    trial = np.arange(len(texts)) % 3 == 0
-    hits = _train_judge(texts.filter(~trial), toxic[~trial], min_lift).count(texts.filter(trial))
-    return ToxicityModel(_train_judge(texts, toxic, min_lift), _chances(hits, toxic[trial], totals))
+    return _fit(*_without_near_copies(sample), totals, min_lift)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -173,19 +192,27 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
     A null or empty text has no window and the lowest score. Texts of any length are read whole.
     """
-    judge, chances = once_per_worker(model.judge), model.chances
+    judge, coefficients = once_per_worker(model.judge), model.coefficients
 
     @F.arrow_udf("score double, toxic_windows long")
     def assess(texts: pa.Array) -> pa.Array:
-        hits = judge().count(texts)
-        scores = chances.take(hits, mode="clip")
-        return pa.StructArray.from_arrays([scores, hits], ["score", "toxic_windows"])
+        counts = judge().count(texts)
+        scores = sigmoid(coefficients[0] + _evidence(counts) @ coefficients[1:])
+        return pa.StructArray.from_arrays([scores, counts[:, 1]], ["score", "toxic_windows"])
 
     return assess(text.cast("string"))
 
 
-def _windows(text: str) -> list[str]:
-    return WINDOW.findall(text.lower())
+def _words(text: str) -> list[str]:
+    return WORD.findall(text.lower())
+
+
+def _stems(word: str, stem_letters: Iterable[int]) -> list[str]:
+    return [word[:letters] + STEM_MARK for letters in stem_letters if letters < len(word)]
+
+
+def _stem_letters(windows: Iterable[str]) -> list[int]:
+    return sorted({len(window) - 1 for window in windows if window.endswith(STEM_MARK)})
 
 
 def _without_near_copies(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -201,15 +228,38 @@ def _without_near_copies(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return pa.array(texts, pa.string()), np.array(labels, bool)
 
 
-def _train_judge(texts: pa.Array, toxic: np.ndarray, min_lift: float) -> WindowJudge:
+def _fit(texts: pa.Array, toxic: np.ndarray, totals: Counter, min_lift: float) -> ToxicityModel:
+    folds = np.arange(len(texts)) % CALIBRATION_FOLDS
     in_toxic, in_ordinary = (_document_counts(texts.filter(which)) for which in (toxic, ~toxic))
+
+    def trained_without(left_out: np.ndarray) -> WindowJudge:
+        return _train_judge(
+            in_toxic - _document_counts(texts.filter(toxic & left_out)),
+            in_ordinary - _document_counts(texts.filter(~toxic & left_out)),
+            toxic[~left_out],
+            min_lift,
+        )
+
+    counts = np.zeros((len(texts), COUNTS.list_size), np.int64)
+    for fold in range(CALIBRATION_FOLDS):
+        counts[folds == fold] = trained_without(folds == fold).count(texts.filter(folds == fold))
+    return ToxicityModel(trained_without(np.zeros_like(toxic)), _calibrate(counts, toxic, totals))
+
+
+def _train_judge(
+    in_toxic: Counter, in_ordinary: Counter, toxic: np.ndarray, min_lift: float
+) -> WindowJudge:
+    """Choose the dictionaries' content and the thresholds, from how many texts have each word."""
+    stems = _productive_stems(in_toxic)
+    for counts in (in_toxic, in_ordinary):
+        counts.update(_stem_counts(counts, stems))
     telling = _telling_windows(in_toxic, in_ordinary, toxic.sum(), (~toxic).sum(), min_lift)
     if not telling:
         return WindowJudge([], [], max_toxic_length=0, min_gap=1)
     for window in telling:
         del in_ordinary[window]
     plain = _by_frequency(in_ordinary)
-    telling, common = telling[:DICTIONARY_WINDOWS], plain[: DICTIONARY_WINDOWS // 2]
+    telling, common = _most_general(telling)[:DICTIONARY_WINDOWS], plain[: DICTIONARY_WINDOWS // 2]
     toxic_compressor, ordinary_compressor = Compressor(telling), Compressor(common)
     confusable = [window for window in plain if toxic_compressor.length(window) <= THRESHOLDS[-1]]
 
@@ -230,10 +280,37 @@ def _train_judge(texts: pa.Array, toxic: np.ndarray, min_lift: float) -> WindowJ
 def _document_counts(texts: pa.Array) -> Counter:
     counts = Counter()
     for text in texts:
-        counts.update(set(_windows(text.as_py())))
+        counts.update(set(_words(text.as_py())))
     return counts
 
 
+def _productive_stems(words: Counter) -> set[str]:
+    """The stems from which these words go on with enough different letters."""
+    endings = Counter()
+    for letters in STEM_LETTERS:
+        continued = {word[: letters + 1] for word in words if letters < len(word)}
+        endings.update(start[:-1] + STEM_MARK for start in continued)
+    return {stem for stem, count in endings.items() if count >= STEM_ENDINGS}
+
+
+def _stem_counts(words: Counter, stems: set[str]) -> Counter:
+    """For each of some stems, the summed counts of its words, which are adjacent when sorted."""
+    ordered = sorted(words)
+    sums = [0, *accumulate(map(words.get, ordered))]
+
+    def total(start: str) -> int:
+        first, last = (bisect_right(ordered, start + end) for end in ("", chr(sys.maxunicode)))
+        return sums[last] - sums[first]
+
+    return +Counter({stem: total(stem.rstrip(STEM_MARK)) for stem in stems})
+
+
+def _most_general(windows: list[str]) -> list[str]:
+    """The windows for which no shorter stem among them stands already."""
+    known = set(windows)
+    return [w for w in windows if known.isdisjoint(_stems(w.rstrip(STEM_MARK), STEM_LETTERS))]
+
+
 def _by_frequency(counts: Counter, windows: Iterable[str] | None = None) -> list[str]:
     return sorted(sorted(counts if windows is None else windows), key=counts.get, reverse=True)
 
@@ -259,13 +336,25 @@ def _telling_windows(
     return _by_frequency(in_toxic, (window for window, kept in zip(in_toxic, telling) if kept))
 
 
-def _chances(hits: np.ndarray, toxic: np.ndarray, totals: Counter) -> np.ndarray:
-    """The share of toxic documents by number of toxic windows, with the labels' true proportion."""
-    levels = np.minimum(hits, len(PRIOR_CHANCES) - 1)
-    ordinary_mass, toxic_mass = (
-        np.bincount(levels[toxic == label], minlength=len(PRIOR_CHANCES))
-        * (totals[label] / max(totals.total(), 1))
-        * (len(toxic) / max((toxic == label).sum(), 1))
-        for label in (False, True)
-    )
-    return np.maximum.accumulate((toxic_mass + PRIOR_CHANCES) / (toxic_mass + ordinary_mass + 1))
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """What speaks for each text being toxic, from 0 to 1; all 0 without a toxic word.
+
+    A long text has more occasions for an innocent match, so the density counts too.
+    """
+    words, toxic, whole = counts.T
+    density = np.log1p(1000 * toxic / np.maximum(words, 1)) / np.log1p(1000)
+    return np.column_stack([whole >= 1, toxic >= 1, toxic >= 2, toxic >= 3, density])
+
+
+def _calibrate(counts: np.ndarray, toxic: np.ndarray, totals: Counter) -> np.ndarray:
+    """The intercept and slopes of the evidence, with the labels in their true proportion.
+
+    Evidence that would get a negative slope is left out, so a toxic word never lowers a score.
+    """
+    labels = toxic.astype(int)
+    shares = np.array([totals[False], totals[True]]) / max(totals.total(), 1)
+    weights = shares * len(labels) / np.maximum(np.bincount(labels, minlength=2), 1)
+    evidence = _evidence(counts)
+    while (fitted := fit_logistic(evidence, labels, weights[labels]))[1:].min() < 0:
+        evidence[:, fitted[1:].argmin()] = 0
+    return fitted

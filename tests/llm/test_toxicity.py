@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ def test_held_out_precision_and_recall(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     pairs = [(row.predicted, truth.get(row.doc_id)) for row in found if row.held_out]
     caught = pairs.count((1, 1))
-    assert caught > 0.85 * (caught + pairs.count((0, 1)))
-    assert caught > 0.85 * (caught + pairs.count((1, 0)))
+    assert caught > 0.9 * (caught + pairs.count((0, 1)))
+    assert caught > 0.95 * (caught + pairs.count((1, 0)))
 
 
 def test_abuse_is_found_anywhere_and_clean_text_is_left_alone(spark, model):
@@ -49,6 +50,25 @@ def test_abuse_is_found_anywhere_and_clean_text_is_left_alone(spark, model):
     assert assessed(documents(spark, texts), model) == expected
 
 
+def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
+    # The insult is made up for the test. No form of it occurs twice, so none is learned alone.
+    chance, endings = random.Random(12), iter(product("aeiou", "bdfglmnprs"))
+    texts = [prose(chance, 60) for _ in range(150)]
+    for doc_id in range(0, len(texts), 10):
+        texts[doc_id] += "".join(f" blorf{''.join(next(endings))}" for _ in range(3))
+    labels = table(spark, LABELS, [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(len(texts))])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    unseen = [f"{texts[1]} Blorfish blorfs blorfy", f"{texts[1]} bloom blot florb"]
+    assert assessed(documents(spark, unseen), model) == [(True, 3), (False, 0)]
+
+
+def test_another_toxic_word_never_lowers_the_score(spark, model):
+    texts = [prose(random.Random(14), 300) + " grob" * count for count in range(6)]
+    found = documents(spark, texts).select("doc_id", toxicity_of(F.col("text"), model)["score"])
+    scores = [score for _, score in rows(found)]
+    assert scores == sorted(scores) and scores[0] < 0.05 and scores[-1] > 0.95
+
+
 def test_repeated_rows_and_empty_table(spark, model):
     docs = table(spark, "doc_id long, text string", [(None, "ka"), *[(1, "grob grob")] * 2])
     assert assessed(docs, model) == [(False, 0), (True, 2), (True, 2)]
