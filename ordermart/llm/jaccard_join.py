@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.batches import binaries, content, offsets, run_starts, slices
 from ordermart.llm.shingles import multipliers, shingle_sets, shingles_of
-from ordermart.llm.tables import attach, one_row_per_id, only_ids, texts_of, without_ids
+from ordermart.llm.tables import (
+    attach,
+    attach_by_id,
+    one_row_per_id,
+    only_ids,
+    texts_of,
+    without_ids,
+)
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize
@@ -173,7 +180,7 @@ def _unsettled(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     buckets = max(cells // BUCKET_CELLS + 1, partitions)
     related = members.where("doc_id != family").select("doc_id", "family")
     blocks = (
-        attach(texts, related, "doc_id", "left")
+        attach_by_id(texts, related, keep_others=True)
         .withColumn("family", F.coalesce("family", "doc_id"))
         .mapInArrow(partial(_matrix_blocks, similarity.n, buckets), BLOCKS)
     )
@@ -194,7 +201,7 @@ def _unsettled(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
 
 def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """The wanted documents' `tokens` and `size`, and their family's `weight`: its sizes summed."""
-    sets = attach(texts, materialize(wanted, "wanted"), "doc_id").select(
+    sets = attach_by_id(texts, materialize(wanted, "wanted")).select(
         "doc_id", "family", shingles_of(F.col("text"), similarity.n).alias("tokens")
     )
     sets = materialize(sets.withColumn("size", F.size("tokens")), "wanted-sets", wide=True)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, union_all
+from ordermart.sources.scratch import materialize
 
 # The most values, rows times columns, that a table of short values may have to be broadcast.
 BROADCAST_VALUES = 2_000_000
@@ -48,6 +49,18 @@ def attach(
     return lookup(rows, side, on, how)
 
 
+def attach_by_id(documents: DataFrame, side: DataFrame, keep_others: bool = False) -> DataFrame:
+    """`attach` by `doc_id`; other documents go or, with `keep_others`, get nulls.
+
+    If `side` is too large to broadcast but its ids are not, only its own documents are shuffled.
+    """
+    if _is_small(side) or not _is_small(bitmap := _bitmap(side.select("doc_id"))):
+        return attach(documents, side, "doc_id", "left" if keep_others else "inner")
+    listed = lookup(_filter_by_bitmap(documents, bitmap, "left_semi"), side, "doc_id")
+    others = [_filter_by_bitmap(documents, bitmap, "left_anti")] if keep_others else []
+    return union_all([listed, *others])
+
+
 def only_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in a one-column table, with their columns unchanged."""
     return _filter_by_ids(documents, ids, "left_semi")
@@ -84,6 +97,28 @@ def _is_small(side: DataFrame) -> bool:
 
 
 def _filter_by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Broadcast the ids as they are or as a bitmap; shuffle only if both are too large."""
     ids = ids.toDF("listed_id")
-    ids = F.broadcast(ids) if _is_small(ids) else ids
+    if _is_small(ids):
+        ids = F.broadcast(ids)
+    elif _is_small(bitmap := _bitmap(ids)):
+        return _filter_by_bitmap(documents, bitmap, how)
     return documents.join(ids, documents["doc_id"] == ids["listed_id"], how)
+
+
+def _bitmap(ids: DataFrame) -> DataFrame:
+    """An exact set of ids with one row for each `page` of 64 consecutive ones that has any."""
+    page, bit = _page_and_bit(ids[0])
+    return materialize(ids.groupBy(page.alias("page")).agg(F.bit_or(bit).alias("bits")), "bitmap")
+
+
+def _filter_by_bitmap(documents: DataFrame, bitmap: DataFrame, how: str) -> DataFrame:
+    page, bit = _page_and_bit(documents["doc_id"])
+    listed = (page == bitmap["page"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return documents.join(F.broadcast(bitmap), listed, how)
+
+
+def _page_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    doc_id = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    return F.shiftright(doc_id, 6), bit

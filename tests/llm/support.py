@@ -41,6 +41,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in [*WORKING_NAMES, "a.b"]))
 
 
+def shuffles(result: DataFrame) -> int:
+    """How many shuffles are planned for a result."""
+    return len(re.findall(r"\bExchange ", result._jdf.queryExecution().executedPlan().toString()))
+
+
 def words(text: str | None) -> list[str]:
     """The runs of a text without ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
