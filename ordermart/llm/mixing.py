@@ -4,6 +4,9 @@ A source's budget is met by whole epochs over its documents and one partial epoc
 documents are put in a hash-random order, their sizes are summed along it, and the sequence is cut
 where the budget ends, if need be inside a document. The sums run over ranges of the order, so
 neither a dominant source nor the list of sources ever passes through one task.
+
+The outcome for a source is a number of epochs and the place of the cut in that order. Every
+document can tell from its own id on which side it lies, so the texts are never shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -69,7 +72,9 @@ def plan_mix(
     ignored, and an empty table gives an empty result.
     """
     needed = documents.select("doc_id", "text", "source")
-    return _plan(one_row_per_id(needed, "doc_id"), weighting, share, max_epochs, seed)
+    plan = _plan(one_row_per_id(needed, "doc_id"), weighting, share, max_epochs, seed)
+    taken = "epochs * size + partial AS taken"
+    return plan.selectExpr("doc_id", "size", "source_size", "target", taken, "origin.source")
 
 
 def mix(
@@ -86,12 +91,19 @@ def mix(
     """
     documents = one_row_per_id(documents, "doc_id")
     plan = _plan(documents, weighting, share, max_epochs, seed)
-    plan = materialize(plan.where("taken > 0").select("doc_id", "size", "taken"), "mix")
-    epochs = attach(documents.select("doc_id", F.struct("*").alias("row")), plan, "doc_id").select(
-        "row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("words_left")
+    last = F.when(F.col("partial") > 0, F.struct(_place(seed), "partial", "size"))
+    cuts = plan.groupBy("origin", "epochs").agg(F.max(last).alias("last"))
+    worded = documents.where(F.col("text").cast("string").rlike(WORD))
+    placed = worded.select(_origin(), _place(seed), F.struct("*").alias("row"))
+    epochs = (
+        attach(placed, materialize(cuts, "cuts"), "origin")
+        .withColumn("copies", F.expr("epochs + if(place <= last.place, 1, 0)"))
+        .where("copies > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
     )
     text = F.col("row.text").cast("string")
-    cut = F.when(F.expr("words_left < size"), _first_words(text, F.col("words_left").cast("int")))
+    ends_here = F.expr("epoch > epochs AND place = last.place AND last.partial < last.size")
+    cut = F.when(ends_here, _first_words(text, F.col("last.partial").cast("int")))
     rows = epochs.select(F.col("row").withField("text", cut.otherwise(text)).alias("row"))
     return rows.select("row.*")
 
@@ -99,29 +111,34 @@ def mix(
 def _plan(
     documents: DataFrame, weighting: Weighting, share: float, max_epochs: float, seed: int
 ) -> DataFrame:
+    """Each document with its source's targets and the words that the `partial` epoch takes."""
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs cannot be negative")
-    source = F.col("source").cast("string").alias("source")
-    # Wrapped in a struct, the null source joins like any other.
-    sizes = documents.select(
-        F.col("doc_id").cast("long"),
-        F.struct(source).alias("origin"),
-        word_count(F.col("text").cast("string")).alias("size"),
-    )
+    size = word_count(F.col("text").cast("string")).alias("size")
+    sizes = documents.select(F.col("doc_id").cast("long"), _origin(), size)
     sizes = materialize(sizes, "sizes")
     sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = materialize(weighting(sources.select("*", "origin.source")), "sources")
-    shuffled = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
-    summed = with_running_totals(sizes, shuffled, {"so_far": F.col("size")}, within=["origin"])
+    summed = with_running_totals(sizes, _order(seed), {"so_far": F.col("size")}, within=["origin"])
     targets = materialize(_targets(sources, share, max_epochs), "targets")
-    return attach(summed, targets, "origin").selectExpr(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "epochs * size + greatest(0, least(size, rest - (so_far - size))) AS taken",
-        "origin.source",
-    )
+    partial = F.expr("greatest(0, least(size, rest - (so_far - size)))")
+    return attach(summed, targets, "origin").withColumn("partial", partial)
+
+
+def _origin() -> Column:
+    """The source in a struct, in which the null source joins like any other."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+
+def _order(seed: int) -> list[Column]:
+    """The keys of the hash-random order."""
+    doc_id = F.col("doc_id").cast("long")
+    return [F.xxhash64(doc_id, F.lit(seed)), doc_id]
+
+
+def _place(seed: int) -> Column:
+    draw, doc_id = _order(seed)
+    return F.struct(draw.alias("draw"), doc_id.alias("doc_id")).alias("place")
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:

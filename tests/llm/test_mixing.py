@@ -3,10 +3,11 @@ from collections import Counter
 
 import pytest
 
-from ordermart.llm import queries
+from ordermart.llm import queries, tables
 from ordermart.llm.mixing import cyclic_weights, mix, named_weights, plan_mix
-from tests.llm.support import prose, sql_rows, table, with_clashing_columns, words
-from tests.support import rows
+from ordermart.sources.scratch import materialize
+from tests.llm.support import prose, shuffles, sql_rows, table, with_clashing_columns, words
+from tests.support import rows, settings
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -66,6 +67,17 @@ def test_limits_are_reshared_and_the_mix_follows_the_plan(spark, without_broadca
     assert taken == Counter({row.doc_id: row.taken for row in plan})
 
 
+def test_texts_are_not_shuffled_however_many_documents_there_are(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_VALUES", 20)
+    given = [(doc_id, "a b c\n", "x" if doc_id % 2 else None) for doc_id in range(100)]
+    docs = materialize(table(spark, "doc_id int, text string, source string", given), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix(docs, named_weights({"x": 2}, default=1))
+        assert shuffles(mixed) == 0
+        found = Counter(rows(mixed, "source", "text"))
+    assert found == {("x", "a b c\n"): 66, ("x", "a b"): 1, (None, "a b c\n"): 33, (None, "a"): 1}
+
+
 def test_named_weights_repeated_rows_and_missing_ids(spark):
     given = [(1, "a b c", "x")] * 2 + [(2, "d e", "y"), (None, "f", "x"), (3, "g", None)]
     mixed = mix(table(spark, SCHEMA, given), named_weights({"x": 1}), share=4 / 3)
