@@ -23,6 +23,8 @@ NAMES = {
     "CC-BY-NC-SA-4.0": [
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"
     ],
+    "0BSD": ["BSD Zero Clause License"],
+    "Zlib": ["zlib License"],
     "Unlicense": [],
 }
 
@@ -80,6 +82,65 @@ OF SUCH DAMAGE.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 """
+APACHE_TERMS = """http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/.
+"""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted"""
+ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear in
+all copies"""
+ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+# The paragraph of a GNU file header that grants the licence, and the name and version in each.
+GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {name} Public License as published by the Free Software Foundation, either version
+{version} of the License, or (at your option) any later version.
+"""
+GNU_LICENCES = {
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+
+WHOLE_TEXTS = {
+    "MIT": MIT,
+    "ISC": f"{ISC_GRANT}{ISC_CONDITION}.\n{ISC_DISCLAIMER}",
+    "0BSD": f"{ISC_GRANT}.\n{ISC_DISCLAIMER}",
+    "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "BSD-3-Clause": BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER,
+    "Zlib": ZLIB,
+    "Apache-2.0": APACHE_HEADER + APACHE_TERMS,
+    "MPL-2.0": MPL_HEADER,
+}
 
 
 def built_in_wordings() -> Iterator[tuple[str, str]]:
@@ -89,10 +150,13 @@ def built_in_wordings() -> Iterator[tuple[str, str]]:
             for opening in OPENINGS:
                 for article in ARTICLES:
                     yield licence, f"{opening} {article} {name}"
-    for title in ("", "MIT License", "The MIT License (MIT)"):
-        yield "MIT", f"{title}\n{MIT}"
-    for clauses, endorsement in ((2, ""), (3, BSD_ENDORSEMENT)):
-        for title in ("", f"BSD {clauses}-Clause License"):
-            yield f"BSD-{clauses}-Clause", f"{title}\n{BSD_CONDITIONS}{endorsement}{BSD_DISCLAIMER}"
+    for licence, text in WHOLE_TEXTS.items():
+        yield licence, text
+        for name in NAMES[licence]:
+            for title in (name, f"The {name}", f"The {name} ({licence})"):
+                yield licence, f"{title}\n{text}"
+    for licence, (name, version) in GNU_LICENCES.items():
+        for work in ("program", "library"):
+            yield licence, GNU_GRANT.format(work=work, name=name, version=version)
     yield "Apache-2.0", APACHE_HEADER
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."

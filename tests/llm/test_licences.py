@@ -2,7 +2,7 @@ import re
 import textwrap
 
 from ordermart.llm import queries
-from ordermart.llm.licence_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT
+from ordermart.llm.licence_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT, WHOLE_TEXTS
 from ordermart.llm.licences import read_licences, scan_licences
 from tests.llm.support import documents, sql_rows, table, with_clashing_columns
 from tests.support import executed_plan, rows
@@ -49,6 +49,21 @@ def test_only_the_wording_matters(spark):
     assert rows(found, "doc_id", "licences", "whole_licence") == expected
 
 
+def test_licence_files_and_source_headers_are_told_apart(spark):
+    # The copyright holder is made up for the test.
+    texts = [f"Copyright 2020 Nobody\n\n{text}" for text in WHOLE_TEXTS.values()]
+    texts.append(
+        "This library is free software; you can redistribute it and/or\n"
+        "modify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\n"
+        "version 2.1 of the License, or (at your option) any later version.\n\nint main();"
+    )
+    commented = [textwrap.indent(text, "// ", lambda line: True) for text in texts]
+    found = rows(scan_licences(documents(spark, commented)), "doc_id", "licences", "whole_licence")
+    expected = [*(([name], name) for name in WHOLE_TEXTS), (["LGPL-2.1-or-later"], None)]
+    assert [row[1:] for row in found] == expected
+
+
 def test_own_licences_repeated_rows_and_extra_columns(spark, tmp_path):
     # These licences are made up for the test.
     for name, text in {"Tea-1.0.txt": "Buy me tea.", "Zest": "BUY ME TEA", "Blank": "--"}.items():
