@@ -130,13 +130,18 @@ class WindowJudge:
     @cached_property
     def _memo(self) -> WordMemo:
         stem_letters = _stem_letters(self.toxic_content)
-        is_toxic_stem = lru_cache(REMEMBERED_STEMS)(self.is_toxic)
+        is_toxic_stem = lru_cache(REMEMBERED_STEMS)(lambda start: self.is_toxic(start + STEM_MARK))
 
         def counts(run: str) -> tuple[int, int, int]:
-            words = _words(run)
-            others = [word for word in words if not self.is_toxic(word)]
-            by_stem = sum(any(map(is_toxic_stem, _stems(word, stem_letters))) for word in others)
-            whole = len(words) - len(others)
+            words, whole, by_stem = _words(run), 0, 0
+            for word in words:
+                if self.is_toxic(word):
+                    whole += 1
+                    continue
+                for letters in stem_letters:
+                    if letters < len(word) and is_toxic_stem(word[:letters]):
+                        by_stem += 1
+                        break
             return len(words), whole + by_stem, whole
 
         return WordMemo(lambda runs: pa.array(map(counts, runs), COUNTS))
@@ -156,14 +161,16 @@ def train_toxicity_model(
     sample_documents: int = 6_000,
     sample_bytes: int = 32 << 20,
     min_lift: float = 10.0,
+    calibration_documents: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` marks by `doc_id` as `toxic` 1 or 0.
 
     It learns from at most `sample_documents` whole texts with at most `sample_bytes`, half of each
     label. A window trains the toxic dictionary if it is `min_lift` times as common in toxic
-    documents and that is unlikely to be chance. The probabilities are fitted on the whole sample,
-    each third of it judged with dictionaries trained on the rest.
+    documents and that is unlikely to be chance. To fit the probabilities, one third of the sample
+    after another is judged with dictionaries trained on the rest, until `calibration_documents` of
+    each label have been judged, or all.
 
     Null labels teach nothing, and a document with both labels counts as toxic. Without examples of
     both, no window is toxic and every text gets the same score.
@@ -184,7 +191,7 @@ def train_toxicity_model(
         .toArrow()
         .sort_by([("label", "ascending"), ("bytes", "ascending")])
     )
-    return _fit(*_without_near_copies(sample), totals, min_lift)
+    return _fit(*_without_near_copies(sample), totals, min_lift, calibration_documents)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -207,8 +214,8 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def _stems(word: str, stem_letters: Iterable[int]) -> list[str]:
-    return [word[:letters] + STEM_MARK for letters in stem_letters if letters < len(word)]
+def _stems(word: str) -> list[str]:
+    return [word[:letters] + STEM_MARK for letters in STEM_LETTERS if letters < len(word)]
 
 
 def _stem_letters(windows: Iterable[str]) -> list[int]:
@@ -228,22 +235,24 @@ def _without_near_copies(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return pa.array(texts, pa.string()), np.array(labels, bool)
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, totals: Counter, min_lift: float) -> ToxicityModel:
+def _fit(
+    texts: pa.Array, toxic: np.ndarray, totals: Counter, min_lift: float, calibration_documents: int
+) -> ToxicityModel:
     folds = np.arange(len(texts)) % CALIBRATION_FOLDS
     in_toxic, in_ordinary = (_document_counts(texts.filter(which)) for which in (toxic, ~toxic))
-
-    def trained_without(left_out: np.ndarray) -> WindowJudge:
-        return _train_judge(
-            in_toxic - _document_counts(texts.filter(toxic & left_out)),
-            in_ordinary - _document_counts(texts.filter(~toxic & left_out)),
-            toxic[~left_out],
+    counts, judged = np.zeros((len(texts), COUNTS.list_size), np.int64), np.zeros_like(toxic)
+    for trial in (folds == fold for fold in range(CALIBRATION_FOLDS)):
+        counts[trial] = _train_judge(
+            in_toxic - _document_counts(texts.filter(toxic & trial)),
+            in_ordinary - _document_counts(texts.filter(~toxic & trial)),
+            toxic[~trial],
             min_lift,
-        )
-
-    counts = np.zeros((len(texts), COUNTS.list_size), np.int64)
-    for fold in range(CALIBRATION_FOLDS):
-        counts[folds == fold] = trained_without(folds == fold).count(texts.filter(folds == fold))
-    return ToxicityModel(trained_without(np.zeros_like(toxic)), _calibrate(counts, toxic, totals))
+        ).count(texts.filter(trial))
+        judged |= trial
+        if min(toxic[judged].sum(), (~toxic[judged]).sum()) >= calibration_documents:
+            break
+    judge = _train_judge(in_toxic, in_ordinary, toxic, min_lift)
+    return ToxicityModel(judge, _calibrate(counts[judged], toxic[judged], totals))
 
 
 def _train_judge(
@@ -308,7 +317,7 @@ def _stem_counts(words: Counter, stems: set[str]) -> Counter:
 def _most_general(windows: list[str]) -> list[str]:
     """The windows for which no shorter stem among them stands already."""
     known = set(windows)
-    return [w for w in windows if known.isdisjoint(_stems(w.rstrip(STEM_MARK), STEM_LETTERS))]
+    return [window for window in windows if known.isdisjoint(_stems(window.rstrip(STEM_MARK)))]
 
 
 def _by_frequency(counts: Counter, windows: Iterable[str] | None = None) -> list[str]:
