@@ -4,7 +4,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from ordermart.llm import definitions, queries
+from ordermart.llm import definitions, queries, tables
 from ordermart.llm.exact_dedup import DIGIT_WIDTHS, copy_groups, drop_copies
 from tests.llm.support import documents, sql_rows, table, with_clashing_columns, words
 from tests.support import rows
@@ -36,6 +36,13 @@ def test_texts_that_end_or_differ_at_the_edge_of_a_digit(spark, without_broadcas
     assert rows(copy_groups(documents(spark, texts))) == brute_force(texts)
 
 
+def test_copies_are_dropped_when_only_bitmaps_of_ids_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_VALUES", 8)
+    texts = [f"{'x' * 200} {number % 70}" if number % 3 else str(number) for number in range(200)]
+    expected = [(doc_id,) for doc_id, *_, kept in brute_force(texts) if kept]
+    assert rows(drop_copies(documents(spark, texts)), "doc_id") == expected
+
+
 def test_repeated_rows_missing_ids_and_extra_columns(spark):
     given = [(1, "a"), (1, "a"), (2, "A"), (3, "b"), (3, "c"), (None, "d")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", given))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermart.llm import definitions, jaccard_join, queries
+from ordermart.llm import definitions, jaccard_join, queries, tables
 from ordermart.llm.jaccard_join import (
     Similarity,
     drop_near_copies,
@@ -72,6 +72,12 @@ def test_matches_all_pairs(spark):
     assert rows(similar_components(documents(spark, texts))) == brute_force(texts, Similarity())
 
 
+def test_matches_all_pairs_when_only_bitmaps_of_ids_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_VALUES", 8)
+    texts = hard_corpus()
+    assert rows(similar_components(documents(spark, texts))) == brute_force(texts, Similarity())
+
+
 def test_the_matrix_finds_what_a_poor_partition_misses(spark, monkeypatch, without_broadcasts):
     pairs = jaccard_join._leader_pairs
     monkeypatch.setattr(jaccard_join, "_leader_pairs", lambda *a: pairs(*a).where("high % 3 = 0"))
