@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from ordermart.session import concurrently
 from ordermart.sources import landing
 from ordermart.sources.lake import Lake, Tables
 from ordermart.sources.landing import BROKEN, DEFAULT_ALIASES, LOADED, UNROUTED, Delivery
+from ordermart.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def ingest_files(
     again once they have been resent or given an alias.
     """
     for delivery in pending_deliveries(folder, lake, aliases, files_per_load):
-        load_delivery(delivery, lake)
+        load_delivery(delivery, lake, files_per_load)
 
 
 def pending_deliveries(
@@ -46,21 +47,28 @@ def pending_deliveries(
     return landing.deliveries(folder, pending, files_per_load)
 
 
-def load_delivery(delivery: Delivery, lake: Lake) -> None:
-    """Append a delivery's records under one load stamp. An empty one only creates the tables."""
+def load_delivery(
+    delivery: Delivery, lake: Lake, files_per_load: int = landing.DELIVERY_FILES
+) -> None:
+    """Append a delivery's records in one pass, with a load stamp for every `files_per_load` files.
+
+    An empty delivery only creates the tables.
+    """
     if not delivery.routes and lake.raw.version():
         return
-    loaded_at = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    now = datetime.now(UTC).replace(tzinfo=None)
+    times = [
+        (file.path, now + timedelta(microseconds=place // files_per_load))
+        for place, file in enumerate(delivery.routes)
+    ]
+    stamps = literal_rows(lake.spark, "source_path string, loaded_at timestamp_ntz", times)
+    stamps = F.broadcast(stamps)
     with lake.raw.change() as change:
-        tables = {FILE_LOG: delivery.file_report()}
-        tables |= {feed.raw_table: delivery.rows(feed) for feed in delivery.feeds}
-        logged, *_ = concurrently(
-            lake.spark,
-            [
-                partial(change.append, table, rows.withColumn("loaded_at", loaded_at))
-                for table, rows in tables.items()
-            ],
-        )
+        tables = {FILE_LOG: delivery.file_report().join(stamps.toDF("path", "loaded_at"), "path")}
+        for feed in delivery.feeds:
+            tables[feed.raw_table] = delivery.rows(feed).join(stamps, "source_path")
+        appends = [partial(change.append, *table) for table in tables.items()]
+        logged, *_ = concurrently(lake.spark, appends)
     for file in logged.where(F.col("status").isin(BROKEN, UNROUTED)).collect():
         log.warning("not loaded, %s: %s", file.status, file.path)
 

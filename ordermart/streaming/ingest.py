@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ordermart.jobs.ingest import load_delivery, pending_deliveries
 from ordermart.sources.lake import Lake
-from ordermart.sources.landing import DEFAULT_ALIASES
+from ordermart.sources.landing import DEFAULT_ALIASES, DELIVERY_FILES
 from ordermart.sources.scratch import scratch_folder
 from ordermart.streaming.base import POLL_SECONDS, trigger
 
@@ -19,7 +19,11 @@ class FolderWatcher:
     """A running `query` that loads up to `files_per_poll` files at every poll.
 
     Files must appear in the folder whole, and are left there. Without `poll_seconds` it works off
-    what is there, that many files at a time, and ends. As a context manager it stops on leaving.
+    what is there and ends. As a context manager it stops on leaving.
+
+    Polls that fall due while one is running are made up for together: they share one listing, one
+    pass over their files and one publication, and each keeps a load stamp of its own. So the two
+    settings alone set the pace, and a backlog does not pay for a listing every few files.
 
     Spark's file source would not do: it never looks at a path twice, nor into folders whose name
     starts with a dot or an underscore. So the stream supplies only the beat, and each micro-batch
@@ -36,8 +40,8 @@ class FolderWatcher:
         aliases: Mapping[str, str] = DEFAULT_ALIASES,
     ):
         self._folder, self._lake, self._aliases = folder, lake, aliases
-        self._files_per_poll = files_per_poll
-        self._loads_per_poll = None if poll_seconds is None else 1
+        self._poll_seconds, self._files_per_poll = poll_seconds, files_per_poll
+        self._polled_at = time.monotonic()
         self._complete_as_of = float("-inf")
         beat = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         writer = beat.writeStream.foreachBatch(self._poll).trigger(**trigger(poll_seconds))
@@ -57,8 +61,16 @@ class FolderWatcher:
 
     def _poll(self, _beat: DataFrame, _batch_id: int) -> None:
         listed_at = time.monotonic()
-        pending = pending_deliveries(self._folder, self._lake, self._aliases, self._files_per_poll)
-        for delivery in islice(pending, self._loads_per_poll):
-            load_delivery(delivery, self._lake)
-            if len(delivery.routes) < self._files_per_poll:
+        most = self._files_per_poll * self._polls_due(listed_at - self._polled_at)
+        self._polled_at = listed_at
+        pending = pending_deliveries(self._folder, self._lake, self._aliases, most)
+        for delivery in islice(pending, None if self._poll_seconds is None else 1):
+            load_delivery(delivery, self._lake, self._files_per_poll)
+            if len(delivery.routes) < most:
                 self._complete_as_of = listed_at
+
+    def _polls_due(self, seconds: float) -> int:
+        """How many polls fall into a time span, as far as their files fit into one delivery."""
+        fitting = DELIVERY_FILES // self._files_per_poll
+        due = int(seconds / self._poll_seconds) if self._poll_seconds else fitting
+        return max(min(due, fitting), 1)

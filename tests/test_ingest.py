@@ -237,3 +237,22 @@ def test_a_running_watcher_finds_hidden_folders_and_mended_files(lake, drop, tmp
         watcher.catch_up()
     assert seller_ids(lake) == ["s1", "s2", "s3"]
     assert rows(lake.raw.read(FILE_LOG).groupBy("loaded_at").count(), "count") == [(1,)] * 4
+
+
+def test_overdue_polls_share_one_pass_and_keep_their_own_load_stamps(lake, drop):
+    folder = drop({f"sellers.{n}.csv": f"{HEADER}s{n}\n" for n in range(9)})
+    with FolderWatcher(folder, lake, poll_seconds=0.01, files_per_poll=2) as watcher:
+        watcher.catch_up()
+    assert seller_ids(lake) == [f"s{n}" for n in range(9)]
+    for table in (FILE_LOG, SELLERS.raw_table):
+        loads = lake.raw.read(table).groupBy("loaded_at").count()
+        assert rows(loads, "count") == [(1,), *[(2,)] * 4]
+    assert lake.raw.version() <= 2
+
+
+def test_a_punctual_poll_takes_only_its_own_files(lake, drop):
+    folder = drop({f"sellers.{n}.csv": f"{HEADER}s{n}\n" for n in range(5)})
+    with FolderWatcher(folder, lake, poll_seconds=10**7, files_per_poll=2) as watcher:
+        while not watcher.query.awaitTermination(0.1) and not watcher.query.lastProgress:
+            continue
+    assert seller_ids(lake) == ["s0", "s1"]
