@@ -4,6 +4,9 @@ The model is a Markov chain over products, counted in both directions from every
 history. Each product that a buyer owns, however long ago it was bought, proposes those that the
 chain leads to, and the best sellers fill up. No step forms the pairs of a buyer's products, so the
 work stays linear also for a buyer or product with a third of the history.
+
+Proposals far outnumber purchases, so they are made of integers: a `buyer` is numbered at will, and
+a `product` by its place among the best sellers, which also breaks the ties between equal scores.
 """
 
 from datetime import date
@@ -13,16 +16,16 @@ from pyspark.sql import functions as F
 
 from ordermart.analytics.buyers import BUYER, of_known_buyers
 from ordermart.operators.joins import lookup, union_all
-from ordermart.operators.merge import unseen_rows
+from ordermart.operators.merge import with_surrogate_key
 from ordermart.operators.ranking import with_running_totals
 from ordermart.plans.mart import Mart
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, materialize_all
 
 # Imaginary buyers added to a product, so that one coincidence is not a strong relation.
 PRIOR_BUYERS = 20
 
-# The name of the best-seller list among the products' lists; no product has an empty id.
-BEST_SELLERS = ""
+# The number of the best-seller list among the products' lists; products are numbered from 1.
+BEST_SELLERS = 0
 
 # How many times deeper a list is read when its top held too few products that are new to a buyer.
 DEEPENING = 8
@@ -33,14 +36,18 @@ def recommend_products(mart: Mart, cutoff: date, n: int = 5) -> DataFrame:
     if n < 1:
         raise ValueError("n must be at least 1")
     history = _history(mart, cutoff)
-    best_first = Window.partitionBy(BUYER).orderBy(*_best_first())
-    return (
-        _proposals(history, materialize(_ranked_lists(history), "lists"), n)
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"), F.max("buyers").alias("buyers"))
-        .select(BUYER, F.row_number().over(best_first).alias("row_no"), "product_id")
-        .where(F.col("row_no") <= n)
+    popularity = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    by_sales = [F.desc("buyers"), F.asc("product_id")]
+    buyers, products = materialize_all(
+        buyers=with_surrogate_key(history.where("age = 1").select(BUYER), "buyer"),
+        products=with_running_totals(popularity, by_sales, {"product": F.lit(1)}),
     )
+    product_ids = products.select("product_id", "product")
+    owned = lookup(lookup(history, buyers, BUYER), product_ids, "product_id")
+    owned = materialize(owned.select("buyer", "product", "age"), "owned")
+    best = _best_proposals(owned, _ranked_lists(owned, products), n)
+    named = lookup(lookup(best, product_ids, "product"), buyers, "buyer")
+    return named.select(BUYER, "row_no", "product_id")
 
 
 def _history(mart: Mart, cutoff: date) -> DataFrame:
@@ -56,39 +63,68 @@ def _history(mart: Mart, cutoff: date) -> DataFrame:
     return materialize(aged.select(BUYER, "product_id", "age"), "history")
 
 
-def _ranked_lists(history: DataFrame) -> DataFrame:
+def _ranked_lists(owned: DataFrame, products: DataFrame) -> DataFrame:
     """Where each `source` product leads, and the best sellers, by `place` up to `place_end`."""
     neighbours = "explode(array(age - 1, age + 1)) AS age"
-    steps = history.selectExpr(BUYER, "product_id AS source", neighbours)
-    popularity = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    related = steps.join(history, [BUYER, "age"]).groupBy("source", "product_id").count()
-    related = lookup(related, popularity.toDF("source", "source_buyers"), "source")
-    related = lookup(related, popularity, "product_id").selectExpr(
-        "product_id", "buyers", "source", f"count / (source_buyers + {PRIOR_BUYERS}) AS score"
-    )
-    best_sellers = popularity.withColumns({"source": F.lit(BEST_SELLERS), "score": F.lit(0.0)})
-    lists = related.unionByName(best_sellers)
+    steps = owned.selectExpr("buyer", "product AS source", neighbours)
+    related = steps.join(owned, ["buyer", "age"]).groupBy("source", "product").count()
+    related = lookup(related, products.selectExpr("product AS source", "buyers"), "source")
+    lists = related.selectExpr("source", "product", f"count / (buyers + {PRIOR_BUYERS}) AS score")
+    lists = lists.union(products.select(F.lit(BEST_SELLERS), "product", F.lit(0.0)))
     return with_running_totals(lists, _best_first(), {"place": F.lit(1)}, within=["source"])
 
 
-def _proposals(history: DataFrame, lists: DataFrame, n: int) -> DataFrame:
-    """From each of a buyer's lists, at least the `n` best products that the buyer does not own.
+def _pages(lists: DataFrame, size: int) -> DataFrame:
+    """The lists in pages of `size` `entries`, each with the `rank` of its last entry."""
+    return lists.groupBy("source", F.expr(f"(place - 1) DIV {size} AS page")).agg(
+        F.collect_list(F.struct("product", "score")).alias("entries"),
+        F.max(_rank()).alias("rank"),
+        F.expr(f"(max(place_end) - 1) DIV {size} AS last_page"),
+    )
 
-    A product's score is its best in any list, so what stands further down cannot matter.
+
+def _best_proposals(owned: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """The `n` best products in all of a buyer's lists that the buyer does not own, by `row_no`.
+
+    A product's score is its best in any list. So a list is read further only while the last entry
+    read ranks before the buyer's `n`-th proposal (the threshold algorithm of Fagin et al., 2001).
     """
-    sources = f"explode(if(age = 1, array(product_id, '{BEST_SELLERS}'), array(product_id)))"
-    lengths = lists.where("place = 1").select("source", "place_end")
-    readers = lookup(history.selectExpr(BUYER, f"{sources} AS source"), lengths, "source")
-    found, depth, deeper = [], 0, 2 * n
-    while not found or not readers.isEmpty():
-        places = f"explode(sequence({depth + 1}, least(place_end, {deeper}))) AS place"
-        entries = lookup(readers.selectExpr(BUYER, "source", places), lists, ["source", "place"])
-        found.append(materialize(unseen_rows(entries, history, [BUYER, "product_id"]), "proposals"))
-        served = union_all(found).groupBy(BUYER, "source").count().where(F.col("count") >= n)
-        unserved = unseen_rows(readers.where(f"place_end > {deeper}"), served, [BUYER, "source"])
-        readers, depth, deeper = materialize(unserved, "readers"), deeper, deeper * DEEPENING
-    return union_all(found)
+    pages = materialize(_pages(lists, 2 * n), "lists")
+    sources = f"explode(if(age = 1, array(product, {BEST_SELLERS}), array(product))) AS source"
+    readers = owned.selectExpr("buyer", sources)
+    wanted, page, earlier = readers.withColumn("page", F.lit(0).cast("long")), 0, []
+    while True:
+        entries = lookup(wanted, pages, ["source", "page"]).select("buyer", F.inline("entries"))
+        best = materialize(_best_unowned(union_all([entries, *earlier]), owned, n), "proposals")
+        unfinished = pages.where(f"page = {page} AND last_page > page")
+        bars = best.where(F.col("row_no") == n).select("buyer", _rank().alias("bar"))
+        readers = lookup(lookup(readers, unfinished, "source"), bars, "buyer", "left")
+        unserved = readers.where("bar IS NULL OR rank < bar").select("buyer", "source", "last_page")
+        unserved = materialize(unserved, "readers")
+        if unserved.isEmpty():
+            return best
+        deeper = (page + 1) * DEEPENING - 1
+        further = f"explode(sequence({page + 1}, least(last_page, {deeper}))) AS page"
+        wanted, page = unserved.selectExpr("buyer", "source", further), deeper
+        readers, earlier = unserved.drop("last_page"), [best.drop("row_no")]
+
+
+def _best_unowned(entries: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    best_first = Window.partitionBy("buyer").orderBy(*_best_first())
+    return (
+        union_all([entries, owned.selectExpr("buyer", "product", "true AS owned")])
+        .groupBy("buyer", "product")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where("owned IS NULL")
+        .select("buyer", "product", "score", F.row_number().over(best_first).alias("row_no"))
+        .where(F.col("row_no") <= n)
+    )
 
 
 def _best_first() -> list[Column]:
-    return [F.desc("score"), F.desc("buyers"), F.asc("product_id")]
+    return [F.desc("score"), F.asc("product")]
+
+
+def _rank() -> Column:
+    """A value that sorts like `_best_first`."""
+    return F.struct((-F.col("score")).alias("negated_score"), "product")
