@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermart.feeds import Feed
 from ordermart.operators.dedup import first_per_key
+from ordermart.operators.sieve import sieve, worth_sieving
+from ordermart.sources.scratch import materialize
 
 # What decides which version of a key came first, most significant first.
 ARRIVAL = ("loaded_at", "source_path", "record_no")
@@ -73,23 +75,39 @@ def stage(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def stage_or_reject(raw: DataFrame, feed: Feed) -> DataFrame:
-    """`stage` and `quarantined_rows` from one pass. A quarantined row is in the struct `rejected`.
+    """`stage` and `quarantined_rows` at once. A quarantined row is in the struct `rejected`.
 
     Each value is converted once, and the reasons are worked out only for the few invalid rows.
     These are shuffled by their position, so `raw` must be read from storage: a task that is run
     again has to see its rows in the same order.
+
+    Of a large feed the keys' hashes are counted first, and a row that is alone with its key is not
+    shuffled at all.
     """
+    keyed = raw.where(has_key(feed))
+    if not worth_sieving(raw):
+        return _first_or_rejected(_judged(keyed, feed), feed)
+    key_hash = F.xxhash64(*(F.expr(feed.kinds[column].typed(column)) for column in feed.key))
+    repeated = keyed.groupBy(key_hash.alias("hash")).count().where("count > 1").select("hash")
+    rivals, alone = sieve(keyed, key_hash, materialize(repeated, "repeated-keys"))
+    settled = _judged(alone, feed).drop(*ARRIVAL[1:])
+    return settled.unionByName(_first_or_rejected(_judged(rivals, feed), feed))
+
+
+def _judged(keyed: DataFrame, feed: Feed) -> DataFrame:
     typed = [f"{kind.typed(column)} AS {column}" for column, kind in feed.kinds.items()]
-    rejected = F.when(~F.col("valid"), F.struct(*raw.columns, violations(feed).alias("violations")))
-    judged = (
-        raw.where(has_key(feed))
-        .select("*", F.struct(*map(F.expr, typed)).alias("typed"))
+    as_sent = F.struct(*keyed.columns, violations(feed).alias("violations"))
+    return (
+        keyed.select("*", F.struct(*map(F.expr, typed)).alias("typed"))
         .withColumn("valid", F.expr(" AND ".join(_passes(feed, c, "typed") for c in feed.columns)))
-        .select("typed.*", *_arrival(raw), rejected.alias("rejected"))
-        .selectExpr("*", "if(rejected IS NULL, -1, monotonically_increasing_id()) AS loner")
+        .select("typed.*", *_arrival(keyed), F.when(~F.col("valid"), as_sent).alias("rejected"))
     )
+
+
+def _first_or_rejected(judged: DataFrame, feed: Feed) -> DataFrame:
     # Every invalid row is alone in its group, so it survives and displaces nothing.
-    return first_versions(judged, feed, within=("loner",)).drop("loner")
+    loner = "if(rejected IS NULL, -1, monotonically_increasing_id()) AS loner"
+    return first_versions(judged.selectExpr("*", loner), feed, within=("loner",)).drop("loner")
 
 
 def _passes(feed: Feed, column: str, typed_struct: str | None = None) -> str:
