@@ -12,6 +12,7 @@ from ordermart.feeds import Feed
 from ordermart.jobs.task_log import PermanentError
 from ordermart.operators.joins import union_all
 from ordermart.operators.merge import unseen_rows
+from ordermart.operators.sieve import sieve
 from ordermart.plans.staging import has_key, quarantined_rows, stage, stage_or_reject
 from ordermart.session import concurrently
 from ordermart.sources.lake import Lake, Tables
@@ -163,9 +164,11 @@ class _Intake:
         judged = materialize(stage_or_reject(self.new_rows, feed), "judged-rows")
         change.append(feed.quarantine_table, judged.dropna(subset="rejected").select("rejected.*"))
         offered, stored = judged.where("rejected IS NULL"), change.read(feed.staged_table)
-        change.append(feed.staged_table, unseen_rows(offered, stored, key))
-        rivals = offered.join(stored.selectExpr(*key, "loaded_at AS staged_at"), key)
-        contested = materialize(rivals.where("loaded_at <= staged_at").select(key), "contested")
+        near, _ = sieve(stored, F.xxhash64(*key), offered.select(F.xxhash64(*key)))
+        rivals = offered.join(near.selectExpr(*key, "loaded_at AS staged_at"), key)
+        seen = materialize(rivals.selectExpr(*key, "loaded_at <= staged_at AS contested"), "seen")
+        change.append(feed.staged_table, unseen_rows(offered, seen, key))
+        contested = seen.where("contested")
         if not contested.isEmpty():
             ids = contested.select(feed.id_column)
             versions = materialize(self._rows.join(ids, feed.id_column, "semi"), "versions")
