@@ -1,5 +1,8 @@
 """Keeping the monthly revenue report current as payments stream in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +46,15 @@ class RevenueStream(FirstVersionStream):
         payments = typed_rows(raw[PAYMENTS], PAYMENTS)
         return arrivals({PAYMENTS: payments, PAID_ORDERS: payments})
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        first = super().reduce(batch)
-        return first.selectExpr(
-            "id AS order_id",
-            f"int(feed = '{PAID_ORDERS.name}') AS total_orders",
-            f"{PAYMENTS.name}.payment_value AS total_revenue",
-            "int(total_revenue IS NOT NULL) AS valued_payments",
-        )
+    @contextmanager
+    def reduce(self, batch: DataFrame) -> Iterator[DataFrame]:
+        with super().reduce(batch) as first:
+            yield first.selectExpr(
+                "id AS order_id",
+                f"int(feed = '{PAID_ORDERS.name}') AS total_orders",
+                f"{PAYMENTS.name}.payment_value AS total_revenue",
+                "int(total_revenue IS NOT NULL) AS valued_payments",
+            )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         orders = self._orders.near(*slots_of(batch, "order_id"))
