@@ -54,8 +54,9 @@ ITEM_TOTALS = {
 class Mart(ABC):
     """The star schema, read by grain and column."""
 
-    # The column by which payments and items find their order.
-    _order_link: str
+    # The columns by which facts find their order and seller: the cheapest to group and count by.
+    order_link: str
+    seller_link: str
 
     @abstractmethod
     def staged(self, feed: Feed) -> DataFrame:
@@ -104,7 +105,7 @@ class Mart(ABC):
 
         Payments and items are each summed before they meet, so neither multiplies the other.
         """
-        link = self._order_link
+        link = self.order_link
         rows = self.orders(link, *_except(columns, [link, *PAYMENT_TOTALS, *ITEM_TOTALS]))
         for feed, totals in ((PAYMENTS, PAYMENT_TOTALS), (ITEMS, ITEM_TOTALS)):
             if wanted := _among(columns, totals):
@@ -120,7 +121,7 @@ class DerivedMart(Mart):
     consistent within the one DataFrame that asked.
     """
 
-    _order_link = "order_id"
+    order_link, seller_link = "order_id", "seller_id"
 
     def __init__(self, raw: Tables):
         self._raw = raw
@@ -196,7 +197,7 @@ class StoredMart(Mart):
     no timestamps, so those come from staging and are null for rows that it no longer holds.
     """
 
-    _order_link = "order_key"
+    order_link, seller_link = "order_key", "seller_key"
 
     def __init__(self, lake: Lake):
         self._staging = lake.staging.snapshot()

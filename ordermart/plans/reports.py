@@ -22,13 +22,13 @@ def by_purchase_month(rows: DataFrame) -> DataFrame:
 
 def revenue_by_state(mart: Mart) -> DataFrame:
     """Payments by customer state and purchase month. `avg_order_value` is the mean per payment."""
-    payments = mart.payments("order_id", "payment_value", "customer_state", "purchase_date")
+    payments = mart.payments(mart.order_link, "payment_value", "customer_state", "purchase_date")
     return (
         by_purchase_month(payments)
         .groupBy(F.col("customer_state").alias("state"), "year", "month")
         .agg(
             month_name(F.col("month")).alias("month_name"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct(mart.order_link).alias("total_orders"),
             F.sum("payment_value").alias("total_revenue"),
             exact_mean("payment_value").alias("avg_order_value"),
         )
@@ -38,11 +38,11 @@ def revenue_by_state(mart: Mart) -> DataFrame:
 def top_categories(mart: Mart) -> DataFrame:
     """Orders, line totals, mean price and freight of every translated category."""
     return (
-        mart.items("category_name_en", "order_id", "price", "freight_value", "total_value")
+        mart.items("category_name_en", mart.order_link, "price", "freight_value", "total_value")
         .where("category_name_en IS NOT NULL")
         .groupBy(F.col("category_name_en").alias("category"))
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct(mart.order_link).alias("total_orders"),
             F.sum("total_value").alias("total_revenue"),
             exact_mean("price").alias("avg_price"),
             F.sum("freight_value").alias("total_freight"),
@@ -53,10 +53,10 @@ def top_categories(mart: Mart) -> DataFrame:
 def seller_performance(mart: Mart) -> DataFrame:
     """Orders, items, revenue without freight, and share of all revenue, per seller with sales."""
     sales = (
-        mart.items("seller_id", "order_id", "price", "freight_value")
-        .groupBy("seller_id")
+        mart.items(mart.seller_link, mart.order_link, "price", "freight_value")
+        .groupBy(mart.seller_link)
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct(mart.order_link).alias("total_orders"),
             F.count("*").alias("total_items_sold"),
             F.sum("price").alias("total_revenue"),
             F.sum("freight_value").alias("total_freight_charged"),
@@ -65,8 +65,9 @@ def seller_performance(mart: Mart) -> DataFrame:
     )
     sales = materialize(sales, "seller-sales")
     share = safe_percent(F.col("total_revenue"), overall(sales, F.sum("total_revenue")))
-    sellers = mart.sellers("seller_id", "seller_city", "seller_state")
-    return sellers.join(sales.withColumn("revenue_share_pct", share), "seller_id")
+    columns = dict.fromkeys((mart.seller_link, "seller_id", "seller_city", "seller_state"))
+    shares = sales.withColumn("revenue_share_pct", share)
+    return mart.sellers(*columns).join(shares, mart.seller_link).drop("seller_key")
 
 
 REPORTS = {
