@@ -12,6 +12,9 @@ from ordermart.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WIDE_ROW_GROUP_BYTES = 8 << 20
 
+# Spark's default, Snappy, only removes repeats, which leaves ids at their full length.
+COMPRESSION = "zstd"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -41,7 +44,7 @@ def materialize(
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     options = {"parquet.block.size": WIDE_ROW_GROUP_BYTES} if wide else {}
-    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
