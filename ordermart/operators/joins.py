@@ -14,13 +14,14 @@ def lookup(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A parent that was just de-duplicated or grouped
     by the join key is not shuffled again, which would leave all children of a hot key in one task.
-    Joining on the key's hash as well gives both sides a shuffle of their own. Spark still
-    broadcasts the parent whenever it finds it small enough.
+    Joining also on whether the key's hash is zero gives both sides a shuffle of their own, and
+    unlike the hash itself that flag compresses to nothing. Spark still broadcasts the parent
+    whenever it finds it small enough.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hashed = f"xxhash64({', '.join(key)}) AS _key_hash"
+    hashed = f"xxhash64({', '.join(key)}) = 0 AS _key_hash"
     joined = children.selectExpr("*", hashed).join(
-        parents.selectExpr("*", hashed), ["_key_hash", *key], how
+        parents.selectExpr("*", hashed), [*key, "_key_hash"], how
     )
     return joined.drop("_key_hash")
 
