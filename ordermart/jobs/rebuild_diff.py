@@ -34,7 +34,8 @@ def _differences(table: StarTable, stored: StoredMart, rebuilt: StoredMart) -> D
 
     def side(name: str):
         presence = F.array(F.when(F.col(name).isNotNull(), "present"))
-        return F.when(both, F.col(name)).otherwise(presence).alias(f"{name}_value")
+        texts = F.array(*(F.col(name)[column].cast("string") for column in columns))
+        return F.when(both, texts).otherwise(presence).alias(f"{name}_value")
 
     names = F.when(both, F.lit(columns)).otherwise(F.lit([WHOLE_ROW])).alias("column_name")
     cells = F.inline(F.arrays_zip(names, side("stored"), side("rebuilt")))
@@ -64,5 +65,5 @@ def _values(mart: StoredMart, table: StarTable, name: str) -> DataFrame:
     return rows.selectExpr(
         f"string({record_id}) AS record_id",
         f"{number} AS record_number",
-        f"array({', '.join(f'string({column})' for column in columns)}) AS {name}",
+        f"struct({', '.join(columns)}) AS {name}",
     )
