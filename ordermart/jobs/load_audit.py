@@ -9,6 +9,7 @@ from ordermart.plans.mart import StoredMart
 from ordermart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, FACT_PAYMENTS
 from ordermart.sources.lake import Lake
 from ordermart.sources.layer import Snapshot
+from ordermart.sources.scratch import materialize
 
 
 def customers_since(lake: Lake, earlier: Snapshot) -> DataFrame:
@@ -44,10 +45,13 @@ def orders_by_run(lake: Lake) -> DataFrame:
 def items_by_run(lake: Lake, offered: DataFrame, offered_in_run: int) -> DataFrame:
     """The stored items. One `waited` if a run was offered it but lacked one of its parents."""
     values = ("product_id", "seller_id", "price", "freight_value", "total_value")
-    items = StoredMart(lake).items("item_key", *ITEMS.key, *values, "run_no")
-    offers = offered.selectExpr(*ITEMS.key, "true AS offered")
-    return items.join(offers, list(ITEMS.key), "left").selectExpr(
-        *items.columns, f"offered IS NOT NULL AND run_no > {offered_in_run} AS waited"
+    mart = StoredMart(lake)
+    later = mart.items("item_key", *ITEMS.key, "run_no").where(f"run_no > {offered_in_run}")
+    waited = later.join(offered, list(ITEMS.key), "semi").selectExpr("item_key", "true AS waited")
+    return (
+        mart.items("item_key", *ITEMS.key, *values, "run_no")
+        .join(materialize(waited, "waited"), "item_key", "left")
+        .withColumn("waited", F.col("waited").isNotNull())
     )
 
 
