@@ -142,7 +142,7 @@ def _blocks(lines: DataFrame, folder_uri: str) -> DataFrame:
 
 
 def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    placed = lines.join(blocks.where("NOT broken"), ["uri", "block"]).selectExpr(
+    placed = lines.join(F.broadcast(blocks.where("NOT broken")), ["uri", "block"]).selectExpr(
         "*",
         "begun_before + if(starts_inside, begun_if_inside, begun_if_outside) - 1 AS record_no",
         "toggles = 1 OR toggled != starts_inside AS is_fragment",

@@ -119,7 +119,7 @@ class Delivery:
             "path", *(f"int(array_position(fields, '{name}')) AS {name}" for name in feed.columns)
         )
         values = [f"nullif(get(fields, {name} - 1), '') AS {name}" for name in feed.columns]
-        bound = records.where("record_no > 0").join(places, "path")
+        bound = records.where("record_no > 0").join(F.broadcast(places), "path")
         return bound.selectExpr(*values, "path AS source_path", "record_no")
 
     def header_drift(self) -> DataFrame:
@@ -167,5 +167,5 @@ class Delivery:
         if not self._readable:
             return literal_rows(self.spark, RECORD_SCHEMA, [])
         with csv_records(self.spark, self.folder, [f.path for f in self._readable]) as records:
-            routed = records.join(self._route_table.select("path", "feed"), "path")
+            routed = records.join(F.broadcast(self._route_table.select("path", "feed")), "path")
             return materialize(routed, "records", partition_by="feed")
