@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
+from ordermart.operators.merge import with_surrogate_key
 from ordermart.sources.scratch import materialize
 
 # The candidates of one group are matched in tiles of about this many, each a join key of its own.
@@ -20,15 +21,11 @@ def repeated_pairs(memberships: DataFrame, group: str, member: str) -> DataFrame
     share two groups still meet in the smaller one, while a huge group, being the largest of nearly
     all its members, proposes almost nothing. The groups set aside are then counted by lookup, for
     the candidates only. Nothing is capped or sampled.
+
+    Groups and members are numbered first, so a candidate is four integers however long the ids are.
     """
-    edges = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
-    sized = lookup(edges, _sizes(edges), "group")
-    largest = materialize(
-        sized.groupBy("member").agg(F.max(F.struct("size", "group"))["group"].alias("largest")),
-        "largest-groups",
-    )
-    prefix = materialize(lookup(edges, largest, "member").where("group != largest"), "prefixes")
-    pairs = _candidates(prefix)
+    edges, names = _numbered(memberships.select(group, member).toDF("group", "name"))
+    pairs = _candidates(edges.where("group != largest"))
     for member_of, partner in (("a", "b"), ("b", "a")):
         holds_partner = edges.selectExpr(
             f"group AS largest_{member_of}", f"member AS {partner}", f"1 AS in_largest_{member_of}"
@@ -36,7 +33,21 @@ def repeated_pairs(memberships: DataFrame, group: str, member: str) -> DataFrame
         pairs = pairs.join(holds_partner, [f"largest_{member_of}", partner], "left")
     shared = """met + coalesce(in_largest_a, 0)
                     + if(largest_a = largest_b, 0, coalesce(in_largest_b, 0))"""
-    return pairs.selectExpr("a", "b", f"{shared} AS shared").where("shared >= 2")
+    pairs = pairs.selectExpr("a", "b", f"{shared} AS shared").where("shared >= 2")
+    for side in "ab":
+        pairs = lookup(pairs, names.toDF(side, f"name_{side}"), side)
+    return pairs.selectExpr("least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "shared")
+
+
+def _numbered(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `group` of several, with each `member` and its `largest` group; and members' names."""
+    groups = materialize(with_surrogate_key(_sizes(named), "number"), "groups")
+    sized = lookup(named, groups, "group").selectExpr("number AS group", "size", "name")
+    sized = materialize(sized, "sized-groups")
+    largest = sized.groupBy("name").agg(F.max(F.struct("size", "group"))["group"].alias("largest"))
+    members = materialize(with_surrogate_key(largest, "member"), "members")
+    edges = lookup(sized, members, "name").select("group", "member", "largest")
+    return materialize(edges, "memberships"), members.select("member", "name")
 
 
 def _sizes(edges: DataFrame) -> DataFrame:
