@@ -2,9 +2,10 @@
 
 The tokens of a document are its shingles.
 
-1. Partition. Documents that agree in a few minimum hashes are compared with one leader, and those
-   that really link form a family. A family is connected, so nothing inside it is compared again,
-   however many copies it has. This step decides only the cost: what it misses is found below.
+1. Partition. Documents that agree in a few minimum hashes are compared with one leader, the most
+   typical of them, and those that really link form a family. A family is connected, so nothing
+   inside it is compared again, however many copies it has. This step decides only the cost: what
+   it misses is found below.
 2. The matrix has a cell for each token in each family's union. It is transposed in a packed form,
    which tells every family how many of its tokens any other family has. A document that needs more
    than that cannot link outside its family. That settles most of a corpus.
@@ -43,6 +44,8 @@ from ordermart.sources.scratch import materialize
 
 # A sketch has two minimum hashes per band; documents that agree in a band meet its leader.
 BANDS = 4
+# With further ones, which serve to choose the leaders, it has this many.
+MINIMA = 24
 # Cells of the matrix that one task transposes at once, and tokens that a group holds on average.
 BUCKET_CELLS = 2_000_000
 GROUP_TOKENS = 1 << 14
@@ -148,10 +151,22 @@ def _partition(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _leader_pairs(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one pair per document and band: with its cell's leader, if they look alike."""
+    """At most one pair per document and band: with its cell's leader, if they look alike.
+
+    The leader is the document with the most `agreement`. Near copies are closer to their common
+    core than to each other, so it links with nearly all that have a link. A leader from the fringe
+    would link with none, and leave every pair of them to be found one by one.
+    """
     bands = [F.xxhash64(F.lit(band), F.slice("minima", 2 * band + 1, 2)) for band in range(BANDS)]
-    cells = sketches.select("doc_id", "size", "minima", F.explode(F.array(bands)).alias("cell"))
-    candidate = F.struct(F.xxhash64("doc_id", "cell"), "doc_id", "size", "minima")
+    cells = attach(sketches, materialize(_agreement(sketches), "agreement"), "doc_id").select(
+        "doc_id",
+        "size",
+        "agreement",
+        F.slice("minima", 1, 2 * BANDS).alias("minima"),
+        F.explode(F.array(bands)).alias("cell"),
+    )
+    order = (-F.col("agreement"), F.xxhash64("doc_id", "cell"))
+    candidate = F.struct(*order, "doc_id", "size", "minima")
     leaders = cells.groupBy("cell").agg(F.min(candidate).alias("leader"), F.expr("count(*) AS n"))
     agreeing = F.size(F.array_intersect("minima", "leader.minima"))
     sizes, ids = ("size", "leader.size"), ("doc_id", "leader.doc_id")
@@ -164,6 +179,14 @@ def _leader_pairs(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _agreement(sketches: DataFrame) -> DataFrame:
+    """How often each document's minima occur, which estimates its summed similarity to all."""
+    minima = sketches.select("doc_id", F.explode("minima").alias("minimum"))
+    repeated = minima.groupBy("minimum").count().where("count > 1")
+    counted = lookup(minima, repeated, "minimum", "left")
+    return counted.groupBy("doc_id").agg(F.expr("sum(coalesce(count, 1)) AS agreement"))
+
+
 def _linked_pairs(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of ids, `low` and `high`, whose whole sets link."""
     both, tokens = pairs, shingles_of(F.col("text"), similarity.n)
@@ -351,8 +374,8 @@ def _sketch(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in slices(batches):
         tokens, bounds = shingle_sets(batch["text"], n)
         sizes = np.diff(bounds)
-        minima = np.zeros((len(batch), 2 * BANDS), np.int32)
-        for column, multiplier in enumerate(multipliers(2 * BANDS, seed=1)):
+        minima = np.zeros((len(batch), MINIMA), np.int32)
+        for column, multiplier in enumerate(multipliers(MINIMA, seed=1)):
             least = np.minimum.reduceat(tokens * multiplier, bounds[:-1][sizes > 0])
             minima[sizes > 0, column] = least.astype(np.int32)
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(tokens, bounds[1:-1])]

@@ -88,6 +88,16 @@ def test_the_matrix_finds_what_a_poor_partition_misses(spark, monkeypatch, witho
     assert rows(found) == brute_force(texts, similarity)
 
 
+def test_near_copies_form_one_family_although_most_of_their_cell_is_fringe(spark):
+    """The texts are made up: copies of one text with two words replaced, or with seven."""
+    chance, texts = random.Random(1), []
+    for number, edits in enumerate([2] * 150 + [7] * 3_000):
+        changed = chance.sample(range(150), edits)
+        texts.append(" ".join(f"x{number}" if n in changed else f"w{n}" for n in range(150)))
+    members = jaccard_join._partition(documents(spark, texts), Similarity())
+    assert members.where("doc_id < 150").select("family").distinct().count() <= 5
+
+
 def test_pairs_and_link_counts_match_all_pairs(spark):
     texts = hard_corpus()
     sets, expected_pairs, counts = [shingles(text, 5) for text in texts], set(), [0] * len(texts)
