@@ -3,8 +3,10 @@
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.schemas import StarTable
+from ordermart.sources.lake import Lake
 from tests.support import settings
 
 
@@ -12,6 +14,13 @@ def made_up_id(seed: object, length: int = 32) -> str:
     return hashlib.shake_128(str(seed).encode()).hexdigest(length // 2)
 
 
+def store(lake: Lake, table: StarTable, rows: DataFrame, **values: str) -> None:
+    """Fill a warehouse table from SQL expressions over `rows`; its other columns are null."""
+    columns = (f"{values.get(name, 'NULL')} AS {name}" for name in [*table.columns, "run_no"])
+    with lake.warehouse.change() as change:
+        change.replace(table.name, rows.selectExpr(*columns))
+
+
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """What an action shuffles when Spark finds no table small enough to broadcast."""
 
