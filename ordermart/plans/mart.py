@@ -44,7 +44,11 @@ ORDER_COLUMNS = sorted(
     {*schemas.FACT_ORDERS.columns, *ORDERS.columns, "purchase_date", *CUSTOMER_COLUMNS}
 )
 
-PAYMENT_TOTALS = {"payment_count": "count(*)", "total_payment": "sum(payment_value)"}
+PAYMENT_TOTALS = {
+    "payment_count": "count(*)",
+    "valued_payment_count": "count(payment_value)",
+    "total_payment": "sum(payment_value)",
+}
 ITEM_TOTALS = {
     "item_count": "count(*)",
     "total_item_value": "sum(total_value)",

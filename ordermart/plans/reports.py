@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_name
-from ordermart.functions.measures import exact_mean, safe_percent
+from ordermart.functions.measures import MONEY_TOTAL, exact_mean, mean_from_sum, safe_percent
 from ordermart.operators.ranking import overall
 from ordermart.plans.mart import Mart
 from ordermart.sources.scratch import materialize
@@ -22,15 +22,18 @@ def by_purchase_month(rows: DataFrame) -> DataFrame:
 
 def revenue_by_state(mart: Mart) -> DataFrame:
     """Payments by customer state and purchase month. `avg_order_value` is the mean per payment."""
-    payments = mart.payments(mart.order_link, "payment_value", "customer_state", "purchase_date")
+    orders = mart.order_totals(
+        "customer_state", "purchase_date", "total_payment", "valued_payment_count"
+    )
+    revenue = F.sum("total_payment").cast(MONEY_TOTAL)
     return (
-        by_purchase_month(payments)
+        by_purchase_month(orders.where("valued_payment_count IS NOT NULL"))
         .groupBy(F.col("customer_state").alias("state"), "year", "month")
         .agg(
             month_name(F.col("month")).alias("month_name"),
-            F.count_distinct(mart.order_link).alias("total_orders"),
-            F.sum("payment_value").alias("total_revenue"),
-            exact_mean("payment_value").alias("avg_order_value"),
+            F.count("*").alias("total_orders"),
+            revenue.alias("total_revenue"),
+            mean_from_sum(revenue, F.sum("valued_payment_count")).alias("avg_order_value"),
         )
     )
 
@@ -38,7 +41,7 @@ def revenue_by_state(mart: Mart) -> DataFrame:
 def top_categories(mart: Mart) -> DataFrame:
     """Orders, line totals, mean price and freight of every translated category."""
     return (
-        mart.items("category_name_en", mart.order_link, "price", "freight_value", "total_value")
+        _orders_and_amounts(mart, "category_name_en", "price", "freight_value", "total_value")
         .where("category_name_en IS NOT NULL")
         .groupBy(F.col("category_name_en").alias("category"))
         .agg(
@@ -53,11 +56,11 @@ def top_categories(mart: Mart) -> DataFrame:
 def seller_performance(mart: Mart) -> DataFrame:
     """Orders, items, revenue without freight, and share of all revenue, per seller with sales."""
     sales = (
-        mart.items(mart.seller_link, mart.order_link, "price", "freight_value")
+        _orders_and_amounts(mart, mart.seller_link, "price", "freight_value")
         .groupBy(mart.seller_link)
         .agg(
             F.count_distinct(mart.order_link).alias("total_orders"),
-            F.count("*").alias("total_items_sold"),
+            F.count_if("has_amounts").alias("total_items_sold"),
             F.sum("price").alias("total_revenue"),
             F.sum("freight_value").alias("total_freight_charged"),
             exact_mean("price").alias("avg_item_price"),
@@ -85,3 +88,18 @@ def revenue_order(tie_breaker: str) -> list[Column]:
 def period_order() -> list[Column]:
     """The order of the monthly report: by month, then by revenue."""
     return [F.asc("year"), F.asc("month"), *revenue_order("state")]
+
+
+def _orders_and_amounts(mart: Mart, group: str, *amounts: str) -> DataFrame:
+    """Every item as two rows of its group: one has only its order, the other `has_amounts`.
+
+    Counting different orders shuffles a row per group and order. Kept apart from the orders, the
+    amounts are summed per group before that shuffle, instead of travelling with each such row.
+    """
+    has_amounts = F.col("has_amounts")
+    return (
+        mart.items(group, mart.order_link, *amounts)
+        .withColumn("has_amounts", F.explode(F.lit([False, True])))
+        .withColumn(mart.order_link, F.when(~has_amounts, F.col(mart.order_link)))
+        .withColumns({amount: F.when(has_amounts, F.col(amount)) for amount in amounts})
+    )

@@ -1,9 +1,14 @@
 import pytest
 
+from ordermart import schemas
 from ordermart.definitions import definition
 from ordermart.plans.mart import StoredMart
 from ordermart.plans.reports import REPORTS
+from ordermart.sources.lake import Lake
 from tests.support import assert_matches_sql, recorded_scans
+from tests.volume.support import shuffled_bytes, store
+
+SALES = 40_000
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -11,3 +16,30 @@ def test_stored_orders_are_counted_without_their_ids(spark, messy, messy_lake, n
     with recorded_scans(spark) as scans:
         assert_matches_sql(REPORTS[name](StoredMart(messy_lake)), definition(name), messy)
     assert scans and not [scan for scan, _ in scans if "order_id" in scan]
+
+
+@pytest.fixture(scope="module")
+def many_sales(spark, tmp_path_factory):
+    """A made-up shop with one customer, seller and product, and one item and payment per order."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("sales")))
+    one, sales = spark.range(1), spark.range(1, SALES + 1, numPartitions=2)
+    price, freight = (f"pmod(hash(id, {seed}), 1000000) / 100" for seed in (1, 2))
+    amounts = {"price": price, "freight_value": freight, "total_value": f"{price} + {freight}"}
+    parents = {"order_key": "id", "product_key": "1", "seller_key": "1"}
+    store(lake, schemas.DIM_DATE, one, date_id="1", full_date="DATE '2024-01-01'")
+    store(lake, schemas.DIM_CUSTOMERS, one, customer_key="1", state="'SP'")
+    store(lake, schemas.DIM_SELLERS, one, seller_key="1")
+    store(lake, schemas.DIM_PRODUCTS, one, product_key="1", category_name_en="'toys'")
+    store(lake, schemas.FACT_ORDERS, sales, order_key="id", customer_key="1", purchase_date_key="1")
+    store(lake, schemas.FACT_ITEMS, sales, **parents, **amounts)
+    store(lake, schemas.FACT_PAYMENTS, sales, order_key="id", payment_value=price)
+    return StoredMart(lake)
+
+
+@pytest.mark.parametrize(
+    ("name", "bytes_per_sale"),
+    [("revenue_by_state", 35), ("top_categories", 38), ("seller_performance", 12)],
+)
+def test_amounts_are_not_shuffled_to_count_orders(spark, many_sales, name, bytes_per_sale):
+    moved = shuffled_bytes(spark, lambda: REPORTS[name](many_sales).collect())
+    assert moved / SALES < bytes_per_sale
